@@ -7,7 +7,38 @@ their camelCase names.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE_TYPES = {"STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(),
+                 "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType()}
+
+
+def _type_of(text: str) -> DataType:
+    text = text.strip().upper()
+    if text.startswith("ARRAY<") and text.endswith(">"):
+        return ArrayType(_type_of(text[6:-1]))
+    return _SIMPLE_TYPES[text]
+
+
+def ddl_schema(ddl: str) -> StructType:
+    """``a STRING, b ARRAY<DOUBLE>`` as a StructType, without a live session
+    (flat columns and arrays of the plain types used by the log records)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_text = part.strip().split(None, 1)
+        fields.append(StructField(name, _type_of(type_text), True))
+    return StructType(fields)
 
 ENVELOPE = "log_partition INT, log_offset BIGINT, record_ts TIMESTAMP, record_key STRING"
 
@@ -43,7 +74,7 @@ CLICK_COLUMNS = [f.split()[0] for f in CLICK_FIELDS.split(", ")]
 
 
 def schema_of(table: str) -> StructType:
-    return StructType.fromDDL(TABLE_DDL[table])
+    return ddl_schema(TABLE_DDL[table])
 
 
 def struct_ddl(fields: str) -> str:

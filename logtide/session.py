@@ -60,3 +60,30 @@ def work_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logtide`` importable in Python workers (what ``--py-files`` does):
+    zip the package into the shared work folder once per context and add it."""
+    import importlib.util
+    import os
+    import zipfile
+
+    context = spark.sparkContext
+    if id(context) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(importlib.util.find_spec("logtide").origin)
+    target_dir = work_dir(spark, "pyfiles")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "logtide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    context.addPyFile(archive)
+    _SHIPPED.add(id(context))
