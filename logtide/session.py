@@ -43,13 +43,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder;
-    there is no local fallback, because a machine-local folder is not visible
-    to executors on a cluster.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only
+    a local-mode session falls back to a temporary folder; on a cluster a
+    machine-local folder is not visible to executors, so an unset root fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: driver and executors share one disk.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logtide-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
