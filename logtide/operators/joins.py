@@ -105,27 +105,28 @@ def asof_latest(left: DataFrame, right: DataFrame, *, left_key: str, left_time:
 
     Both sides are merged into one ordered scan per key, chunked by time, so a
     key with many rows is spread over many tasks.  Left rows with a null key or
-    time get null.
+    time get null.  Left rows are read once.
     """
     lt = [f"_lt{i}" for i in range(len(left_tiebreak))]
     rt = [f"_rt{i}" for i in range(len(right_tiebreak))]
-    lrows = left.withColumns({"_k": F.col(left_key), "_t": F.col(left_time), "_side": F.lit(1)})
+    # Left rows without a key share one flagged key that no right record has,
+    # so they stay in the same single pass and find no value.
+    lrows = left.withColumns({"_k": F.coalesce(F.col(left_key), F.lit("")),
+                              "_nokey": F.col(left_key).isNull(),
+                              "_t": F.col(left_time), "_side": F.lit(1)})
     lrows = lrows.withColumns({n: F.col(c) for n, c in zip(lt, left_tiebreak)})
-    usable = F.col("_k").isNotNull() & F.col("_t").isNotNull()
     rrows = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull()).select(
-        F.col(right_key).alias("_k"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
-        F.col(right_value).alias("_rv"), *[F.col(c).alias(n) for n, c in zip(rt, right_tiebreak)])
-    merged = lrows.where(usable).unionByName(rrows, allowMissingColumns=True)
+        F.col(right_key).alias("_k"), F.lit(False).alias("_nokey"), F.col(right_time).alias("_t"),
+        F.lit(0).alias("_side"), F.col(right_value).alias("_rv"),
+        *[F.col(c).alias(n) for n, c in zip(rt, right_tiebreak)])
+    merged = lrows.unionByName(rrows, allowMissingColumns=True)
     # Right records first on equal times; each side's own columns break ties.
+    # A left row without a time sorts first and so sees no right record.
     order = [F.col("_t"), F.col("_side"), *[F.col(n) for n in rt], *[F.col(n) for n in lt]]
     scanned = ordered_scan(
-        merged, ["_k"], order, F.unix_micros(F.col("_t")),
+        merged, ["_k", "_nokey"], order, F.unix_micros(F.col("_t")),
         running=[Running(out, "last", F.col("_rv"), when=F.col("_side") == 0)],
         distinct_on=["_side", *rt, *lt] if left_distinct is None else ["_side", *rt, *left_distinct],
         chunk_rows=chunk_rows)
     tb = [*lt, *rt]
-    matched = scanned.where(F.col("_side") == 1).drop("_k", "_t", "_side", "_rv", *tb)
-    unmatched = lrows.where(~usable).dropDuplicates(list(left_distinct or left_tiebreak))
-    unmatched = unmatched.drop("_k", "_t", "_side", *tb).withColumn(
-        out, F.lit(None).cast("string"))
-    return matched.unionByName(unmatched)
+    return scanned.where(F.col("_side") == 1).drop("_k", "_nokey", "_t", "_side", "_rv", *tb)

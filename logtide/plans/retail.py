@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import joins, retail
 from logtide.schemas import PURCHASE_COLUMNS
 from logtide.session import use_utc
-from logtide.sources.tables import POSITION, distinct_records, read_table
+from logtide.sources.tables import POSITION, distinct_columns, read_table
 
 # Interval-join windows, in seconds: purchases correlated within 20 minutes,
 # and the 5-second outer join of the joins application.
@@ -17,22 +17,27 @@ OUTER_WINDOW_SECONDS = 5
 CUSTOMER_PARTITIONS = 8
 
 
-def purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase records with re-delivered copies collapsed."""
+def purchases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Purchase records with re-delivered copies collapsed, keeping the
+    position and the named columns (all when none are named)."""
     use_utc(spark)
-    return distinct_records(read_table(spark, folder, "purchase_records"))
+    return distinct_columns(read_table(spark, folder, "purchase_records"), columns)
+
+
+PAIR_INPUT = ("customerId", "purchaseDate", "department", "itemPurchased", "price")
 
 
 def mask_card(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.mask_cards(purchases(spark, folder)).select(*POSITION, "creditCardNumber")
+    return retail.mask_cards(purchases(spark, folder, "creditCardNumber"))
 
 
 def purchase_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.purchase_patterns(purchases(spark, folder))
+    return retail.purchase_patterns(purchases(spark, folder, "zipCode", "itemPurchased", "purchaseDate",
+                                                       "price", "quantity"))
 
 
 def purchase_reward(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.purchase_rewards(purchases(spark, folder))
+    return retail.purchase_rewards(purchases(spark, folder, "firstName", "lastName", "price", "quantity"))
 
 
 def filter_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def filter_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_key(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.key_by_purchase_time(purchases(spark, folder)).select(*POSITION, "out_key")
+    return retail.key_by_purchase_time(purchases(spark, folder, "purchaseDate")).select(*POSITION, "out_key")
 
 
 def map_key_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +57,15 @@ def map_key_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_department(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.branch_departments(purchases(spark, folder)).select(
+    return retail.branch_departments(purchases(spark, folder, "customerId", "department")).select(
         *POSITION, "branch", "customerId", "department")
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Event time from the payload's purchaseDate next to the send time."""
     from pyspark.sql import functions as F
-    return purchases(spark, folder).select(*POSITION, F.col("purchaseDate").alias("event_time"),
-                                           F.col("record_ts").alias("send_time"))
+    return purchases(spark, folder, "purchaseDate", "record_ts").select(
+        *POSITION, F.col("purchaseDate").alias("event_time"), F.col("record_ts").alias("send_time"))
 
 
 def repartition_by_key(spark: SparkSession, folder: str, n: int = CUSTOMER_PARTITIONS) -> DataFrame:
@@ -74,19 +79,19 @@ def running_rewards(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_join_inner(spark: SparkSession, folder: str,
                         window_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
-    coffee, elec = joins.branch_sides(purchases(spark, folder))
+    coffee, elec = joins.branch_sides(purchases(spark, folder, *PAIR_INPUT))
     return joins.pair_columns(joins.interval_pairs(coffee, elec, window_seconds))
 
 
 def interval_join_outer(spark: SparkSession, folder: str,
                         window_seconds: float = OUTER_WINDOW_SECONDS) -> DataFrame:
-    coffee, elec = joins.branch_sides(purchases(spark, folder))
+    coffee, elec = joins.branch_sides(purchases(spark, folder, *PAIR_INPUT))
     return joins.pair_columns(joins.interval_outer(coffee, elec, window_seconds))
 
 
 def correlate_purchases(spark: SparkSession, folder: str,
                         window_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
-    coffee, elec = joins.branch_sides(purchases(spark, folder))
+    coffee, elec = joins.branch_sides(purchases(spark, folder, *PAIR_INPUT))
     return joins.correlate(joins.interval_pairs(coffee, elec, window_seconds))
 
 
@@ -94,7 +99,7 @@ def retail_join(spark: SparkSession, folder: str,
                 window_seconds: float = OUTER_WINDOW_SECONDS) -> DataFrame:
     """Masked purchases, coffee and electronics outer-joined within the window,
     each merged into a correlated purchase."""
-    masked = retail.mask_cards(purchases(spark, folder))
+    masked = retail.mask_cards(purchases(spark, folder, *PAIR_INPUT, "creditCardNumber"))
     coffee, elec = joins.branch_sides(masked)
     return joins.correlate(joins.interval_outer(coffee, elec, window_seconds))
 

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from logtide.operators import joins, trading
 from logtide.session import use_utc
 from logtide.sources import lookups
-from logtide.sources.tables import POSITION, distinct_records, read_table
+from logtide.schemas import TRADE_COLUMNS
+from logtide.sources.tables import POSITION, distinct_columns, read_table
 
 
-def trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Trade records with re-delivered copies collapsed."""
+def trades(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Trade records with re-delivered copies collapsed, keeping the position
+    and the named columns (all when none are named)."""
     use_utc(spark)
-    return distinct_records(read_table(spark, folder, "trade_records"))
+    return distinct_columns(read_table(spark, folder, "trade_records"), columns)
+
+
+TOTAL_COLUMNS = ("symbol", "shares", "industry", "transactionTimestamp")
+COUNT_COLUMNS = ("customerId", "symbol", "industry", "transactionTimestamp")
 
 
 def raw_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,11 +29,11 @@ def raw_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.share_volume(trades(spark, folder))
+    return trading.share_volume(trades(spark, folder, "symbol", "shares", "industry"))
 
 
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.transaction_summary(trades(spark, folder))
+    return trading.transaction_summary(trades(spark, folder, "customerId", "symbol", "industry"))
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,23 +41,23 @@ def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_share_volume(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.share_totals(trades(spark, folder))
+    return trading.share_totals(trades(spark, folder, *TOTAL_COLUMNS))
 
 
 def aggregate_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.shares_by_key(trades(spark, folder))
+    return trading.shares_by_key(trades(spark, folder, "record_key", "shares"))
 
 
 def regroup_table(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.industry_totals(trading.share_totals(trades(spark, folder)))
+    return trading.industry_totals(trading.share_totals(trades(spark, folder, *TOTAL_COLUMNS)))
 
 
 def reduce_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.first_trade_with_total(trades(spark, folder))
+    return trading.first_trade_with_total(trades(spark, folder, *TRADE_COLUMNS))
 
 
 def buy_sell_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.buy_sell_totals(trades(spark, folder))
+    return trading.buy_sell_totals(trades(spark, folder, "symbol", "sharePrice", "shares", "purchase"))
 
 
 def table_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +65,7 @@ def table_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_k_by_industry(spark: SparkSession, folder: str, k: int = trading.TOP_K) -> DataFrame:
-    return trading.top_k_by_industry(trading.share_totals(trades(spark, folder)), k)
+    return trading.top_k_by_industry(trading.share_totals(trades(spark, folder, *TOTAL_COLUMNS)), k)
 
 
 def leaderboard(spark: SparkSession, folder: str, k: int = trading.TOP_K) -> DataFrame:
@@ -96,15 +102,16 @@ def stock_performance_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.session_counts(trades(spark, folder))
+    return trading.session_counts(trades(spark, folder, *COUNT_COLUMNS))
 
 
 def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.window_counts(trades(spark, folder))
+    return trading.window_counts(trades(spark, folder, *COUNT_COLUMNS))
 
 
 def hopping_count(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.window_counts(trades(spark, folder), advance_seconds=trading.WINDOW_ADVANCE_SECONDS)
+    return trading.window_counts(trades(spark, folder, *COUNT_COLUMNS),
+                                 advance_seconds=trading.WINDOW_ADVANCE_SECONDS)
 
 
 def late_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,16 +126,17 @@ def tagged_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def clicks(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return distinct_records(read_table(spark, folder, "click_records"))
+    return distinct_columns(read_table(spark, folder, "click_records"), ("record_key", "symbol", "link", "timestamp"))
 
 
 def cogroup(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.cogroup(clicks(spark, folder), trades(spark, folder))
+    return trading.cogroup(clicks(spark, folder), trades(spark, folder, "record_key", *TRADE_COLUMNS))
 
 
 def cogroup_flush(spark: SparkSession, folder: str,
                   flush_seconds: int = trading.FLUSH_SECONDS) -> DataFrame:
-    return trading.cogroup(clicks(spark, folder), trades(spark, folder), flush_seconds)
+    return trading.cogroup(clicks(spark, folder), trades(spark, folder, "record_key", *TRADE_COLUMNS),
+                           flush_seconds)
 
 
 def company_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +169,7 @@ def enrich_names(df: DataFrame, spark: SparkSession, folder: str, symbol: str,
 
 
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
-    t = trades(spark, folder).select(*POSITION, "symbol", "customerId")
+    t = trades(spark, folder, "symbol", "customerId")
     return enrich_names(t, spark, folder, "symbol", "customerId").select(
         *POSITION, "symbol", "customerId", "companyName", "customerName")
 

@@ -40,3 +40,16 @@ def read_table_stream(spark: SparkSession, folder: str, table: str,
 def distinct_records(df: DataFrame, *extra: str) -> DataFrame:
     """Collapse re-delivered copies: rows equal in position are identical copies."""
     return df.dropDuplicates([*extra, *POSITION])
+
+
+def distinct_columns(df: DataFrame, columns: list[str] | tuple[str, ...] = (), *extra: str) -> DataFrame:
+    """Collapse copies keeping only the named columns (plus the position).
+
+    Copies are identical in every column, so ``distinct`` over the position
+    and the needed columns equals dropping copies by position.  Projecting
+    first keeps the scan pruned, and grouping on all kept columns runs as a
+    hash aggregate rather than the sort aggregate that ``first`` over text
+    columns needs.  No columns given keeps them all.
+    """
+    cols = [*extra, *POSITION, *[c for c in columns if c not in (*extra, *POSITION)]]
+    return (df.select(*cols) if columns else df).distinct()
