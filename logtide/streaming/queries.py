@@ -46,10 +46,6 @@ def deduplicated(stream: DataFrame, *extra: str, time_col: str = "record_ts",
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([*extra, *POSITION])
 
 
-def _watermark(stream: DataFrame, time_col: str) -> F.Column:
-    return F.col(time_col)
-
-
 # ---------------------------------------------------------------- plain log streams
 
 def source_stream(spark: SparkSession, folder: str, start: str = "earliest") -> DataFrame:
