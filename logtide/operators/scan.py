@@ -7,6 +7,9 @@ carry a large share of all rows.  Here every key is cut into *chunks*:
 consecutive ranges of a numeric ``position`` that is non-decreasing in the
 order (a time in microseconds, or an offset).  The chunk width is derived from
 the data so that the busiest key gets about ``chunk_rows`` rows per chunk.
+When even the busiest key fits in one chunk, the scan is a plain window per
+key (one shuffle, no summary); the choice is made from one small aggregate of
+per-key counts, measured before the plan is built.
 
 Plan shape, with one wide shuffle of the rows:
 
@@ -59,16 +62,22 @@ class Lookback:
     index: str = "_index"
 
 
-def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows: int) -> Column:
-    """Scalar subquery: the chunk width giving the busiest key ~chunk_rows rows
-    per chunk, assuming its rows spread over the whole position range."""
+def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows: int) -> int | None:
+    """Chunk width giving the busiest key about ``chunk_rows`` rows per chunk,
+    assuming its rows spread over the whole position range; ``None`` when
+    every key fits in one chunk.
+
+    This runs one small aggregate (partial counts per key, then one row), the
+    way adaptive execution measures a stage before planning the next.
+    """
     per_key = (df.where(position.isNotNull())
                .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("lo"), F.max(position).alias("hi")))
-    span = F.max("hi") - F.min("lo") + F.lit(1)
-    chunks = F.greatest(F.lit(1), F.ceil(F.max("n") / F.lit(chunk_rows)))
-    width = F.coalesce(F.greatest(F.lit(1), F.ceil(span / chunks)), F.lit(1)).cast("long")
-    return per_key.select(width.alias("width")).scalar()
+    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if stats is None or stats["n"] is None or stats["n"] <= chunk_rows:
+        return None
+    chunks = -(-stats["n"] // chunk_rows)
+    return max(1, -(-(stats["hi"] - stats["lo"] + 1) // chunks))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column,
@@ -86,9 +95,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], po
     ord_names = [f"_o{i}" for i in range(len(order))]
     width = chunk_width(df, keys, position, chunk_rows)
     rows = df.withColumns({n: o for n, o in zip(ord_names, order)})
+    if width is None:
+        return _single_chunk(rows, keys, ord_names, running, lookback, distinct_on)
     rows = rows.withColumn(
         CHUNK, F.when(position.isNull(), F.lit(MIN_LONG))
-        .otherwise(F.floor(position / width)).cast("long"))
+        .otherwise(F.floor(position / F.lit(width))).cast("long"))
     rows = rows.repartition(*keys, CHUNK)
     if distinct_on:
         rows = rows.dropDuplicates([*keys, CHUNK, *distinct_on])
@@ -188,3 +199,36 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], po
 def _field_getter(name: str):
     """One-argument lambda for ``F.transform`` picking a struct field."""
     return lambda x: x[name]
+
+
+def _single_chunk(rows: DataFrame, keys: list[str], ord_names: list[str], running: Sequence[Running],
+                  lookback: Lookback | None, distinct_on: Sequence[str] | None) -> DataFrame:
+    """Every key fits in one chunk: one shuffle by key and plain windows."""
+    rows = rows.repartition(*keys)
+    if distinct_on:
+        rows = rows.dropDuplicates([*keys, *distinct_on])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(n).asc_nulls_first() for n in ord_names])
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = {}
+    for spec in running:
+        frame = upto if spec.inclusive else strictly_before
+        if spec.kind == "sum":
+            out[spec.name] = F.coalesce(F.sum(spec.value).over(frame), F.lit(0))
+        elif spec.kind == "count":
+            out[spec.name] = F.count(spec.value).over(frame)
+        elif spec.kind == "max":
+            out[spec.name] = F.max(spec.value).over(frame)
+        elif spec.kind == "last":
+            cond = spec.when if spec.when is not None else F.lit(True)
+            latest = F.max(F.when(cond, F.struct(*[F.col(n) for n in ord_names], spec.value.alias("v"))))
+            out[spec.name] = latest.over(frame)["v"]
+        else:
+            raise ValueError(f"unknown running kind {spec.kind!r}")
+    if lookback:
+        out[lookback.index] = F.row_number().over(w)
+        frame = w.rowsBetween(-(lookback.size - 1), 0)
+        for name, value in lookback.values.items():
+            kept = F.collect_list(F.struct(value.alias("v"))).over(frame)
+            out[name] = F.transform(kept, _field_getter("v"))
+    return rows.withColumns(out).drop(*ord_names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators.scan import Lookback, Running, ordered_scan
@@ -38,20 +39,22 @@ def _brute(rows, size):
     return res
 
 
-def test_scan_matches_brute_force_across_chunks(spark):
+@pytest.mark.parametrize("chunk_rows", [7, 1_000_000])
+def test_scan_matches_brute_force_across_chunks(spark, chunk_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, pos long, seq long, v long")
     out = ordered_scan(
         df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
         running=[Running("total", "sum", F.col("v")), Running("best", "max", F.col("v"))],
         lookback=Lookback(4, {"hist": F.col("v").cast("double")}, index="idx"),
-        chunk_rows=7)
+        chunk_rows=chunk_rows)
     got = {r.seq: (r.total, r.best, r.idx, list(r.hist)) for r in out.collect()}
     want = _brute(rows, 4)
     assert got == want
 
 
-def test_scan_last_value_and_exclusive_max(spark):
+@pytest.mark.parametrize("chunk_rows", [1, 1_000_000])
+def test_scan_last_value_and_exclusive_max(spark, chunk_rows):
     rows = [("x", 1, 0, "a", True), ("x", 2, 1, None, False), ("x", 3, 2, None, True),
             ("x", 3, 3, "b", False), ("y", 5, 4, "c", True)]
     df = spark.createDataFrame(rows, "k string, pos long, seq long, v string, sets boolean")
@@ -59,7 +62,7 @@ def test_scan_last_value_and_exclusive_max(spark):
         df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
         running=[Running("latest", "last", F.col("v"), when=F.col("sets")),
                  Running("prev_max", "max", F.col("pos"), inclusive=False)],
-        chunk_rows=1)
+        chunk_rows=chunk_rows)
     got = {r.seq: (r.latest, r.prev_max) for r in out.collect()}
     assert got == {0: ("a", None), 1: ("a", 1), 2: (None, 2), 3: (None, 3), 4: ("c", None)}
 
