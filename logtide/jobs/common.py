@@ -43,6 +43,9 @@ def print_labelled(df: DataFrame, label: str) -> None:
         .foreachPartition(print_lines)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace an output table (batch jobs are re-runnable as a whole)."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write an output table once (a new committed attempt; nothing is
+    overwritten) and return it as read back."""
+    from logtide.streaming.runner import read_once, write_once
+    write_once(df, path)
+    return read_once(df.sparkSession, path, df.schema)

@@ -44,9 +44,9 @@ def beer_routing(spark: SparkSession, input_folder: str, output: str, checkpoint
     repaired = beer.repair_record_time(sales)
     write_table(repaired.where(F.col("event_ms").isNull()).drop("event_ms"), f"{output}/rejects")
     kept = beer_sales(spark, input_folder)
-    for route in ("domestic", "international"):
-        write_table(kept.where(F.col("route") == route), f"{output}/{route}")
-    return spark.read.parquet(f"{output}/domestic").unionByName(spark.read.parquet(f"{output}/international"))
+    routed = [write_table(kept.where(F.col("route") == route), f"{output}/{route}")
+              for route in ("domestic", "international")]
+    return routed[0].unionByName(routed[1])
 
 
 TOTALS = ddl_schema("symbol STRING, shares BIGINT")
@@ -60,10 +60,10 @@ def db_stock_counts(spark: SparkSession, input_folder: str, output: str, checkpo
     afterwards.  On restart the newest complete version wins, so a failure
     between the two steps neither loses nor double counts rows.
     """
-    marks = incremental.MarkStore(f"{checkpoint}/db_stock_counts/mark.json")
+    marks = incremental.MarkStore(f"{checkpoint}/db_stock_counts/marks")
     totals_root = f"{output}/stock_counts"
     versions = sorted(int(n[2:]) for n in (os.listdir(totals_root) if os.path.isdir(totals_root) else [])
-                      if n.startswith("v=") and os.path.exists(f"{totals_root}/{n}/_COMMITTED"))
+                      if n.startswith("v=") and runner.committed(f"{totals_root}/{n}") is not None)
     saved = marks.load()
     mark = max([m for m in [saved, versions[-1] if versions else None] if m is not None], default=None)
     source = read_table(spark, input_folder, "txn_rows")
@@ -75,18 +75,17 @@ def db_stock_counts(spark: SparkSession, input_folder: str, output: str, checkpo
     delta = (shaped.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("symbol"))
              .agg(F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("d")))
     new_mark = incremental.new_mark(rows, mark)
-    if new_mark == mark and versions:
-        return spark.read.parquet(f"{totals_root}/v={versions[-1]}")
-    previous = (spark.read.parquet(f"{totals_root}/v={versions[-1]}") if versions
+    if versions and new_mark == mark:
+        return runner.read_once(spark, f"{totals_root}/v={versions[-1]}", TOTALS)
+    previous = (runner.read_once(spark, f"{totals_root}/v={versions[-1]}", TOTALS) if versions
                 else spark.createDataFrame([], TOTALS))
     merged = previous.join(delta, "symbol", "full_outer").select(
         "symbol", (F.coalesce("shares", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("shares"))
-    target = f"{totals_root}/v={new_mark if new_mark is not None else 0}"
-    merged.write.mode("overwrite").parquet(target)
-    with open(f"{target}/_COMMITTED", "w") as fh:
-        fh.write(str(new_mark))
+    slot = f"{totals_root}/v={new_mark if new_mark is not None else 0}"
+    if runner.committed(slot) is None:
+        runner.write_once(merged, slot)
     marks.save(new_mark)
-    return spark.read.parquet(target)
+    return runner.read_once(spark, slot, TOTALS)
 
 
 JOBS = {"yelling": yelling, "beer": beer_routing, "db-stock-counts": db_stock_counts}

@@ -50,17 +50,19 @@ def store(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
     branches = retail.branch_departments(masked).withColumn("out_key", F.col("customerId"))
     coffee, elec = joins.branch_sides(masked)
     pairs = joins.correlate(joins.interval_pairs(coffee, elec, CORRELATION_WINDOW_SECONDS))
-    write_table(patterns, f"{output}/patterns")
-    write_table(over, f"{output}/purchases")
-    write_table(rewards, f"{output}/rewards")
+    written = {
+        "patterns": write_table(patterns, f"{output}/patterns"),
+        "purchases": write_table(over, f"{output}/purchases"),
+        "rewards": write_table(rewards, f"{output}/rewards"),
+        "pairs": write_table(pairs, f"{output}/correlated"),
+    }
     for branch in ("coffee", "electronics"):
         write_table(branches.where(F.col("branch") == branch), f"{output}/{branch}")
-    write_table(pairs, f"{output}/correlated")
     retail.filter_employee(masked).foreachPartition(no_action)
     if echo:
-        for name, df in (("patterns", patterns), ("rewards", rewards), ("purchases", over), ("pairs", pairs)):
-            print_labelled(spark.read.parquet(f"{output}/{'correlated' if name == 'pairs' else name}"), name)
-    return spark.read.parquet(f"{output}/rewards")
+        for name, df in written.items():
+            print_labelled(df, name)
+    return written["rewards"]
 
 
 def join(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
@@ -70,8 +72,7 @@ def join(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
     masked = retail.mask_cards(distinct_records(read_table(spark, input_folder, "purchase_records")))
     coffee, elec = joins.branch_sides(masked)
     merged = joins.correlate(joins.interval_outer(coffee, elec, window_seconds))
-    write_table(merged, f"{output}/correlated")
-    result = spark.read.parquet(f"{output}/correlated")
+    result = write_table(merged, f"{output}/correlated")
     if echo:
         print_labelled(result, "correlated")
     return result
@@ -81,10 +82,8 @@ def json_fanout(spark: SparkSession, input_folder: str, output: str, checkpoint:
     """Decode purchase payloads, mask cards, and write purchases, patterns and
     rewards back out as JSON payloads, one output each."""
     folder_rows = ingest_plans.retail_json_fanout(spark, input_folder)
-    for name in ("purchases", "patterns", "rewards"):
-        write_table(folder_rows.where(F.col("output") == name).drop("output"), f"{output}/{name}")
-    parts = [spark.read.parquet(f"{output}/{n}").select(F.lit(n).alias("output"), *POSITION, "value")
-             for n in ("purchases", "patterns", "rewards")]
+    parts = [write_table(folder_rows.where(F.col("output") == n).drop("output"), f"{output}/{n}")
+             .select(F.lit(n).alias("output"), *POSITION, "value") for n in ("purchases", "patterns", "rewards")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -20,9 +20,7 @@ def top5(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -
     """Keep per-symbol totals over the trade stream and publish each industry's
     top-five leaderboard line, versioned per micro-batch."""
     _, boards = streams.top_k_stream_run(spark, input_folder, "share_volume_top5")
-    board = boards.current()
-    write_table(board, f"{output}/leaderboard")
-    return spark.read.parquet(f"{output}/leaderboard")
+    return write_table(boards.current(), f"{output}/leaderboard")
 
 
 def ticker_table(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
@@ -30,13 +28,11 @@ def ticker_table(spark: SparkSession, input_folder: str, output: str, checkpoint
     and keep the latest price per symbol with tombstoned keys deleted."""
     table = streams.table_latest_run(spark, input_folder, "ticker_table", ("stream", "table"))
     latest = table.current().where(~F.col("deleted")).select("record_key", "price", "symbol")
-    write_table(latest, f"{output}/latest")
-    return spark.read.parquet(f"{output}/latest")
+    return write_table(latest, f"{output}/latest")
 
 
 def _batch_job(result: DataFrame, spark: SparkSession, output: str, name: str, echo: bool) -> DataFrame:
-    write_table(result, f"{output}/{name}")
-    out = spark.read.parquet(f"{output}/{name}")
+    out = write_table(result, f"{output}/{name}")
     if echo:
         print_labelled(out, name)
     return out
@@ -65,7 +61,7 @@ def alerts_stream(spark: SparkSession, input_folder: str, output: str, checkpoin
     from logtide.streaming.stateful import stream_alert_ticks
     ticks = stream_alert_ticks(read_table_stream(spark, input_folder, "trade_records"))
     runner.append_to_table(ticks, f"{output}/alerts", f"{checkpoint}/alerts")
-    return spark.read.parquet(f"{output}/alerts")
+    return runner.read_parquet_or_empty(spark, f"{output}/alerts", ticks.schema)
 
 
 def cogroup(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Incremental reads of a database table by a rising id, with a saved mark.
 
 The mark is saved only after the output is written.  Each run's output is
-written under a folder named by the new mark, with a completion marker, so a
-restart after a failure between the write and the mark save finds the newest
-complete output and resumes from its mark: no row is lost or read twice.
+written under a folder named by the new mark and committed with a marker, so
+a restart after a failure between the write and the mark save finds the newest
+committed output and resumes from its mark: no row is lost or read twice.
 """
 
 from __future__ import annotations
@@ -34,26 +34,30 @@ def read_jdbc_above(spark: SparkSession, url: str, table: str, mark: int | None,
 
 
 class MarkStore:
-    """The saved id mark of one incremental reader, as a small JSON file.
+    """The saved id marks of one incremental reader: one small file per saved
+    mark in a folder, never rewritten; the current mark is the largest.
 
-    The path must be on storage every process of the job can reach.
+    The folder must be on storage every process of the job can reach.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, folder: str):
+        self.folder = folder
 
     def load(self) -> int | None:
-        if not os.path.exists(self.path):
+        if not os.path.isdir(self.folder):
             return None
-        with open(self.path) as fh:
-            return json.load(fh).get("mark")
+        marks = [int(n[len("mark="):-len(".json")]) for n in os.listdir(self.folder)
+                 if n.startswith("mark=") and n.endswith(".json")]
+        return max(marks) if marks else None
 
     def save(self, mark: int | None) -> None:
-        os.makedirs(os.path.dirname(self.path) or ".", exist_ok=True)
-        tmp = f"{self.path}.tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"mark": mark}, fh)
-        os.replace(tmp, self.path)
+        if mark is None:
+            return
+        os.makedirs(self.folder, exist_ok=True)
+        path = f"{self.folder}/mark={mark}.json"
+        if not os.path.exists(path):
+            with open(path, "x") as fh:
+                json.dump({"mark": mark}, fh)
 
 
 def new_mark(rows: DataFrame, old: int | None, id_column: str = ID_COLUMN) -> int | None:

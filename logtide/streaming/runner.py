@@ -1,8 +1,16 @@
-"""Running streams to completion and idempotent per-batch outputs."""
+"""Running streams to completion and idempotent per-batch outputs.
+
+Outputs are written once and never overwritten or deleted: every write goes
+to a fresh attempt folder, and an empty marker file named after the attempt
+then commits it.  Readers take one committed attempt per slot (the first by
+name).  A batch replayed after a failure holds the same rows, so whichever
+attempt is read, each batch counts exactly once.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +19,27 @@ from pyspark.sql.types import StructType
 
 from logtide.session import ship_package, work_dir
 
+MARKER = "_COMMITTED"
+
 
-def drain(writer, trigger_once: bool = True) -> StreamingQuery:
+def drain(writer) -> StreamingQuery:
     """Start a configured ``DataStreamWriter`` on everything available now and
     wait for it to finish; raises if the query failed."""
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
 
 
+def _has_parquet(path: str) -> bool:
+    return os.path.exists(path) and any(
+        f.endswith(".parquet") for _, _, files in os.walk(path) for f in files)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an output folder back; an output with no files yet is empty."""
-    if not os.path.exists(path) or not any(
-            f.endswith(".parquet") for _, _, files in os.walk(path) for f in files):
+    """Read an append-only output folder back; no files yet means empty."""
+    if not _has_parquet(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -46,27 +60,59 @@ def stream_to_table(spark: SparkSession, stream: DataFrame, name: str) -> DataFr
     return read_parquet_or_empty(spark, f"{base}/out", stream.schema)
 
 
+def write_once(df: DataFrame, slot: str) -> str:
+    """Write ``df`` into a new attempt folder of ``slot``, then commit it with
+    a new marker file.  Returns the attempt folder."""
+    name = f"attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{slot}/{name}")
+    with open(f"{slot}/{MARKER}.{name}", "x"):
+        pass
+    return f"{slot}/{name}"
+
+
+def committed(slot: str) -> str | None:
+    """The committed attempt folder of ``slot`` (the first by name), if any."""
+    if not os.path.isdir(slot):
+        return None
+    marks = sorted(n for n in os.listdir(slot) if n.startswith(f"{MARKER}."))
+    return f"{slot}/{marks[0][len(MARKER) + 1:]}" if marks else None
+
+
+def read_once(spark: SparkSession, slot: str, schema: StructType) -> DataFrame:
+    """Read the committed attempt of ``slot`` (empty when none)."""
+    attempt = committed(slot)
+    if attempt is None:
+        return spark.createDataFrame([], schema)
+    return read_parquet_or_empty(spark, attempt, schema)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``; running the same
-    batch again after a failure overwrites the same folder, so each batch lands
+    """Write one micro-batch's rows as slot ``batch_id=<id>``; a replayed batch
+    writes a new attempt and the marker then names it, so each batch is read
     exactly once."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    write_once(df, f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by ``write_batch`` under a folder."""
-    df = read_parquet_or_empty(spark, path, schema)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    """All committed batches written by ``write_batch`` under a folder."""
+    if not os.path.isdir(path):
+        return spark.createDataFrame([], schema)
+    attempts = [committed(f"{path}/{name}") for name in sorted(os.listdir(path))
+                if name.startswith("batch_id=")]
+    attempts = [a for a in attempts if a is not None and _has_parquet(a)]
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*attempts)
 
 
 class VersionedTable:
     """A keyed table kept as one complete Parquet version per micro-batch.
 
     ``fold(batch_id, update)`` builds version ``batch_id`` from the newest
-    committed version before it, so a re-run batch rebuilds the same version
-    (idempotent).  A version counts once its ``_COMMITTED`` marker exists.
-    Each version rewrites the whole table, which suits tables sized by the key
-    set (symbols, industries), not by the event volume.
+    committed version before it, so a re-run batch rebuilds the same version.
+    Versions are written once (see ``write_once``).  Each version rewrites the
+    whole table, which suits tables sized by the key set (symbols,
+    industries), not by the event volume.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -77,31 +123,23 @@ class VersionedTable:
     def _versions(self) -> list[int]:
         if not os.path.isdir(self.path):
             return []
-        out = []
-        for name in os.listdir(self.path):
-            if name.startswith("v=") and os.path.exists(f"{self.path}/{name}/_COMMITTED"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(name[2:]) for name in os.listdir(self.path)
+                      if name.startswith("v=") and committed(f"{self.path}/{name}") is not None)
+
+    def _read(self, version: int) -> DataFrame:
+        return read_once(self.spark, f"{self.path}/v={version}", self.schema)
 
     def latest_before(self, batch_id: int) -> DataFrame:
         older = [v for v in self._versions() if v < batch_id]
-        if not older:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={older[-1]}")
+        return self._read(older[-1]) if older else self.spark.createDataFrame([], self.schema)
 
     def current(self) -> DataFrame:
         versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+        return self._read(versions[-1]) if versions else self.spark.createDataFrame([], self.schema)
 
     def fold(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write ``update(previous)`` as version ``batch_id`` and return it."""
-        target = f"{self.path}/v={batch_id}"
-        if os.path.exists(f"{target}/_COMMITTED"):
-            return self.spark.read.schema(self.schema).parquet(target)
-        new = update(self.latest_before(batch_id)).select(*self.schema.fieldNames())
-        new.write.mode("overwrite").parquet(target)
-        with open(f"{target}/_COMMITTED", "w") as fh:
-            fh.write(str(batch_id))
-        return self.spark.read.schema(self.schema).parquet(target)
+        slot = f"{self.path}/v={batch_id}"
+        if committed(slot) is None:
+            write_once(update(self.latest_before(batch_id)).select(*self.schema.fieldNames()), slot)
+        return self._read(batch_id)

@@ -45,6 +45,6 @@ def test_incremental_counts_equal_one_full_run(spark, odd):
     full_root = _scratch()
     full = ingest_jobs.db_stock_counts(spark, odd, f"{full_root}/out", f"{full_root}/ck")
     assert sorted(again.collect()) == sorted(full.collect())
-    with open(f"{root}/ck/db_stock_counts/mark.json") as fh:
-        assert str(int(rows.agg(F.max("TXN_ID")).first()[0])) in fh.read()
+    top = int(rows.agg(F.max("TXN_ID")).first()[0])
+    assert os.path.exists(f"{root}/ck/db_stock_counts/marks/mark={top}.json")
     assert os.path.isdir(f"{root}/out/stock_counts")
