@@ -19,16 +19,17 @@ from logtide.streaming.wallclock import stream_wallclock_alerts
 def top5(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
     """Keep per-symbol totals over the trade stream and publish each industry's
     top-five leaderboard line, versioned per micro-batch."""
-    _, boards = streams.top_k_stream_run(spark, input_folder, "share_volume_top5")
-    return write_table(boards.current(), f"{output}/leaderboard")
+    _, boards = streams.top_k_stream_run(spark, input_folder, "top5", output=f"{output}/top5",
+                                         checkpoint=checkpoint)
+    return boards.current()
 
 
 def ticker_table(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
     """Print every tick (stream label) and every table change (table label),
     and keep the latest price per symbol with tombstoned keys deleted."""
-    table = streams.table_latest_run(spark, input_folder, "ticker_table", ("stream", "table"))
-    latest = table.current().where(~F.col("deleted")).select("record_key", "price", "symbol")
-    return write_table(latest, f"{output}/latest")
+    table = streams.table_latest_run(spark, input_folder, "ticker_table", ("stream", "table"),
+                                     output=f"{output}/ticker_table", checkpoint=checkpoint)
+    return table.current().where(~F.col("deleted")).select("record_key", "price", "symbol")
 
 
 def _batch_job(result: DataFrame, spark: SparkSession, output: str, name: str, echo: bool) -> DataFrame:

@@ -282,12 +282,22 @@ def _ranked(symbols: DataFrame, k: int) -> DataFrame:
     return trading.top_k_by_industry(symbols.select("symbol", "shares", "industry"), k)
 
 
-def top_k_stream_run(spark: SparkSession, folder: str, name: str, k: int = trading.TOP_K):
+def _roots(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint roots: the given ones, or a fresh work folder."""
+    if output is not None and checkpoint is not None:
+        return output.rstrip("/"), f"{checkpoint.rstrip('/')}/{name}"
+    base = work_dir(spark, name)
+    return base, f"{base}/ck"
+
+
+def top_k_stream_run(spark: SparkSession, folder: str, name: str, k: int = trading.TOP_K,
+                     output: str | None = None, checkpoint: str | None = None):
     """Fold trades into per-symbol state each batch (every symbol's total is
     kept, not only the top k) and rebuild the rankings and leaderboards; the
-    industries whose leaderboard changed are written per batch."""
+    industries whose leaderboard changed are written per batch.  With output
+    and checkpoint roots, a restart resumes from the checkpoint."""
     _start(spark)
-    base = work_dir(spark, name)
+    base, ck = _roots(spark, name, output, checkpoint)
     state = runner.VersionedTable(spark, f"{base}/symbols", SYMBOL_STATE)
     ranks = runner.VersionedTable(spark, f"{base}/ranks", RANKED)
     boards = runner.VersionedTable(spark, f"{base}/leaderboard", LEADERBOARD)
@@ -301,7 +311,7 @@ def top_k_stream_run(spark: SparkSession, folder: str, name: str, k: int = tradi
         changed = board.join(before, ["industry", "leaderboard"], "left_anti")
         runner.write_batch(changed, f"{base}/changes", batch_id)
 
-    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
+    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", ck))
     return ranks, boards
 
 
@@ -321,9 +331,13 @@ def fold_latest_tickers(previous: DataFrame, batch: DataFrame) -> DataFrame:
         "record_key", "l.record_ts", "l.log_partition", "l.log_offset", "l.price", "l.symbol", "l.deleted")
 
 
-def table_latest_run(spark: SparkSession, folder: str, name: str, print_labels: tuple[str, str] | None = None):
+def table_latest_run(spark: SparkSession, folder: str, name: str, print_labels: tuple[str, str] | None = None,
+                     output: str | None = None, checkpoint: str | None = None):
+    """Keep each ticker key's latest record (tombstones flagged) in a versioned
+    table, writing the changed keys per batch and optionally printing every
+    record and every change with labels."""
     _start(spark)
-    base = work_dir(spark, name)
+    base, ck = _roots(spark, name, output, checkpoint)
     table = runner.VersionedTable(spark, f"{base}/table", TICKER_STATE)
     stream = read_table_stream(spark, folder, "ticker_records")
 
@@ -342,7 +356,7 @@ def table_latest_run(spark: SparkSession, folder: str, name: str, print_labels:
                 print_partition_lines)
         batch.unpersist()
 
-    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
+    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", ck))
     return table
 
 

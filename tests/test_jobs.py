@@ -61,3 +61,22 @@ def test_write_once_keeps_every_attempt_and_reads_one(spark):
     second = write_once(df, f"{out}/t")
     assert os.path.isdir(first) and os.path.isdir(second)
     assert sorted(r.x for r in read_once(spark, f"{out}/t", df.schema).collect()) == [1, 2]
+
+
+def test_top5_job_resumes_from_its_checkpoint(spark, odd):
+    from logtide.jobs import trading as trading_jobs
+    from logtide.plans import trading as trading_plans
+    out, ck = _dirs()
+    first = trading_jobs.top5(spark, odd, out, ck)
+    again = trading_jobs.top5(spark, odd, out, ck)
+    want = trading_plans.leaderboard(spark, odd)
+    assert sorted(first.collect()) == sorted(want.collect()) == sorted(again.collect())
+    assert os.path.isdir(f"{ck}/top5")
+
+
+def test_ticker_table_job_keeps_latest(spark, odd):
+    from logtide.jobs import trading as trading_jobs
+    from logtide.plans import trading as trading_plans
+    out, ck = _dirs()
+    got = trading_jobs.ticker_table(spark, odd, out, ck)
+    assert sorted(got.collect()) == sorted(trading_plans.table_latest(spark, odd).collect())
