@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.session import build_session, ship_package, use_utc
+from logtide.session import build_session, ship_package, use_stream_settings
 
 
 def job_arguments(description: str, argv: list[str] | None = None, extra=None) -> argparse.Namespace:
@@ -27,7 +27,7 @@ def job_session(name: str, master: str | None, checkpoint: str) -> SparkSession:
     if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint.rstrip('/')}/spark")
     ship_package(spark)
-    return use_utc(spark)
+    return use_stream_settings(spark)
 
 
 def print_lines(rows) -> None:

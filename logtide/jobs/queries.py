@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtide.jobs import ingest, retail, trading
 from logtide.operators import trading as trading_ops
 from logtide.plans import trading as trading_plans
-from logtide.session import ship_package, use_utc, work_dir
+from logtide.session import ship_package, use_stream_settings, use_utc, work_dir
 from logtide.sources.tables import read_table
 
 # Wall-clock alert settings: (interval seconds, threshold percent).
@@ -19,7 +19,7 @@ METRICS = (5, 0.05)
 
 
 def _run(spark: SparkSession, folder: str, name: str, job) -> DataFrame:
-    use_utc(spark)
+    use_stream_settings(spark)
     ship_package(spark)
     base = work_dir(spark, name)
     return job(spark, folder, f"{base}/output", f"{base}/checkpoint")

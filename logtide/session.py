@@ -34,6 +34,18 @@ def build_session(app_name: str = "logtide", master: str | None = None,
     return spark
 
 
+ROCKSDB_PROVIDER = SESSION_CONF["spark.sql.streaming.stateStore.providerClass"]
+
+
+def use_stream_settings(spark: SparkSession) -> SparkSession:
+    """Settings a stream needs when it starts: UTC, and the RocksDB state
+    store that per-key stateful processors require (new queries only; a
+    query keeps the store its checkpoint was created with)."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return spark
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Log times are UTC; date formatting and parsing must not shift them."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -91,4 +103,8 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     context.addPyFile(archive)
+    # Python runners started on the driver (stateful stream processors) take
+    # their path from the context's worker environment, not from addPyFile.
+    current = context.environment.get("PYTHONPATH")
+    context.environment["PYTHONPATH"] = archive if not current else f"{archive}:{current}"
     _SHIPPED.add(id(context))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import joins, retail, text, trading
 from logtide.schemas import ddl_schema
-from logtide.session import ship_package, use_utc, work_dir
+from logtide.session import ship_package, use_stream_settings, work_dir
 from logtide.sources import lookups
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.streaming import runner
@@ -35,7 +35,7 @@ REDELIVERY_DELAY = "1 hour"
 
 
 def _start(spark: SparkSession) -> None:
-    use_utc(spark)
+    use_stream_settings(spark)
     ship_package(spark)
 
 
