@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.jobs import ingest, retail, trading
+from logtide.operators import beer as beer_ops
+from logtide.operators import retail as retail_ops
 from logtide.operators import trading as trading_ops
+from logtide.plans import ingest as ingest_plans
+from logtide.plans import retail as retail_plans
 from logtide.plans import trading as trading_plans
+from logtide.schemas import TRADE_COLUMNS
+from logtide.sources import json_codec
 from logtide.session import ship_package, use_stream_settings, use_utc, work_dir
 from logtide.sources.tables import read_table
+from logtide.streaming.runner import write_once
 
 # Wall-clock alert settings: (interval seconds, threshold percent).
 WALLCLOCK = (10, 0.02)
@@ -109,3 +116,49 @@ def stock_performance_wallclock_job(spark: SparkSession, folder: str) -> DataFra
 
 def stock_performance_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return wall_clock_tick(spark, folder, METRICS[1], stamp_wall_clock=True)
+
+
+def _split_outputs(spark: SparkSession, name: str, df: DataFrame, column: str) -> str:
+    """Write one output per distinct value of ``column`` (values known in
+    advance) under a fresh work folder; returns the folder."""
+    base = work_dir(spark, name)
+    values = {"branch": ("coffee", "electronics"), "route": ("domestic", "international")}[column]
+    for value in values:
+        write_once(df.where(F.col(column) == F.lit(value)), f"{base}/{value}")
+    return base
+
+
+def branch_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Department branches, each also written to its own output keyed by
+    customer id."""
+    rows = retail_plans.branch_department(spark, folder)
+    keyed = retail_ops.branch_departments(retail_plans.purchases(spark, folder)).withColumn(
+        "out_key", F.col("customerId"))
+    _split_outputs(spark, "branch_department", keyed, "branch")
+    return rows
+
+
+def currency_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes of beer sales, each route also written to its own output."""
+    rows = ingest_plans.currency_route(spark, folder)
+    _split_outputs(spark, "currency_route", rows, "route")
+    return rows
+
+
+def event_time_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired record times; records with no valid earlier time are written
+    to a rejects output and left out of the result."""
+    use_utc(spark)
+    repaired = beer_ops.repair_record_time(read_table(spark, folder, "beer_records"))
+    write_once(repaired.where(F.col("event_ms").isNull()), f"{work_dir(spark, 'event_time_fallback')}/rejects")
+    return repaired.where(F.col("event_ms").isNotNull()).select(
+        "log_partition", "log_offset", "record_ms", "event_ms")
+
+
+def json_skip_corrupt(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded trade payloads; undecodable records are written with their
+    position and raw value to a rejects table, and decoding goes on."""
+    rows, rejects = json_codec.decode_trades(ingest_plans.payloads(spark, folder, ingest_plans.DB_TRADE_TOPIC))
+    write_once(rejects.select("topic", "log_partition", "log_offset", "record_key", "value"),
+               f"{work_dir(spark, 'json_skip_corrupt')}/rejects")
+    return rows.select("log_partition", "log_offset", "record_key", *TRADE_COLUMNS)

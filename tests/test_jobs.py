@@ -80,3 +80,19 @@ def test_ticker_table_job_keeps_latest(spark, odd):
     out, ck = _dirs()
     got = trading_jobs.ticker_table(spark, odd, out, ck)
     assert sorted(got.collect()) == sorted(trading_plans.table_latest(spark, odd).collect())
+
+
+def test_side_outputs_of_split_queries(spark, odd):
+    from logtide.jobs import queries as job_queries
+    from logtide.session import work_root
+    for name, parts in [("branch_department", ("coffee", "electronics")),
+                        ("currency_route", ("domestic", "international"))]:
+        rows = getattr(job_queries, name)(spark, odd)
+        bases = sorted(p for p in os.listdir(work_root(spark)) if p.startswith(f"{name}-"))
+        written = sum(read_once(spark, f"{work_root(spark)}/{bases[-1]}/{p}", rows.schema).count()
+                      for p in parts)
+        assert written == rows.count()
+    kept = job_queries.event_time_fallback(spark, odd)
+    assert kept.where("event_ms IS NULL").count() == 0
+    good = job_queries.json_skip_corrupt(spark, odd)
+    assert good.count() > 0
