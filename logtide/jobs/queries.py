@@ -15,7 +15,7 @@ from logtide.plans import ingest as ingest_plans
 from logtide.plans import retail as retail_plans
 from logtide.plans import trading as trading_plans
 from logtide.schemas import TRADE_COLUMNS
-from logtide.sources import json_codec
+from logtide.sources import incremental, json_codec
 from logtide.session import ship_package, use_stream_settings, use_utc, work_dir
 from logtide.sources.tables import read_table
 from logtide.streaming.runner import write_once
@@ -162,3 +162,13 @@ def json_skip_corrupt(spark: SparkSession, folder: str) -> DataFrame:
     write_once(rejects.select("topic", "log_partition", "log_offset", "record_key", "value"),
                f"{work_dir(spark, 'json_skip_corrupt')}/rejects")
     return rows.select("log_partition", "log_offset", "record_key", *TRADE_COLUMNS)
+
+
+def source_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Database rows above the saved mark (none saved yet: every row), written
+    to an output before the new mark is saved."""
+    use_utc(spark)
+    base = work_dir(spark, "source_incremental")
+    rows, _ = incremental.fetch_increment(read_table(spark, folder, "txn_rows"), f"{base}/output",
+                                          incremental.MarkStore(f"{base}/marks"))
+    return rows

@@ -53,6 +53,7 @@ def beer_sales(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- database rows
 
 def source_incremental(spark: SparkSession, folder: str, mark: int | None = None) -> DataFrame:
+    """Database rows above the mark (every row when the mark is None)."""
     return incremental.rows_above(_table(spark, folder, "txn_rows"), mark)
 
 

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.streaming.runner import read_once, write_once
+
 ID_COLUMN = "TXN_ID"
 
 
@@ -64,3 +66,18 @@ def new_mark(rows: DataFrame, old: int | None, id_column: str = ID_COLUMN) -> in
     """The largest id read, or the old mark when nothing is new."""
     top = rows.agg(F.max(id_column)).first()[0]
     return old if top is None else int(top)
+
+
+def fetch_increment(table: DataFrame, output: str, marks: MarkStore,
+                    id_column: str = ID_COLUMN) -> tuple[DataFrame, int | None]:
+    """Write the rows above the saved mark to ``output`` (a new committed
+    attempt), then save the new mark; returns the rows written and the mark.
+    A crash before the mark is saved only repeats this increment, which the
+    next run writes as a new attempt of the same slot."""
+    old = marks.load()
+    rows = rows_above(table, old, id_column)
+    mark = new_mark(rows, old, id_column)
+    slot = f"{output}/above={old if old is not None else 'none'}"
+    write_once(rows, slot)
+    marks.save(mark)
+    return read_once(table.sparkSession, slot, table.schema), mark

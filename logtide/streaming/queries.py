@@ -97,11 +97,25 @@ def sink_print(spark: SparkSession, folder: str, label: str = "text") -> DataFra
 
 def peek(spark: SparkSession, folder: str) -> DataFrame:
     """Trades passed through unchanged while the named metrics ``rows`` and
-    ``null_keys`` are observed for every micro-batch."""
+    ``null_keys`` are observed for every micro-batch; each batch's metrics are
+    reported on the driver."""
     _start(spark)
+    base = work_dir(spark, "peek")
     stream = read_table_stream(spark, folder, "trade_records")
-    observed = observe_counts(stream)
-    return runner.stream_to_table(spark, observed, "peek")
+    query = runner.append_to_table(observe_counts(stream), f"{base}/out", f"{base}/checkpoint")
+    for progress in batch_metrics(query):
+        print(f"[peek] batch {progress['batch']}: rows={progress['rows']} null_keys={progress['null_keys']}")
+    return runner.read_parquet_or_empty(spark, f"{base}/out", stream.schema)
+
+
+def batch_metrics(query, name: str = "traffic") -> list[dict]:
+    """The observed metrics of every micro-batch of a finished query."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(name) if hasattr(progress, "observedMetrics") else None
+        if metrics is not None:
+            out.append({"batch": progress.batchId, "rows": metrics["rows"], "null_keys": metrics["null_keys"]})
+    return out
 
 
 def observe_counts(stream: DataFrame, name: str = "traffic") -> DataFrame:

@@ -48,3 +48,28 @@ def test_incremental_counts_equal_one_full_run(spark, odd):
     top = int(rows.agg(F.max("TXN_ID")).first()[0])
     assert os.path.exists(f"{root}/ck/db_stock_counts/marks/mark={top}.json")
     assert os.path.isdir(f"{root}/out/stock_counts")
+
+
+def test_fetch_increment_writes_then_advances_the_mark(spark, odd):
+    from logtide.sources import incremental
+    rows = read_table(spark, odd, "txn_rows")
+    cut = int(rows.approxQuantile("TXN_ID", [0.5], 0.0)[0])
+    root = _scratch()
+    marks = incremental.MarkStore(f"{root}/marks")
+    first, mark1 = incremental.fetch_increment(rows.where(F.col("TXN_ID") <= cut), f"{root}/out", marks)
+    second, mark2 = incremental.fetch_increment(rows, f"{root}/out", marks)
+    third, mark3 = incremental.fetch_increment(rows, f"{root}/out", marks)
+    assert mark1 == cut and mark2 == mark3 == int(rows.agg(F.max("TXN_ID")).first()[0])
+    assert first.count() + second.count() == rows.count() and third.count() == 0
+    assert first.join(second, "TXN_ID").count() == 0
+
+
+def test_peek_reports_metrics_per_batch(spark, odd):
+    from logtide.streaming import queries
+    root = _scratch()
+    stream = read_table_stream(spark, odd, "trade_records")
+    query = runner.append_to_table(queries.observe_counts(stream), f"{root}/out", f"{root}/ck")
+    metrics = queries.batch_metrics(query)
+    table = read_table(spark, odd, "trade_records")
+    assert sum(m["rows"] for m in metrics) == table.count()
+    assert sum(m["null_keys"] for m in metrics) == table.where(F.col("record_key").isNull()).count()
