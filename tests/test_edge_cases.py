@@ -23,6 +23,7 @@ def epoch(seconds: float) -> dt.datetime:
 
 
 def test_mask_card_forms(spark):
+    # Card numbers made up for the test.
     cards = ["1111-2222-3333-4444", "1-2-3-4-5", "1-2-3", "1-2-3-", "", None, "1111222233334444",
              "1111 2222 3333 4444", "1-2-3-4--"]
     df = spark.createDataFrame([(c,) for c in cards], "c string")
