@@ -87,9 +87,11 @@ def test_side_outputs_of_split_queries(spark, odd):
     from logtide.session import work_root
     for name, parts in [("branch_department", ("coffee", "electronics")),
                         ("currency_route", ("domestic", "international"))]:
+        before = set(os.listdir(work_root(spark)))
         rows = getattr(job_queries, name)(spark, odd)
-        bases = sorted(p for p in os.listdir(work_root(spark)) if p.startswith(f"{name}-"))
-        written = sum(read_once(spark, f"{work_root(spark)}/{bases[-1]}/{p}", rows.schema).count()
+        bases = [p for p in set(os.listdir(work_root(spark))) - before if p.startswith(f"{name}-")]
+        assert len(bases) == 1
+        written = sum(read_once(spark, f"{work_root(spark)}/{bases[0]}/{p}", rows.schema).count()
                       for p in parts)
         assert written == rows.count()
     kept = job_queries.event_time_fallback(spark, odd)
