@@ -6,7 +6,7 @@ look-back windows all need each key's rows in a total order.  A plain
 carry a large share of all rows.  Here every key is cut into *chunks*:
 consecutive ranges of a numeric ``position`` that is non-decreasing in the
 order (a time in microseconds, or an offset).  The chunk width is derived from
-the data so that the busiest key gets about ``chunk_rows`` rows per chunk.
+the data so that every heavy key gets about ``chunk_rows`` rows per chunk.
 When even the busiest key fits in one chunk, the scan is a plain window per
 key (one shuffle, no summary); the choice is made from one small aggregate of
 per-key counts, measured before the plan is built.
@@ -63,21 +63,26 @@ class Lookback:
 
 
 def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows: int) -> int | None:
-    """Chunk width giving the busiest key about ``chunk_rows`` rows per chunk,
-    assuming its rows spread over the whole position range; ``None`` when
-    every key fits in one chunk.
-
-    This runs one small aggregate (partial counts per key, then one row), the
-    way adaptive execution measures a stage before planning the next.
+    """Chunk width giving every key with more than ``chunk_rows`` rows about
+    ``chunk_rows`` rows per chunk, assuming its rows spread over its own
+    position range; ``None`` when every key fits in one chunk.
+
+    Each heavy key's width is its own range over its own chunk count, so a hot
+    key active in a narrow part of a long log is still split; the smallest of
+    these widths is used for all keys.  A light key may then get more chunks,
+    but never more than it has rows.  This runs one small aggregate (partial
+    counts per key, then one row), the way adaptive execution measures a stage
+    before planning the next.
     """
     per_key = (df.where(position.isNotNull())
                .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("lo"), F.max(position).alias("hi")))
-    stats = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if stats is None or stats["n"] is None or stats["n"] <= chunk_rows:
+    chunks = F.ceil(F.col("n") / F.lit(chunk_rows))
+    own = F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / chunks)
+    stats = per_key.where(F.col("n") > F.lit(chunk_rows)).agg(F.min(own).alias("width")).first()
+    if stats is None or stats["width"] is None:
         return None
-    chunks = -(-stats["n"] // chunk_rows)
-    return max(1, -(-(stats["hi"] - stats["lo"] + 1) // chunks))
+    return max(1, int(stats["width"]))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column,

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.operators.scan import Lookback, Running, ordered_scan
+from logtide.operators.scan import CHUNK, Lookback, Running, chunk_width, ordered_scan
 
 
 def _rows(n=400, seed=7):
@@ -73,3 +73,19 @@ def test_scan_drops_copies(spark):
     out = ordered_scan(df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
                        running=[Running("total", "sum", F.col("v"))], distinct_on=["seq"])
     assert sorted((r.seq, r.total) for r in out.collect()) == [(1, 5), (2, 12)]
+
+
+def test_hot_key_in_a_narrow_range_is_still_split(spark):
+    # The hot key is active only in positions 1000-1099; a light key spans a
+    # much wider range.  Chunks must follow the hot key's own range.
+    rows = [("hot", 1000 + i, i, 1) for i in range(100)]
+    rows += [("light", 0, 100, 1), ("light", 10 ** 9, 101, 1)]
+    df = spark.createDataFrame(rows, "k string, pos long, seq long, v long")
+    width = chunk_width(df, ["k"], F.col("pos"), 10)
+    assert width == 10
+    chunks = df.where("k = 'hot'").select(F.floor(F.col("pos") / F.lit(width)).alias(CHUNK)).distinct().count()
+    assert chunks == 10
+    out = ordered_scan(df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
+                       running=[Running("total", "sum", F.col("v"))], chunk_rows=10)
+    got = {r.seq: r.total for r in out.collect()}
+    assert got == {**{i: i + 1 for i in range(100)}, 100: 1, 101: 2}
