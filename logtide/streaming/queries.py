@@ -276,6 +276,39 @@ def share_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.current()
 
 
+BUY_SELL_TOTALS = ddl_schema("tickerSymbol STRING, amount DOUBLE, sharesPurchased BIGINT, sharesSold BIGINT")
+
+
+def fold_buy_sell_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add one batch's per-ticker price sum, shares bought and shares sold to
+    the running totals."""
+    delta = trading.buy_sell_totals(batch)
+    both = previous.unionByName(delta)
+    return both.groupBy("tickerSymbol").agg(
+        F.sum("amount").alias("amount"),
+        F.sum("sharesPurchased").cast("bigint").alias("sharesPurchased"),
+        F.sum("sharesSold").cast("bigint").alias("sharesSold"))
+
+
+def buy_sell_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-ticker buy and sell totals kept current over the trade stream.
+
+    Re-delivered copies are dropped within the watermark delay; each batch
+    folds into a versioned table built from the previous committed version,
+    so a batch replayed after a restart adds its trades once.
+    """
+    _start(spark)
+    base = work_dir(spark, "buy_sell_totals_stream")
+    table = runner.VersionedTable(spark, f"{base}/table", BUY_SELL_TOTALS)
+    stream = deduplicated(read_table_stream(spark, folder, "trade_records"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        table.fold(batch_id, lambda prev: fold_buy_sell_totals(prev, batch))
+
+    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
+    return table.current()
+
+
 def fold_symbol_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge one batch into per-symbol state: shares added, and the industry of
     the earliest trade in event order kept."""

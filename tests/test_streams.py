@@ -109,6 +109,7 @@ def test_interval_join_streams(spark, folder):
 
 def test_folded_streams(spark, folder):
     _same(Q.share_volume_stream(spark, folder), tplans.reduce_share_volume(spark, folder).drop("industry"))
+    _same(Q.buy_sell_totals_stream(spark, folder), tplans.buy_sell_totals(spark, folder))
     _same(Q.top_k_by_industry_stream(spark, folder), tplans.top_k_by_industry(spark, folder))
     latest = Q.table_latest_stream(spark, folder)
     _same(latest.where(~F.col("deleted")).drop("deleted"), tplans.table_latest(spark, folder))
