@@ -26,6 +26,7 @@ from logtide.streaming.stateful import (
     stream_asof_news,
     stream_repair_record_time,
     stream_running_rewards,
+    stream_share_changelog,
 )
 
 # Watermark delay of event-time operators (late rows beyond it are not accepted).
@@ -192,6 +193,14 @@ def moving_average_stream(spark: SparkSession, folder: str) -> DataFrame:
                       "currentAverageVolume", "sharePriceLookback", "shareVolumeLookback")
 
 
+def table_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The running share total of each symbol after every trade, as an update
+    stream in event order."""
+    _start(spark)
+    changes = stream_share_changelog(read_table_stream(spark, folder, "trade_records"), EVENT_DELAY)
+    return runner.stream_to_table(spark, changes, "table_changelog_stream")
+
+
 def running_rewards_stream(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     rewards = stream_running_rewards(read_table_stream(spark, folder, "purchase_records"), EVENT_DELAY)

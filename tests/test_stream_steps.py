@@ -1,4 +1,4 @@
-"""The streaming 20-trade step against a direct loop, under uneven batch splits."""
+"""Streaming steps against direct loops, under uneven batch splits."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import pandas as pd
 
 from logtide.streaming.performance import performance_step
+from logtide.streaming.stateful import share_total_step
 
 
 def _loop(prices, volumes, window=20):
@@ -44,3 +45,20 @@ def test_step_matches_loop_for_any_split():
         else:
             assert abs(g.priceDifferential - diff) <= 1e-9 * max(1.0, abs(diff))
     assert len(got) == 95 and state[0] == 95
+
+
+def test_running_share_total_for_any_split():
+    rnd = random.Random(5)
+    shares = [None if i % 11 == 0 else rnd.randrange(-100, 1000) for i in range(60)]
+    state, got = None, []
+    for lo, hi in [(0, 1), (1, 13), (13, 14), (14, 40), (40, 60)]:
+        rows = pd.DataFrame({"log_partition": 0, "log_offset": range(lo, hi),
+                             "transactionTimestamp": pd.Timestamp("2026-03-02"),
+                             "shares": pd.array(shares[lo:hi], dtype="Int64")})
+        state, out = share_total_step(("S",), state, rows)
+        got.extend(int(v) for v in out["shares_total"])
+    want, total = [], 0
+    for v in shares:
+        total += v or 0
+        want.append(total)
+    assert got == want and state[0] == total

@@ -56,6 +56,17 @@ def test_moving_average_stream(spark, folder):
     _same(Q.moving_average_stream(spark, folder), want)
 
 
+def test_table_changelog_stream(spark, folder):
+    trades = tplans.raw_trades(spark, folder).where(F.col("transactionTimestamp").isNotNull())
+    wm = _watermark(trades, "transactionTimestamp")
+    stamped = trades.select("symbol", "log_partition", "log_offset", "transactionTimestamp").distinct()
+    want = (trading.share_changelog(trades)
+            .join(stamped, ["symbol", "log_partition", "log_offset"])
+            .where(F.col("transactionTimestamp") <= F.lit(wm))
+            .select("symbol", "log_partition", "log_offset", "shares_total"))
+    _same(Q.table_changelog_stream(spark, folder), want)
+
+
 def test_running_rewards_stream(spark, folder):
     from logtide.operators.retail import running_rewards
     from logtide.sources.tables import read_table
