@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 MIN_LONG = -(2 ** 63)
 DEFAULT_CHUNK_ROWS = 200_000
+# Narrowing passes allowed when a burst overfills a chunk.
+REFINE_STEPS = 6
 CHUNK = "_chunk"
 
 
@@ -69,7 +71,10 @@ def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows
 
     Each heavy key's width is its own range over its own chunk count, so a hot
     key active in a narrow part of a long log is still split; the smallest of
-    these widths is used for all keys.  A light key may then get more chunks,
+    these widths is used for all keys.  When a burst still puts more than
+    twice ``chunk_rows`` rows into one chunk, the width is narrowed in
+    proportion (one small aggregate per pass, at most ``REFINE_STEPS``).  Rows
+    at one equal position always share a chunk.  A light key may then get more chunks,
     but never more than it has rows.  This runs one small aggregate (partial
     counts per key, then one row), the way adaptive execution measures a stage
     before planning the next.
@@ -82,7 +87,19 @@ def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows
     stats = per_key.where(F.col("n") > F.lit(chunk_rows)).agg(F.min(own).alias("width")).first()
     if stats is None or stats["width"] is None:
         return None
-    return max(1, int(stats["width"]))
+    width = max(1, int(stats["width"]))
+    # A burst inside a key's range overfills its chunk: measure the busiest
+    # chunk and narrow the width in proportion, a bounded number of times.
+    for _ in range(REFINE_STEPS):
+        if width == 1:
+            break
+        busiest = (df.where(position.isNotNull())
+                   .groupBy(*keys, F.floor(position / F.lit(width)))
+                   .count().agg(F.max("count")).first()[0])
+        if busiest is None or busiest <= 2 * chunk_rows:
+            break
+        width = max(1, min(width // 2, width * chunk_rows // busiest))
+    return width
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column,

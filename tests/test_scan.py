@@ -89,3 +89,17 @@ def test_hot_key_in_a_narrow_range_is_still_split(spark):
                        running=[Running("total", "sum", F.col("v"))], chunk_rows=10)
     got = {r.seq: r.total for r in out.collect()}
     assert got == {**{i: i + 1 for i in range(100)}, 100: 1, 101: 2}
+
+
+def test_burst_inside_a_key_range_is_split(spark):
+    # Most of the hot key's rows fall in a short burst inside its long range.
+    rows = [("hot", 1000 + i, i, 1) for i in range(90)]
+    rows += [("hot", 100_000 * (j + 1), 90 + j, 1) for j in range(10)]
+    df = spark.createDataFrame(rows, "k string, pos long, seq long, v long")
+    width = chunk_width(df, ["k"], F.col("pos"), 10)
+    per_chunk = (df.groupBy(F.floor(F.col("pos") / F.lit(width))).count()
+                 .agg(F.max("count")).first()[0])
+    assert per_chunk <= 20
+    out = ordered_scan(df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
+                       running=[Running("total", "sum", F.col("v"))], chunk_rows=10)
+    assert {r.seq: r.total for r in out.collect()} == {i: i + 1 for i in range(100)}
