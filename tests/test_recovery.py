@@ -73,3 +73,18 @@ def test_peek_reports_metrics_per_batch(spark, odd):
     table = read_table(spark, odd, "trade_records")
     assert sum(m["rows"] for m in metrics) == table.count()
     assert sum(m["null_keys"] for m in metrics) == table.where(F.col("record_key").isNull()).count()
+
+
+def test_replayed_batch_folds_into_buy_sell_totals_once(spark):
+    from logtide.streaming.queries import BUY_SELL_TOTALS, fold_buy_sell_totals
+    schema = "symbol string, sharePrice double, shares int, purchase boolean"
+    first = spark.createDataFrame([("AAA", 10.0, 5, True), ("AAA", 2.5, 3, False),
+                                   (None, 1.0, 1, True)], schema)
+    second = spark.createDataFrame([("AAA", 1.0, None, True), ("BBB", 4.0, 7, None),
+                                    ("BBB", 6.0, 2, False)], schema)
+    table = runner.VersionedTable(spark, f"{_scratch()}/totals", BUY_SELL_TOTALS)
+    table.fold(0, lambda prev: fold_buy_sell_totals(prev, first))
+    table.fold(1, lambda prev: fold_buy_sell_totals(prev, second))
+    table.fold(1, lambda prev: fold_buy_sell_totals(prev, second))
+    got = {r.tickerSymbol: (r.amount, r.sharesPurchased, r.sharesSold) for r in table.current().collect()}
+    assert got == {"AAA": (13.5, 5, 3), "BBB": (10.0, 0, 2)}
