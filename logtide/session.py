@@ -84,18 +84,18 @@ _SHIPPED: set[int] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``logtide`` importable in Python workers (what ``--py-files`` does):
-    zip the package into the shared work folder once per context and add it."""
+    zip the package once per context and add it.  The archive lies in the
+    driver's own temporary folder; Spark sends executors a copy from there."""
     import importlib.util
     import os
+    import tempfile
     import zipfile
 
     context = spark.sparkContext
     if id(context) in _SHIPPED:
         return
     package_dir = os.path.dirname(importlib.util.find_spec("logtide").origin)
-    target_dir = work_dir(spark, "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "logtide.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="logtide-pyfiles-"), "logtide.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
