@@ -83,9 +83,10 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 
 def labelled_sample(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
-    """At most ``most`` rows in an order that depends on the key alone: the
-    bounded sample on which a classifier is fitted."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+    """About ``most`` rows, or all if there are fewer, chosen by a hash of the key:
+    the bounded sample on which a model is fitted.  Needs no shuffle."""
+    share = min(1.0, most / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < round(share * 1_000_000))
 
 
 def remainder(key: str, divisor: int) -> Column:
