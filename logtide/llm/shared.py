@@ -89,6 +89,14 @@ def labelled_sample(rows: DataFrame, most: int, key: str = "doc_id") -> DataFram
     return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < round(share * 1_000_000))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of about ``most`` labelled
+    documents, as a work table.  The chosen labels are few enough to broadcast."""
+    chosen = labelled_sample(labels.where(F.col(label).isin(0, 1)), most).select(
+        "doc_id", F.col(label).cast("int").alias("label")).distinct()
+    return work_table(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), f"labelled-{label}")
+
+
 def remainder(key: str, divisor: int) -> Column:
     """The CRC-32 of the key written as text, modulo ``divisor``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

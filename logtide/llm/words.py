@@ -20,6 +20,10 @@ _INVERSE = pow(_RADIX, -1, 1 << 64)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Everything but ASCII letters and the bytes of other characters.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -61,10 +65,12 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_spans(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(buffer: np.ndarray, offsets: np.ndarray,
+               gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the first word of each text (with the
-    total count last).  Words never cross from one text into the next."""
-    inside = ~SPACE[buffer]
+    total count last).  Words never cross from one text into the next.  ``gap``
+    marks the bytes between words."""
+    inside = ~gap[buffer]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
