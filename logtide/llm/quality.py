@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from logtide.llm.quality_rules import measures
 from logtide.llm.shared import documents_of, labelled_texts, ready, remainder, slices, work_table
@@ -51,14 +52,22 @@ def statistics(column: pa.Array) -> list[np.ndarray]:
             repeats / np.maximum(words, 1), share(echo, firsts, words)]
 
 
-def with_statistics(docs: DataFrame, keep: str) -> DataFrame:
-    """Column ``keep`` (a long) and the statistics of ``text``, one row per row."""
+def _describe(keep: list[str]):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch[keep], *map(pa.array, statistics(batch["text"]))], [keep, *STATISTICS])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in keep), pa.StructArray.from_arrays(
+                    list(map(pa.array, statistics(batch["text"]))), list(STATISTICS))], [*keep, "found"])
+    return describe
 
-    return docs.select(F.col(keep).cast("long").alias(keep), "text").mapInArrow(
-        describe, f"{keep} long, " + ", ".join(f"{name} double" for name in STATISTICS))
+
+def with_statistics(docs: DataFrame, *keep: str) -> DataFrame:
+    """Columns ``keep`` and, in the struct ``found``, the statistics of ``text``;
+    one row per row."""
+    columns = list(dict.fromkeys((*keep, "text")))
+    schema = StructType([docs.schema[name] for name in keep] + [StructField("found", StructType(
+        [StructField(name, DoubleType()) for name in STATISTICS]))])
+    return docs.select(*columns).mapInArrow(_describe(list(keep)), schema)
 
 
 def tree_rules(node, path: Rule = ()) -> Iterator[Rule]:
@@ -73,8 +82,8 @@ def tree_rules(node, path: Rule = ()) -> Iterator[Rule]:
 
 
 def rule_column(rule: Rule) -> Column:
-    """1 where all of the rule's conditions hold, else 0."""
-    return reduce(Column.__and__, [F.col(name) <= limit if below else F.col(name) > limit
+    """1 where all of the rule's conditions on ``found`` hold, else 0."""
+    return reduce(Column.__and__, [F.col("found")[name] <= limit if below else F.col("found")[name] > limit
                                    for name, below, limit in rule]).cast("double")
 
 
@@ -86,7 +95,7 @@ def fit_rules(sample: DataFrame) -> tuple[float, dict[Rule, float]]:
         share = min(max(counts.get(1, 0) / sum(counts.values()), 1e-6), 1 - 1e-6) if counts else 0.5
         return float(np.log(share / (1 - share))), {}
     forest = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1).fit(
-        VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(sample))
+        VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(sample.select("label", "found.*")))
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree._java_obj.rootNode())})
     columns = [f"r{i}" for i in range(len(rules))]
     held = sample.select("label", *(rule_column(rule).alias(name) for rule, name in zip(rules, columns)))
@@ -100,6 +109,13 @@ def score_column(intercept: float, weights: dict[Rule, float]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
+def fitted_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score as an expression on ``found``, learned from ``labels`` alone."""
+    ready(docs)
+    sample = with_statistics(labelled_texts(docs, labels, "quality", SAMPLE), "label")
+    return score_column(*fit_rules(work_table(sample, "quality-sample")))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text; ``labels`` (``doc_id``, ``quality``) are all it learns from.
 
@@ -107,10 +123,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``predicted`` (1 from ``ACCEPTED`` on) and the statistics.  A null or empty
     text scores by its statistics, which are all zero.
     """
-    ready(docs)
-    sample = work_table(with_statistics(labelled_texts(docs, labels, "quality", SAMPLE), "label"), "quality-sample")
-    scored = with_statistics(docs, "doc_id").withColumn("score", score_column(*fit_rules(sample)))
-    return scored.select("doc_id", "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), *STATISTICS)
+    score = fitted_score(docs, labels)
+    return with_statistics(docs, "doc_id").withColumn("score", score).select(
+        "doc_id", "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), "found.*")
+
+
+def filter_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``ACCEPTED`` or more, unchanged."""
+    score = fitted_score(docs, labels)
+    return with_statistics(docs, *docs.columns).where(score >= ACCEPTED).select(docs.columns)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
