@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ _CUT = np.zeros(256, bool)
 _CUT[0x21:0x7F] = True
 _CUT[0xC3:0xE0] = True
 _CUT[ord("<")] = False
+_LETTER, _PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
@@ -45,8 +50,9 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class TextEncoder:
     """Token ids of whole texts, with each distinct word encoded once.
 
-    A byte-level BPE tokenizer never joins bytes across a space that precedes a
-    visible character, so texts are cut there and the parts' ids put together.
+    A byte-level BPE tokenizer always starts a new piece at a space that precedes a
+    visible character, and at a punctuation mark after a letter, so texts are cut
+    there and the parts' ids put together.
     """
 
     def __init__(self, path: str, most_words: int = 1 << 20):
@@ -57,23 +63,17 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.first, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.pool, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
+        ids: list[list[int]] = []
         for start in range(0, len(words), 4096):
-            for key, found in zip(hashes[start:start + 4096], self.tokenizer.encode_batch_fast(
-                    words[start:start + 4096], add_special_tokens=False)):
-                ids, at = found.ids, len(self.known)
-                while self.used + len(ids) > len(self.pool):
-                    self.pool = np.concatenate((self.pool, np.zeros_like(self.pool)))
-                if at == len(self.first):
-                    self.first = np.concatenate((self.first, np.zeros_like(self.first)))
-                    self.size = np.concatenate((self.size, np.zeros_like(self.size)))
-                self.pool[self.used:self.used + len(ids)] = ids
-                self.first[at], self.size[at] = self.used, len(ids)
-                self.known[key] = at
-                self.used += len(ids)
+            ids += [found.ids for found in self.tokenizer.encode_batch_fast(
+                words[start:start + 4096], add_special_tokens=False)]
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(ids))))
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        self.ends = np.concatenate((self.ends, ends))
+        self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32)))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and each text's first."""
@@ -82,6 +82,7 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         begins = np.zeros(len(buffer), bool)
         begins[:-1] = (buffer[:-1] == 0x20) & _CUT[buffer[1:]]
+        begins[1:] |= _LETTER[buffer[:-1]] & _PUNCTUATION[buffer[1:]]
         begins[offsets[:-1][offsets[:-1] < len(buffer)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(buffer))
@@ -90,15 +91,24 @@ class TextEncoder:
             self._forget()
         keys = hashes.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        self._learn([keys[i] for i in new],
-                    [buffer[starts[at]:ends[at]].tobytes().decode() for at in sample[new].tolist()])
-        entry = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[word]
-        size = self.size[entry]
+        if new:
+            data = memoryview(buffer)
+            self._learn([keys[i] for i in new], [str(data[a:b], "utf-8") for a, b in zip(
+                starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[word]
+        first = self.ends[entry]
+        size = self.ends[entry + 1] - first
         total = np.concatenate(([0], np.cumsum(size)))
-        take = np.arange(total[-1]) + np.repeat(self.first[entry] - total[:-1], size)
+        take = np.arange(total[-1]) + np.repeat(first - total[:-1], size)
         return self.pool[take], total[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> TextEncoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps its words."""
+    return TextEncoder(path)
+
+
 def round_robin(queue: np.ndarray, length: np.ndarray, quantum: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """The order in which deficit round-robin sends chunks.
 
@@ -160,7 +170,7 @@ def _pack(lane: int, docs: list, ids: list[np.ndarray], queues: dict) -> pa.Reco
 
 def _packer(path: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lane = TextEncoder(path), None
+        encoder, lane = encoder_for(path), None
         docs, ids, queues = [], [], {}
         for batch in slices(batches):
             tokens, firsts = encoder.encode(batch["text"])
