@@ -55,7 +55,7 @@ class TextEncoder:
     there and the parts' ids put together.
     """
 
-    def __init__(self, path: str, most_words: int = 1 << 20):
+    def __init__(self, path: str, most_words: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words

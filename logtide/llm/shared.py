@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtide.session import ship_package, work_dir
 
 #: Bytes of text that a Python task works on at once (a longer text comes alone).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def documents_of(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
