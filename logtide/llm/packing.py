@@ -41,7 +41,7 @@ _CUT[0xC3:0xE0] = True
 _CUT[ord("<")] = False
 _LETTER, _PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
+_PUNCTUATION[list(b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~")] = True  # none that special tokens hold
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
