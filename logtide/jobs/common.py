@@ -46,6 +46,5 @@ def print_labelled(df: DataFrame, label: str) -> None:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write an output table once (a new committed attempt; nothing is
     overwritten) and return it as read back."""
-    from logtide.streaming.runner import read_once, write_once
-    write_once(df, path)
-    return read_once(df.sparkSession, path, df.schema)
+    from logtide.streaming.runner import read_parquet_or_empty, write_once
+    return read_parquet_or_empty(df.sparkSession, write_once(df, path), df.schema)

@@ -3,12 +3,12 @@ incremental database share counts."""
 
 from __future__ import annotations
 
-import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide import storage
 from logtide.jobs.common import job_arguments, job_session, print_lines, write_table
 from logtide.operators import beer, ingest, text
 from logtide.plans.ingest import SOURCE_TEXT_TOPIC, beer_sales
@@ -62,19 +62,19 @@ def db_stock_counts(spark: SparkSession, input_folder: str, output: str, checkpo
     """
     marks = incremental.MarkStore(f"{checkpoint}/db_stock_counts/marks")
     totals_root = f"{output}/stock_counts"
-    versions = sorted(int(n[2:]) for n in (os.listdir(totals_root) if os.path.isdir(totals_root) else [])
+    versions = sorted(int(n[2:]) for n in storage.names(totals_root)
                       if n.startswith("v=") and runner.committed(f"{totals_root}/{n}") is not None)
     saved = marks.load()
     mark = max([m for m in [saved, versions[-1] if versions else None] if m is not None], default=None)
     source = read_table(spark, input_folder, "txn_rows")
-    rows = incremental.rows_above(source, mark)
+    new_mark = incremental.new_mark(incremental.rows_above(source, mark), mark)
+    rows = incremental.rows_above(source, mark, upto=new_mark)
     shaped = ingest.key_by_symbol(ingest.rename_db_rows(rows))
     undecodable = shaped.where(F.col("key").isNull())
     undecodable.select(F.concat(F.lit("skipped row without a key: "), F.col("TXN_ID").cast("string"))) \
         .foreachPartition(print_lines)
     delta = (shaped.where(F.col("key").isNotNull()).groupBy(F.col("key").alias("symbol"))
              .agg(F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("d")))
-    new_mark = incremental.new_mark(rows, mark)
     if versions and new_mark == mark:
         return runner.read_once(spark, f"{totals_root}/v={versions[-1]}", TOTALS)
     previous = (runner.read_once(spark, f"{totals_root}/v={versions[-1]}", TOTALS) if versions

@@ -1,28 +1,28 @@
 """Incremental reads of a database table by a rising id, with a saved mark.
 
-The mark is saved only after the output is written.  Each run's output is
-written under a folder named by the new mark and committed with a marker, so
-a restart after a failure between the write and the mark save finds the newest
-committed output and resumes from its mark: no row is lost or read twice.
+The new mark is measured first, and only rows up to it are read, so rows that
+arrive meanwhile wait for the next run.  Each run's output is written under a
+folder named by the old and the new mark, and the mark is saved after it: no row
+is lost or read twice, also if a run ends in between.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide import storage
 from logtide.streaming.runner import read_once, write_once
 
 ID_COLUMN = "TXN_ID"
 
 
-def rows_above(table: DataFrame, mark: int | None, id_column: str = ID_COLUMN) -> DataFrame:
-    """Rows whose id exceeds the mark (all rows when the mark is None); the
-    predicate reaches the source (Parquet or JDBC pushdown)."""
-    return table if mark is None else table.where(F.col(id_column) > F.lit(mark))
+def rows_above(table: DataFrame, mark: int | None, id_column: str = ID_COLUMN,
+               upto: int | None = None) -> DataFrame:
+    """Rows whose id exceeds the mark (all rows when the mark is None), up to
+    ``upto`` if given; the predicates reach the source (Parquet or JDBC)."""
+    rows = table if mark is None else table.where(F.col(id_column) > F.lit(mark))
+    return rows if upto is None else rows.where(F.col(id_column) <= F.lit(upto))
 
 
 def read_jdbc_above(spark: SparkSession, url: str, table: str, mark: int | None,
@@ -46,20 +46,16 @@ class MarkStore:
         self.folder = folder
 
     def load(self) -> int | None:
-        if not os.path.isdir(self.folder):
-            return None
-        marks = [int(n[len("mark="):-len(".json")]) for n in os.listdir(self.folder)
+        marks = [int(n[len("mark="):-len(".json")]) for n in storage.names(self.folder)
                  if n.startswith("mark=") and n.endswith(".json")]
         return max(marks) if marks else None
 
     def save(self, mark: int | None) -> None:
         if mark is None:
             return
-        os.makedirs(self.folder, exist_ok=True)
         path = f"{self.folder}/mark={mark}.json"
-        if not os.path.exists(path):
-            with open(path, "x") as fh:
-                json.dump({"mark": mark}, fh)
+        if not storage.exists(path):
+            storage.create_mark(path)
 
 
 def new_mark(rows: DataFrame, old: int | None, id_column: str = ID_COLUMN) -> int | None:
@@ -72,12 +68,12 @@ def fetch_increment(table: DataFrame, output: str, marks: MarkStore,
                     id_column: str = ID_COLUMN) -> tuple[DataFrame, int | None]:
     """Write the rows above the saved mark to ``output`` (a new committed
     attempt), then save the new mark; returns the rows written and the mark.
-    A crash before the mark is saved only repeats this increment, which the
-    next run writes as a new attempt of the same slot."""
+    After a crash before the mark is saved, the next run reads from the old mark
+    again, into a slot of its own if new rows have come."""
     old = marks.load()
-    rows = rows_above(table, old, id_column)
-    mark = new_mark(rows, old, id_column)
-    slot = f"{output}/above={old if old is not None else 'none'}"
+    mark = new_mark(rows_above(table, old, id_column), old, id_column)
+    rows = rows_above(table, old, id_column, mark)
+    slot = f"{output}/above={old if old is not None else 'none'}-upto={mark}"
     write_once(rows, slot)
     marks.save(mark)
     return read_once(table.sparkSession, slot, table.schema), mark

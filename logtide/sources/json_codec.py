@@ -15,8 +15,10 @@ _TEXT_TRADE = ", ".join(f"{c} STRING" for c in TRADE_COLUMNS)
 
 
 def is_json_object(text: Column) -> Column:
-    """True only for a well-formed JSON object (arrays, scalars, junk: false)."""
-    return F.json_object_keys(text).isNotNull()
+    """True only for one well-formed JSON object: arrays, scalars, single quotes
+    and anything after the object make it false."""
+    return (F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
 
 
 def _int_from_text(text: Column) -> Column:
@@ -58,7 +60,7 @@ def decode_trades(payloads: DataFrame, value: str = "value") -> tuple[DataFrame,
     raw value so the stream can go on past it.
     """
     raw = F.col(value)
-    empty = raw.isNull() | (F.trim(raw) == "") | (F.trim(raw) == "null")
+    empty = raw.isNull() | (raw == "") | (F.trim(raw) == "null")
     ok = is_json_object(raw)
     p = F.from_json(raw, _TEXT_TRADE)
     fields = {}

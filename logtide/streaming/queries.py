@@ -31,8 +31,6 @@ from logtide.streaming.stateful import (
 
 # Watermark delay of event-time operators (late rows beyond it are not accepted).
 EVENT_DELAY = "15 minutes"
-# How long after the original a re-delivered copy may arrive (send-time watermark).
-REDELIVERY_DELAY = "1 hour"
 
 
 def _start(spark: SparkSession) -> None:
@@ -40,10 +38,16 @@ def _start(spark: SparkSession) -> None:
     ship_package(spark)
 
 
-def deduplicated(stream: DataFrame, *extra: str, time_col: str = "record_ts",
-                 delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop re-delivered copies within the watermark delay; copies share the
-    original's position and send time, so state is bounded by the delay."""
+def deduplicated(stream: DataFrame, *extra: str, time_col: str | None = None,
+                 delay: str = EVENT_DELAY) -> DataFrame:
+    """Drop re-delivered copies, which share the original's position.
+
+    Without a time column every position is remembered (in the state store, on
+    disk), so a record counts once however late it comes.  With one, state is
+    bounded by the watermark, for streams that do not accept later rows anyway.
+    """
+    if time_col is None:
+        return stream.dropDuplicates([*extra, *POSITION])
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([*extra, *POSITION])
 
 
@@ -251,14 +255,12 @@ RANKED = ddl_schema("industry STRING, rank INT, symbol STRING, shares BIGINT")
 LEADERBOARD = ddl_schema("industry STRING, leaderboard STRING")
 
 
-def fold_share_totals(previous: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add one batch's per-symbol shares to the totals; returns (all, changed)."""
+def fold_share_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add one batch's per-symbol shares to the totals."""
     delta = (batch.where(F.col("symbol").isNotNull()).groupBy("symbol")
              .agg(F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("d")))
-    merged = previous.join(delta, "symbol", "full_outer").select(
+    return previous.join(delta, "symbol", "full_outer").select(
         "symbol", (F.coalesce("shares", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("shares"))
-    changed = merged.join(delta.select("symbol"), "symbol", "left_semi")
-    return merged, changed
 
 
 def share_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,16 +272,10 @@ def share_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = deduplicated(read_table_stream(spark, folder, "trade_records"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        holder = {}
-
-        def update(prev: DataFrame) -> DataFrame:
-            merged, changed = fold_share_totals(prev, batch)
-            holder["changed"] = changed
-            return merged
-
-        table.fold(batch_id, update)
-        if "changed" in holder:
-            runner.write_batch(holder["changed"], f"{base}/changes", batch_id)
+        totals = table.fold(batch_id, lambda previous: fold_share_totals(previous, batch))
+        # Compared with the version before, so a replayed batch gives the same changes.
+        changed = totals.exceptAll(table.latest_before(batch_id))
+        runner.write_batch(changed, f"{base}/changes", batch_id)
 
     runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
     return table.current()

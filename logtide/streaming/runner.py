@@ -2,14 +2,14 @@
 
 Outputs are written once and never overwritten or deleted: every write goes
 to a fresh attempt folder, and an empty marker file named after the attempt
-then commits it.  Readers take one committed attempt per slot (the first by
-name).  A batch replayed after a failure holds the same rows, so whichever
-attempt is read, each batch counts exactly once.
+then commits it.  Readers take one committed attempt per slot, the newest.  A
+batch replayed after a failure holds the same rows, so each batch counts exactly
+once; a job run again on new data shows the new rows.
 """
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 from collections.abc import Callable
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logtide import storage
 from logtide.session import ship_package, work_dir
 
 MARKER = "_COMMITTED"
@@ -32,14 +33,9 @@ def drain(writer) -> StreamingQuery:
     return query
 
 
-def _has_parquet(path: str) -> bool:
-    return os.path.exists(path) and any(
-        f.endswith(".parquet") for _, _, files in os.walk(path) for f in files)
-
-
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an append-only output folder back; no files yet means empty."""
-    if not _has_parquet(path):
+    if not storage.has_parquet(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -63,19 +59,16 @@ def stream_to_table(spark: SparkSession, stream: DataFrame, name: str) -> DataFr
 def write_once(df: DataFrame, slot: str) -> str:
     """Write ``df`` into a new attempt folder of ``slot``, then commit it with
     a new marker file.  Returns the attempt folder."""
-    name = f"attempt={uuid.uuid4().hex}"
+    name = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{slot}/{name}")
-    with open(f"{slot}/{MARKER}.{name}", "x"):
-        pass
+    storage.create_mark(f"{slot}/{MARKER}.{name}")
     return f"{slot}/{name}"
 
 
 def committed(slot: str) -> str | None:
-    """The committed attempt folder of ``slot`` (the first by name), if any."""
-    if not os.path.isdir(slot):
-        return None
-    marks = sorted(n for n in os.listdir(slot) if n.startswith(f"{MARKER}."))
-    return f"{slot}/{marks[0][len(MARKER) + 1:]}" if marks else None
+    """The newest committed attempt folder of ``slot``, if any."""
+    marks = [n for n in storage.names(slot) if n.startswith(f"{MARKER}.")]
+    return f"{slot}/{marks[-1][len(MARKER) + 1:]}" if marks else None
 
 
 def read_once(spark: SparkSession, slot: str, schema: StructType) -> DataFrame:
@@ -95,11 +88,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All committed batches written by ``write_batch`` under a folder."""
-    if not os.path.isdir(path):
-        return spark.createDataFrame([], schema)
-    attempts = [committed(f"{path}/{name}") for name in sorted(os.listdir(path))
+    attempts = [committed(f"{path}/{name}") for name in storage.names(path)
                 if name.startswith("batch_id=")]
-    attempts = [a for a in attempts if a is not None and _has_parquet(a)]
+    attempts = [a for a in attempts if a is not None and storage.has_parquet(a)]
     if not attempts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*attempts)
@@ -121,9 +112,7 @@ class VersionedTable:
         self.schema = schema
 
     def _versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        return sorted(int(name[2:]) for name in os.listdir(self.path)
+        return sorted(int(name[2:]) for name in storage.names(self.path)
                       if name.startswith("v=") and committed(f"{self.path}/{name}") is not None)
 
     def _read(self, version: int) -> DataFrame:
