@@ -41,12 +41,11 @@ def retail_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_rewards_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "retail_rewards_job",
-                lambda s, f, o, c: retail.store(s, f, o, c, echo=False))
+    return _run(spark, folder, "retail_rewards_job", retail.store)
 
 
 def retail_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "retail_join_job", lambda s, f, o, c: retail.join(s, f, o, c, echo=False))
+    return _run(spark, folder, "retail_join_job", retail.join)
 
 
 def retail_json_fanout_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +69,11 @@ def ticker_table_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_news_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "session_news_job",
-                lambda s, f, o, c: trading.session_news(s, f, o, c, echo=False))
+    return _run(spark, folder, "session_news_job", trading.session_news)
 
 
 def session_enrich_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "session_enrich_job",
-                lambda s, f, o, c: trading.session_enrich(s, f, o, c, echo=False))
+    return _run(spark, folder, "session_enrich_job", trading.session_enrich)
 
 
 def stock_performance_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
