@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from logtide.llm.shared import components, documents_of, ready, slices, work_table
 from logtide.llm.superminhash import signatures
 from logtide.llm.words import (
-    LOWER, U64, distinct_per_text, mix, owners, shingle_hashes, span_hashes, text_buffer, word_spans)
+    LOWER, U64, distinct_per_text, mix, shingle_hashes, span_hashes, text_buffer, word_spans)
 
 SHINGLE = 5
 #: 30 bands of 8 rows miss a pair of similarity 0.85 once in 14,000 times.
