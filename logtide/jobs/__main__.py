@@ -1,17 +1,18 @@
 """``python -m logtide.jobs <family> <job> --input ... --output ... --checkpoint ...``
 
-Families: ``retail`` (fanout, store, join, json-fanout), ``trading`` (top5,
-ticker-table, session-news, session-enrich, alerts, alerts-stream, cogroup,
-wallclock) and ``ingest`` (yelling, beer, db-stock-counts).
+Families: ``retail`` (fanout, store, join, affinity, json-fanout), ``trading``
+(top5, ticker-table, session-news, session-enrich, alerts, alerts-stream, cogroup,
+price-bars, holdings, wallclock), ``ingest`` (yelling, beer, beer-stream,
+db-stock-counts) and ``wire`` (decode, share-counts, audit, polls).
 """
 
 from __future__ import annotations
 
 import sys
 
-from logtide.jobs import ingest, retail, trading
+from logtide.jobs import ingest, retail, trading, wire
 
-FAMILIES = {"retail": retail.main, "trading": trading.main, "ingest": ingest.main}
+FAMILIES = {"retail": retail.main, "trading": trading.main, "ingest": ingest.main, "wire": wire.main}
 
 
 def main() -> None:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from logtide import storage
 from logtide.jobs.common import job_arguments, job_session, print_lines, write_table
 from logtide.operators import beer, ingest, text
-from logtide.plans.ingest import SOURCE_TEXT_TOPIC, beer_sales
+from logtide.plans.ingest import SOURCE_TEXT_TOPIC, beer_sales, routed_sales
 from logtide.schemas import ddl_schema
 from logtide.sources import incremental
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.streaming import runner
 from logtide.streaming.queries import deduplicated
+from logtide.streaming.time_repair import repair_stream
 
 YELL_LABEL = "yelling"
 
@@ -49,6 +50,19 @@ def beer_routing(spark: SparkSession, input_folder: str, output: str, checkpoint
     return routed[0].unionByName(routed[1])
 
 
+def beer_routing_stream(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """The same outputs kept from the live stream, in whatever order records
+    arrive.  Each run takes in what is new and publishes the three outputs anew,
+    since a late record can give an earlier reject its time."""
+    sales = read_table_stream(spark, input_folder, "beer_records")
+    repaired = repair_stream(spark, sales, f"{output}/repair", f"{checkpoint}/beer")
+    write_table(repaired.where(F.col("event_ms").isNull()).drop("event_ms"), f"{output}/rejects")
+    kept = routed_sales(repaired)
+    domestic, international = [write_table(kept.where(F.col("route") == route), f"{output}/{route}")
+                               for route in ("domestic", "international")]
+    return domestic.unionByName(international)
+
+
 TOTALS = ddl_schema("symbol STRING, shares BIGINT")
 
 
@@ -88,7 +102,8 @@ def db_stock_counts(spark: SparkSession, input_folder: str, output: str, checkpo
     return runner.read_once(spark, slot, TOTALS)
 
 
-JOBS = {"yelling": yelling, "beer": beer_routing, "db-stock-counts": db_stock_counts}
+JOBS = {"yelling": yelling, "beer": beer_routing, "beer-stream": beer_routing_stream,
+        "db-stock-counts": db_stock_counts}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.jobs import ingest, retail, trading
+from logtide.jobs import ingest, retail, trading, wire
 from logtide.operators import beer as beer_ops
 from logtide.operators import retail as retail_ops
 from logtide.operators import trading as trading_ops
@@ -84,6 +84,38 @@ def click_trade_cogroup_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "click_trade_cogroup_job", trading.cogroup)
 
 
+def beer_currency_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "beer_currency_stream_job", ingest.beer_routing_stream)
+
+
+def price_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "price_bars_job", trading.price_bars)
+
+
+def client_portfolio_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "client_portfolio_job", trading.holdings)
+
+
+def department_affinity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "department_affinity_job", retail.affinity)
+
+
+def topic_bytes_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "topic_bytes_decode", wire.decode)
+
+
+def share_counts_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "share_counts_topic_job", wire.share_counts)
+
+
+def txn_topic_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "txn_topic_audit_job", wire.audit)
+
+
+def txn_polls_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "txn_polls_job", wire.polls)
+
+
 def processing_time(spark: SparkSession, folder: str) -> DataFrame:
     """Trades with the record time replaced by the wall clock at processing."""
     use_utc(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtide.jobs.common import job_arguments, job_session, print_labelled, write_table
 from logtide.operators import joins, retail
 from logtide.plans import ingest as ingest_plans
-from logtide.plans.retail import CORRELATION_WINDOW_SECONDS, OUTER_WINDOW_SECONDS, purchases_over_floor
+from logtide.plans.retail import CORRELATION_WINDOW_SECONDS, OUTER_WINDOW_SECONDS, department_affinity, purchases_over_floor
 from logtide.sources.tables import POSITION, distinct_records, read_table, read_table_stream
 from logtide.streaming import runner
 from logtide.streaming.queries import deduplicated, no_action
@@ -87,7 +87,13 @@ def json_fanout(spark: SparkSession, input_folder: str, output: str, checkpoint:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-JOBS = {"fanout": fanout, "store": store, "join": join, "json-fanout": json_fanout}
+def affinity(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Departments that the same customers buy from within 20 minutes."""
+    return write_table(department_affinity(spark, input_folder), f"{output}/affinity")
+
+
+JOBS = {"fanout": fanout, "store": store, "join": join, "affinity": affinity,
+        "json-fanout": json_fanout}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -71,6 +71,16 @@ def cogroup(spark: SparkSession, input_folder: str, output: str, checkpoint: str
     return _batch_job(plans.cogroup_flush(spark, input_folder), spark, output, "cogrouped", False)
 
 
+def price_bars(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """One-minute price bars per symbol."""
+    return _batch_job(plans.price_bars(spark, input_folder), spark, output, "price_bars", False)
+
+
+def holdings(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Each client's holdings at the latest prices."""
+    return _batch_job(plans.client_holdings(spark, input_folder), spark, output, "holdings", False)
+
+
 def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
               interval_seconds: int = 10, threshold_pct: float = 0.02,
               stamp_wall_clock: bool = False) -> DataFrame:
@@ -87,7 +97,8 @@ def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: s
 
 JOBS = {"top5": top5, "ticker-table": ticker_table, "session-news": session_news,
         "session-enrich": session_enrich, "alerts": alerts, "alerts-stream": alerts_stream,
-        "cogroup": cogroup, "wallclock": wallclock}
+        "cogroup": cogroup, "price-bars": price_bars, "holdings": holdings,
+        "wallclock": wallclock}
 
 
 def main(argv: list[str] | None = None) -> None:

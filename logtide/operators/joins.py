@@ -17,9 +17,6 @@ from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Running, ordered_scan
 
 POSITION = ["log_partition", "log_offset"]
 SIDES = ("coffee", "electronics")
-PAIR_COLUMNS = ["coffee_log_partition", "coffee_log_offset", "electronics_log_partition",
-                "electronics_log_offset", "customerId", "coffee_time", "electronics_time",
-                "coffee_item", "electronics_item"]
 
 
 def branch_sides(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,3 +127,31 @@ def asof_latest(left: DataFrame, right: DataFrame, *, left_key: str, left_time:
         chunk_rows=chunk_rows)
     tb = [*lt, *rt]
     return scanned.where(F.col("_side") == 1).drop("_k", "_nokey", "_t", "_side", "_rv", *tb)
+
+
+def department_affinity(purchases: DataFrame, window_seconds: float) -> DataFrame:
+    """How often customers buy from two departments within the window.
+
+    One row per two departments (lower case, first name first in code-point order)
+    with the number of purchase pairs at most the window apart, bounds inclusive,
+    and of customers having one.  Purchases without customer, department or time
+    are ignored.  Purchases of one moment are counted together before the join,
+    and only neighbouring time buckets of a customer meet.
+    """
+    width = max(1, int(round(window_seconds * 1_000_000)))
+    moments = (purchases.where(F.col("customerId").isNotNull() & F.col("department").isNotNull()
+                               & F.col("purchaseDate").isNotNull())
+               .groupBy("customerId", F.lower("department").alias("department"), "purchaseDate")
+               .agg(F.count(F.lit(1)).alias("n")))
+    at = _bucket(F.col("purchaseDate"), width)
+    a = moments.select("customerId", F.explode(F.sequence(at - 1, at + 1)).alias("bucket"),
+                       F.col("department").alias("department_a"), F.unix_micros("purchaseDate").alias("time_a"),
+                       F.col("n").alias("n_a"))
+    b = moments.select("customerId", at.alias("bucket"), F.col("department").alias("department_b"),
+                       F.unix_micros("purchaseDate").alias("time_b"), F.col("n").alias("n_b"))
+    near = a.join(b, ["customerId", "bucket"]).where(
+        (F.col("department_a") < F.col("department_b")) & (F.abs(F.col("time_a") - F.col("time_b")) <= width))
+    return (near.groupBy("department_a", "department_b", "customerId")
+            .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("pairs"))
+            .groupBy("department_a", "department_b")
+            .agg(F.sum("pairs").alias("pairs"), F.count(F.lit(1)).alias("customers")))

@@ -43,7 +43,11 @@ def currency_route(spark: SparkSession, folder: str) -> DataFrame:
 def beer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Repaired times, route by original currency, converted sales; records
     with no valid time are left out (they are the rejects)."""
-    repaired = beer.repair_record_time(_table(spark, folder, "beer_records"))
+    return routed_sales(beer.repair_record_time(_table(spark, folder, "beer_records")))
+
+
+def routed_sales(repaired: DataFrame) -> DataFrame:
+    """Sales with a repaired time, routed and converted to dollars."""
     routed = repaired.withColumn("route", beer.currency_route())
     converted = beer.convert_to_dollars(routed)
     return converted.where(F.col("event_ms").isNotNull()).select(

@@ -109,3 +109,8 @@ def purchases_over_floor(masked: DataFrame) -> DataFrame:
     purchase time in epoch milliseconds."""
     keyed = retail.key_by_purchase_time(retail.filter_price(masked))
     return keyed.select(*POSITION, "out_key", *PURCHASE_COLUMNS)
+
+
+def department_affinity(spark: SparkSession, folder: str,
+                        window_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
+    return joins.department_affinity(purchases(spark, folder), window_seconds)

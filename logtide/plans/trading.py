@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import joins, trading
+from logtide.operators import joins, market, trading
 from logtide.session import use_utc
 from logtide.sources import lookups
 from logtide.schemas import TRADE_COLUMNS
@@ -211,3 +211,13 @@ def session_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_names(s, spark, folder, "stockTicker", "customerId").select(
         "customerId", "stockTicker", "industry", "window_start", "window_end", "summaryCount",
         "customerName", "companyName")
+
+
+def price_bars(spark: SparkSession, folder: str, interval: str = market.BAR_INTERVAL) -> DataFrame:
+    return market.price_bars(trades(spark, folder, "symbol", "sharePrice", "shares", "transactionTimestamp"),
+                             interval)
+
+
+def client_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    rows = trades(spark, folder, "customerId", "symbol", "shares", "sharePrice", "purchase")
+    return market.client_holdings(rows, table_latest(spark, folder), client_lookup(spark, folder))

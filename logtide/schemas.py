@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DoubleType,
@@ -21,7 +22,8 @@ from pyspark.sql.types import (
 )
 
 _SIMPLE_TYPES = {"STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(),
-                 "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType()}
+                 "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType(),
+                 "BINARY": BinaryType()}
 
 
 def _type_of(text: str) -> DataType:
@@ -64,6 +66,10 @@ TABLE_DDL = {
     "news_feed": f"{ENVELOPE}, value STRING",
     "txn_rows": ("TXN_ID BIGINT, SMBL STRING, SCTR STRING, INDSTY STRING, SHRS INT, "
                  "SHRPRC DOUBLE, CSTMRID STRING, TXNTS TIMESTAMP"),
+    "txn_later": ("TXN_ID BIGINT, poll_no INT, SMBL STRING, SCTR STRING, INDSTY STRING, SHRS INT, "
+                  "SHRPRC DOUBLE, CSTMRID STRING, TXNTS TIMESTAMP"),
+    "wire_records": ("topic STRING, log_partition INT, log_offset BIGINT, record_ts TIMESTAMP, "
+                     "key BINARY, value BINARY"),
     "payload_records": f"topic STRING, {ENVELOPE}, value STRING",
     "text_records": f"topic STRING, {ENVELOPE}, value STRING",
 }
@@ -75,9 +81,3 @@ CLICK_COLUMNS = [f.split()[0] for f in CLICK_FIELDS.split(", ")]
 
 def schema_of(table: str) -> StructType:
     return ddl_schema(TABLE_DDL[table])
-
-
-def struct_ddl(fields: str) -> str:
-    """``a STRING, b INT`` -> ``struct<a:string,b:int>``."""
-    parts = [f.split() for f in fields.split(", ")]
-    return "struct<" + ",".join(f"{n}:{t.lower()}" for n, t in parts) + ">"

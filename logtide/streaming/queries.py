@@ -7,7 +7,9 @@ the final result back.  The same building blocks run unbounded in the jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import joins, retail, text, trading
@@ -16,18 +18,14 @@ from logtide.session import ship_package, use_stream_settings, work_dir
 from logtide.sources import lookups
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.streaming import runner
-from logtide.streaming.performance import PERFORMANCE_OUTPUT, stream_performance
+from logtide.streaming.performance import stream_performance
 from logtide.streaming.stateful import (
-    ALERT_OUTPUT,
-    NEWS_OUTPUT,
-    REWARD_OUTPUT,
-    PartitionTimeRepair,
     stream_alert_ticks,
     stream_asof_news,
-    stream_repair_record_time,
     stream_running_rewards,
     stream_share_changelog,
 )
+from logtide.streaming.time_repair import repair_stream
 
 # Watermark delay of event-time operators (late rows beyond it are not accepted).
 EVENT_DELAY = "15 minutes"
@@ -102,31 +100,31 @@ def sink_print(spark: SparkSession, folder: str, label: str = "text") -> DataFra
 
 def peek(spark: SparkSession, folder: str) -> DataFrame:
     """Trades passed through unchanged while the named metrics ``rows`` and
-    ``null_keys`` are observed for every micro-batch; each batch's metrics are
-    reported on the driver."""
+    ``null_keys`` are observed and reported for every micro-batch."""
     _start(spark)
     base = work_dir(spark, "peek")
     stream = read_table_stream(spark, folder, "trade_records")
-    query = runner.append_to_table(observe_counts(stream), f"{base}/out", f"{base}/checkpoint")
-    for progress in batch_metrics(query):
-        print(f"[peek] batch {progress['batch']}: rows={progress['rows']} null_keys={progress['null_keys']}")
-    return runner.read_parquet_or_empty(spark, f"{base}/out", stream.schema)
+    pass_through(stream, f"{base}/out", f"{base}/checkpoint", report_counts)
+    return runner.read_batches(spark, f"{base}/out", stream.schema)
+
+
+def report_counts(batch_id: int, counts: dict[str, int]) -> None:
+    print(f"[peek] batch {batch_id}: rows={counts['rows']} null_keys={counts['null_keys']}")
 
 
-def batch_metrics(query, name: str = "traffic") -> list[dict]:
-    """The observed metrics of every micro-batch of a finished query."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name) if hasattr(progress, "observedMetrics") else None
-        if metrics is not None:
-            out.append({"batch": progress.batchId, "rows": metrics["rows"], "null_keys": metrics["null_keys"]})
-    return out
+def pass_through(stream: DataFrame, out: str, checkpoint: str,
+                 report: Callable[[int, dict[str, int]], None]) -> None:
+    """Write a stream unchanged, handing each micro-batch's row count and null
+    keys, observed during its write, to ``report``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation("traffic")
+        observed = batch.observe(seen, F.count(F.lit(1)).alias("rows"),
+                                 F.count_if(F.col("record_key").isNull()).alias("null_keys"))
+        runner.write_batch(observed, out, batch_id)
+        report(batch_id, seen.get)
 
-def observe_counts(stream: DataFrame, name: str = "traffic") -> DataFrame:
-    """Attach per-batch metrics (row count, null keys) without changing rows."""
-    return stream.observe(name, F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("record_key").isNull()).alias("null_keys"))
+    runner.drain(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -228,20 +226,13 @@ def alerts_event_time_stream(spark: SparkSession, folder: str, full_state: bool
 
 
 def event_time_fallback_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Repaired record times; records with no valid earlier time go to a
-    rejects output instead of the result."""
+    """Repaired record times, in whatever order the records arrive; records with
+    no valid earlier time go to a rejects output instead of the result."""
     _start(spark)
     base = work_dir(spark, "event_time_fallback_stream")
-    repaired = stream_repair_record_time(read_table_stream(spark, folder, "beer_records"))
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        runner.write_batch(batch.where(F.col("event_ms").isNotNull()), f"{base}/out", batch_id)
-        runner.write_batch(batch.where(F.col("event_ms").isNull()), f"{base}/rejects", batch_id)
-        batch.unpersist()
-
-    runner.drain(repaired.writeStream.foreachBatch(split).option("checkpointLocation", f"{base}/ck"))
-    return runner.read_batches(spark, f"{base}/out", PartitionTimeRepair.OUTPUT)
+    repaired = repair_stream(spark, read_table_stream(spark, folder, "beer_records"), base, f"{base}/ck")
+    runner.write_once(repaired.where(F.col("event_ms").isNull()), f"{base}/rejects")
+    return repaired.where(F.col("event_ms").isNotNull()).select(*POSITION, "record_ms", "event_ms")
 
 
 # ---------------------------------------------------------------- folded tables
@@ -480,6 +471,3 @@ def sink_foreach(spark: SparkSession, folder: str) -> DataFrame:
     runner.drain(stream.writeStream.foreachBatch(act).option("checkpointLocation", f"{base}/ck"))
     return runner.read_batches(spark, f"{base}/out", stream.schema)
 
-
-OUTPUT_SCHEMAS = {"performance": PERFORMANCE_OUTPUT, "alerts": ALERT_OUTPUT, "news": NEWS_OUTPUT,
-                  "rewards": REWARD_OUTPUT}

@@ -68,8 +68,8 @@ def test_peek_reports_metrics_per_batch(spark, odd):
     from logtide.streaming import queries
     root = _scratch()
     stream = read_table_stream(spark, odd, "trade_records")
-    query = runner.append_to_table(queries.observe_counts(stream), f"{root}/out", f"{root}/ck")
-    metrics = queries.batch_metrics(query)
+    metrics = []
+    queries.pass_through(stream, f"{root}/out", f"{root}/ck", lambda batch, counts: metrics.append(counts))
     table = read_table(spark, odd, "trade_records")
     assert sum(m["rows"] for m in metrics) == table.count()
     assert sum(m["null_keys"] for m in metrics) == table.where(F.col("record_key").isNull()).count()

@@ -139,28 +139,20 @@ def test_fanout_writes_each_record_once_per_output(spark, folder):
     assert out.dropDuplicates().count() == 3 * n
 
 
-def test_repaired_times_across_micro_batches(spark, folder):
+def test_repaired_times_when_newer_records_come_first(spark, folder, monkeypatch):
+    """The newest third arrives first, the others after restarts; small blocks
+    make later batches rely on the peaks of earlier ones."""
     import tempfile
 
-    from logtide.sources.tables import read_table, read_table_stream
-    from logtide.streaming import runner
-    from logtide.streaming.stateful import stream_repair_record_time
+    from logtide.jobs.ingest import beer_routing_stream
+    from logtide.sources.tables import read_table
+    from logtide.streaming import time_repair
 
+    monkeypatch.setattr(time_repair, "BLOCK_OFFSETS", 50)
     sales = read_table(spark, folder, "beer_records")
-    cuts = sales.approxQuantile("log_offset", [1 / 3, 2 / 3], 0.0)
     root = tempfile.mkdtemp(prefix="logtide-split-", dir="/tmp")
-    table = f"{root}/in/beer_records.parquet"
-    bounds = [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]
-    for i, (lo, hi) in enumerate(bounds):
-        part = sales
-        if lo is not None:
-            part = part.where(F.col("log_offset") > lo)
-        if hi is not None:
-            part = part.where(F.col("log_offset") <= hi)
-        part.coalesce(1).write.mode("append" if i else "errorifexists").parquet(table)
-    stream = read_table_stream(spark, f"{root}/in", "beer_records", max_files_per_trigger=1)
-    repaired = stream_repair_record_time(stream).where(F.col("event_ms").isNotNull())
-    query = runner.append_to_table(repaired, f"{root}/out", f"{root}/ck")
-    assert len(query.recentProgress) >= 3
-    got = spark.read.parquet(f"{root}/out")
-    _same(got, ingest.event_time_fallback(spark, folder))
+    for part in (2, 0, 1):
+        rows = sales.where(F.floor(F.col("log_offset") / 40) % 3 == part)
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/in/beer_records.parquet")
+        got = beer_routing_stream(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    _same(got, ingest.beer_sales(spark, folder))
