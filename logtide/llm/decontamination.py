@@ -85,15 +85,16 @@ class PassageIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.keys >> U64(42)] = True
 
-    def candidates(self, buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items, and the places in the buffer where they would begin."""
+    def candidates(self, buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, the matched words' places in the buffer, and how far into the
+        item those words stand."""
         keys = walk_keys(buffer, starts, self.steps)
         place, sample = np.nonzero(self.seen[keys >> U64(42)])
         keys = keys[place, sample]
         low = np.searchsorted(self.keys, keys)
         count = np.searchsorted(self.keys, keys, side="right") - low
         entry = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        return self.item[entry], starts[np.repeat(place, count)] - self.shift[entry]
+        return self.item[entry], starts[np.repeat(place, count)], self.shift[entry]
 
 
 def edit_distance_within(item: str, window: str) -> tuple[int, int]:
@@ -139,8 +140,10 @@ def _search(indexes: list[PassageIndex]):
             starts, _, firsts = word_spans(raw, offsets)
             ids, found = batch["doc_id"].to_pylist(), []
             for index in indexes:
-                item, begin = index.candidates(buffer, starts)
-                text = np.clip(np.searchsorted(offsets, begin, side="right") - 1, 0, len(ids) - 1)
+                item, matched, shift = index.candidates(buffer, starts)
+                # The matched word names the document; the item may have lost what stood before it.
+                text = np.searchsorted(offsets, matched, side="right") - 1
+                begin = np.maximum(matched - shift, offsets[text])
                 tried: dict[tuple[int, int], list[tuple[int, int]]] = {}
                 for which, where, own in sorted(set(zip(item.tolist(), begin.tolist(), text.tolist()))):
                     item_id, passage = index.items[which]

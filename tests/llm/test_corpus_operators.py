@@ -171,6 +171,13 @@ def test_passages_with_edits(spark):
     assert decontamination.find_passages(docs, bench.where("item_id > 9")).count() == 0
 
 
+def test_passage_without_its_first_word_opens_a_document(spark):
+    item = " ".join(["first", *words(40, 8, 9999)])
+    docs = frame(spark, [" ".join(words(300, 9, 9999)), item.removeprefix("first "), ""]).coalesce(1).sort("doc_id")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, r.distance) for r in found] == [(1, 0, len(item) - 6, 6)]
+
+
 def test_edit_distance_matches_dynamic_programming():
     pick = random.Random(2)
     for _ in range(40):
