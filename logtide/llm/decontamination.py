@@ -3,18 +3,23 @@
 The CGK embedding reads a text with a random walk: at each step it emits the
 current byte and then moves on or stays, as a random bit for that step and byte
 says.  Two texts that differ by few edits soon walk in step again, so their edit
-distance becomes a small Hamming distance.  Samples of the emitted bytes are then
-hashed: equal samples make a candidate.
+distance becomes a small Hamming distance.  The bytes emitted up to some steps are
+hashed: equal hashes make a candidate.
 
-Every word of a benchmark item starts such a walk, and so does every word of
-every document, so one undisturbed stretch is enough to find a passage.  Each
-candidate places a window of the item's size in the document, where the exact
-edit distance decides.
+Every word of a benchmark item starts several such walks, and so does every word
+of every document.  Few steps survive more edits but also meet by chance more
+often, so an item is listed under only as many samples, the longest first, as
+its length needs to be found with a chance of ``RECALL`` when it has the most
+edits allowed.  Each candidate places a window in the document.  The edit
+distances of the item's blocks add up to a lower bound, computed for many
+candidates at once; the exact edit distance decides on those that are left.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -22,73 +27,163 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.shared import documents_of, ready, slices
-from logtide.llm.words import LOWER, SPACE, U64, mix, text_buffer, word_spans
+from logtide.llm.words import LOWER, SPACE, U64, mix, owners, text_buffer, word_spans
 
 #: Edits allowed, as a share of the item's characters.
 MOST_EDITS = 0.2
-#: Steps of a walk, and how many of them each of the samples reads.
-WALK, SAMPLES, SAMPLED = 48, 3, 12
-#: Steps for items too short for a full walk; shorter ones are not searched.
-SHORT_WALK = 16
+#: Chance to find an item with the most edits allowed.
+RECALL = 0.95
+#: Independent walks, and the steps after which each is sampled.
+WALKS, READS = 2, (26, 22, 19, 16)
+SAMPLES = WALKS * len(READS)
+#: Bytes that a walk may touch.
+REACH = max(READS)
+#: Shorter items are not searched.
+LEAST_BYTES = 16
+#: Items of about one length, and edited copies of each, on which recall is measured.
+TRIAL_ITEMS, TRIAL_COPIES = 64, 8
 #: Benchmark text searched for in one pass over the documents; more takes more passes.
 INDEX_BYTES = 4 << 20
 #: Walks made at once, so that their places stay in the processor's cache.
 BLOCK = 1 << 14
+#: Characters in a block of an item, and candidates whose blocks are compared at once.
+BITS, TOGETHER = 64, 4096
 
 _PLAIN = LOWER.copy()
 _PLAIN[SPACE] = 0x20
-_random = np.random.default_rng(20)
-_MOVES = _random.integers(0, 2, (WALK, 256), dtype=np.uint8)
+_MOVES = np.random.default_rng(20).integers(0, 2, (WALKS, REACH, 256), dtype=np.uint8)
 
 MATCHES = "doc_id long, item_id long, start long, end long, distance long"
 
 
-def walk_keys(buffer: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
-    """A row of ``SAMPLES`` hashes for the walk from each start.  ``buffer`` has at
-    least ``steps`` bytes after every start."""
-    choice = np.random.default_rng(steps)
-    reads = np.zeros((SAMPLES, steps), bool)
-    for sample in reads:
-        sample[choice.choice(steps, min(SAMPLED, steps), replace=False)] = True
+def walk_keys(buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the walks from each start, a row of ``SAMPLES`` hashes, the longest
+    samples first, and the bytes that each of them read.  ``buffer`` has at least
+    ``REACH`` bytes after every start."""
     keys = np.empty((len(starts), SAMPLES), U64)
+    read = np.empty((len(starts), SAMPLES), np.uint8)
     for a in range(0, len(starts), BLOCK):
-        at = starts[a:a + BLOCK].astype(np.int64)
-        sums = [np.full(len(at), U64(sample + 1)) for sample in range(SAMPLES)]
-        for step in range(steps):
-            emitted = buffer[at]
-            for sample in np.flatnonzero(reads[:, step]):
-                sums[sample] *= U64(0xD1342543DE82EF95)
-                sums[sample] += emitted
-            at += _MOVES[step][emitted]
-        for sample in range(SAMPLES):
-            keys[a:a + BLOCK, sample] = mix(sums[sample], sample)
-    return keys
+        first = starts[a:a + BLOCK].astype(np.int64)
+        for walk in range(WALKS):
+            at, sums = first.copy(), np.full(len(first), U64(walk + 1))
+            for step in range(REACH):
+                emitted = buffer[at]
+                sums *= U64(0xD1342543DE82EF95)
+                sums += emitted
+                if step + 1 in READS:
+                    sample = READS.index(step + 1) * WALKS + walk
+                    keys[a:a + BLOCK, sample] = mix(sums, sample)
+                    read[a:a + BLOCK, sample] = at - first + 1
+                at += _MOVES[walk, step][emitted]
+    return keys, read
+
+
+def _walked(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Keys of the walks in some texts, whether each stays within its text, the
+    text's number and the start's place in it."""
+    buffer, offsets = text_buffer(pa.array(texts, pa.string()))
+    starts, _, firsts = word_spans(buffer, offsets)
+    text = owners(firsts)
+    keys, read = walk_keys(np.concatenate((buffer, np.zeros(REACH, np.uint8))), starts)
+    before = characters(buffer)[1]
+    return keys, starts[:, None] + read <= offsets[1:][text][:, None], text, before[starts] - before[offsets[text]]
+
+
+def with_edits(text: str, edits: int, pick: random.Random) -> str:
+    """The text with so many letters replaced, dropped or added at random places."""
+    chars = list(text)
+    for at in pick.sample(range(len(chars)), edits):
+        kind, letter = pick.randrange(3), pick.choice(ascii_lowercase)
+        chars[at] = (letter, "", chars[at] + letter)[kind]
+    return "".join(chars)
+
+
+def samples_needed(texts: list[str]) -> int:
+    """Under how many samples texts like these must be listed for ``RECALL``."""
+    pick = random.Random(len(texts))
+    texts = pick.sample(texts, min(len(texts), TRIAL_ITEMS))
+    copies = [with_edits(text, int(MOST_EDITS * len(text)), pick) for text in texts for _ in range(TRIAL_COPIES)]
+    keys, inside, text, _ = _walked(texts)
+    others, _, copy, _ = _walked(copies)
+    found = np.zeros(len(copies), bool)
+    for sample in range(SAMPLES):
+        listed = mix(keys[inside[:, sample], sample]) + text[inside[:, sample]].astype(U64)
+        found[copy[np.isin(mix(others[:, sample]) + (copy // TRIAL_COPIES).astype(U64), listed)]] = True
+        if found.mean() >= RECALL:
+            return sample + 1
+    return SAMPLES
+
+
+def characters(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for each character (those beyond ASCII share 128 of them), and the
+    number of characters that begin before each byte, and in all."""
+    leads = (buffer & 0xC0) != 0x80
+    before = np.concatenate(([0], np.cumsum(leads)))
+    at = np.flatnonzero(leads)
+    codes = buffer[at]
+    wide = at[codes >= 0x80]
+    mixed, inside = buffer[wide] * np.uint8(31), np.ones(len(wide), bool)
+    for step in (1, 2, 3):
+        byte = buffer[np.minimum(wide + step, len(buffer) - 1)]
+        inside &= (byte & 0xC0) == 0x80
+        mixed = np.where(inside, mixed * np.uint8(37) + byte, mixed)
+    codes[codes >= 0x80] = mixed | 0x80
+    return codes, before
+
+
+def block_distances(patterns: np.ndarray, sizes: np.ndarray, own: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The least edit distance between row ``own[i]`` of ``patterns`` (its first
+    ``sizes`` codes) and any part of column i of ``windows``."""
+    masks = np.zeros((len(patterns), 256), U64)
+    row = np.arange(len(patterns))
+    for bit in range(BITS):
+        held = bit < sizes
+        masks[row[held], patterns[held, bit]] |= U64(1 << bit)
+    masks, base, top = masks.reshape(-1), own * 256, (sizes[own] - 1).astype(U64)
+    up, down, one = np.full(len(own), ~U64(0)), np.zeros(len(own), U64), U64(1)
+    distance = sizes[own].astype(np.int64)
+    best = distance.copy()
+    for codes in windows:
+        match = masks[base + codes]
+        diagonal = (((match & up) + up) ^ up) | match | down
+        right, left = down | ~(diagonal | up), up & diagonal
+        distance += (right >> top & one).view(np.int64)
+        distance -= (left >> top & one).view(np.int64)
+        right, left = right << one, left << one
+        up, down = left | ~(diagonal | right), right & diagonal
+        np.minimum(best, distance, out=best)
+    return best
 
 
 class PassageIndex:
-    """Hashes of the walks from every word of some items of similar length."""
+    """Hashes of the walks from every word of some items, and their trigrams."""
 
-    def __init__(self, items: list[tuple[int, str]], steps: int):
-        self.steps = steps
+    def __init__(self, items: list[tuple[int, str]]):
         self.items = items
-        buffer, offsets = text_buffer(pa.array([text for _, text in items]))
-        starts, _, firsts = word_spans(buffer, offsets)
-        item = np.repeat(np.arange(len(items)), np.diff(firsts))
-        # A walk must end within its item; the one from the item's start always does.
-        inside = starts + steps <= offsets[1:][item]
-        starts, item = starts[inside], item[inside]
-        keys = walk_keys(buffer, starts, steps).reshape(-1)
+        texts = [text for _, text in items]
+        data = [np.frombuffer(text.encode(), np.uint8) for text in texts]
+        self.codes, before = characters(np.concatenate((*data, np.zeros(BITS, np.uint8))))
+        ends = np.cumsum([len(x) for x in data])
+        self.first = before[ends - [len(x) for x in data]]
+        self.size = before[ends] - self.first
+        self.most = (self.size * MOST_EDITS).astype(np.int64)
+        alike = (np.log2(self.size) * 4).astype(int)  # lengths within a fifth of each other
+        needed = np.zeros(len(items), int)
+        for length in np.unique(alike):
+            needed[alike == length] = samples_needed([texts[i] for i in np.flatnonzero(alike == length)])
+        keys, inside, item, shift = _walked(texts)
+        start, sample = np.nonzero(inside & (np.arange(SAMPLES) < needed[item][:, None]))
+        keys = keys[start, sample]
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.item = np.repeat(item, SAMPLES)[order]
-        self.shift = np.repeat(starts - offsets[item], SAMPLES)[order]
+        self.keys, self.item, self.shift = keys[order], item[start][order], shift[start][order]
+        self.used = needed.max()
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.keys >> U64(42)] = True
 
     def candidates(self, buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Items, the matched words' places in the buffer, and how far into the
-        item those words stand."""
-        keys = walk_keys(buffer, starts, self.steps)
+        """Items, the matched words' places in the buffer, and how many characters
+        into the item those words stand."""
+        keys = walk_keys(buffer, starts)[0][:, :self.used]
         place, sample = np.nonzero(self.seen[keys >> U64(42)])
         keys = keys[place, sample]
         low = np.searchsorted(self.keys, keys)
@@ -96,6 +191,27 @@ class PassageIndex:
         entry = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
         return self.item[entry], starts[np.repeat(place, count)], self.shift[entry]
 
+    def plausible(self, codes: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Whether the blocks of each item, which would begin at character ``begin``,
+        do not already need more edits than the item may have."""
+        spent = np.zeros(len(item), np.int64)
+        left = np.argsort(self.size[item], kind="stable")
+        place = 0
+        while len(left):
+            left = left[(self.size[item[left]] >= place + BITS) | (place == 0)]
+            for a in range(0, len(left), TOGETHER):
+                part = left[a:a + TOGETHER]
+                items, own = np.unique(item[part], return_inverse=True)
+                slack = self.most[item[part]] + 1
+                width = int((2 * slack).max()) + BITS
+                at = begin[part] + place - slack + np.arange(width)[:, None]
+                spent[part] += block_distances(
+                    self.codes[self.first[items][:, None] + place + np.arange(BITS)],
+                    np.minimum(self.size[items], BITS), own, codes[np.clip(at, 0, len(codes) - 1)])
+            left = left[spent[left] <= self.most[item[left]]]
+            place += BITS
+        return spent <= self.most[item]
+
 
 def edit_distance_within(item: str, window: str) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``window``, and
@@ -132,32 +248,36 @@ def locate(item: str, window: str) -> tuple[int, int, int] | None:
     return end - back, end, distance
 
 
-def _search(indexes: list[PassageIndex]):
+def _search(index: PassageIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             raw, offsets = text_buffer(batch["text"])
-            buffer = np.concatenate((_PLAIN[raw], np.zeros(WALK, np.uint8)))
-            starts, _, firsts = word_spans(raw, offsets)
+            buffer = np.concatenate((_PLAIN[raw], np.zeros(REACH, np.uint8)))
+            starts, _, _ = word_spans(raw, offsets)
             ids, found = batch["doc_id"].to_pylist(), []
-            for index in indexes:
-                item, matched, shift = index.candidates(buffer, starts)
-                # The matched word names the document; the item may have lost what stood before it.
-                text = np.searchsorted(offsets, matched, side="right") - 1
-                begin = np.maximum(matched - shift, offsets[text])
-                tried: dict[tuple[int, int], list[tuple[int, int]]] = {}
-                for which, where, own in sorted(set(zip(item.tolist(), begin.tolist(), text.tolist()))):
-                    item_id, passage = index.items[which]
-                    size = len(passage.encode())
-                    slack = int(size * MOST_EDITS) + 4
-                    done = tried.setdefault((which, own), [])
-                    if any(a <= where <= b for a, b in done):
-                        continue
-                    low, high = max(offsets[own], where - slack), min(offsets[own + 1], where + size + slack)
-                    place = locate(passage, buffer[low:high].tobytes().decode(errors="ignore"))
-                    done.append((where - slack // 2, where + (size if place else slack // 2)))
-                    if place:
-                        before = int(np.count_nonzero((raw[offsets[own]:low] & 0xC0) != 0x80))
-                        found.append((ids[own], item_id, before + place[0], before + place[1], place[2]))
+            item, matched, shift = index.candidates(buffer, starts)
+            # The matched word names the document; the item may have lost what stood before it.
+            text = np.searchsorted(offsets, matched, side="right") - 1
+            codes, before = characters(buffer)
+            edges = before[offsets]
+            begin = np.maximum(before[matched] - shift, edges[text])
+            tries = np.unique(np.stack((item, text, begin), axis=1), axis=0)
+            tries = tries[index.plausible(codes, tries[:, 0], tries[:, 2])]
+            done: dict[tuple[int, int], int] = {}
+            for which, own, where in tries.tolist():
+                if where <= done.get((which, own), -1):
+                    continue
+                item_id, passage = index.items[which]
+                # Twice the slack, so that the window also serves the candidates close to this one.
+                size, slack = len(passage), int(index.most[which]) + 1
+                low = max(int(edges[own]), where - 2 * slack)
+                high = min(int(edges[own + 1]), where + size + 2 * slack)
+                a, b = np.searchsorted(before, (low + 1, high + 1)) - 1
+                place = locate(passage, buffer[a:b].tobytes().decode())
+                done[which, own] = where + (size if place else slack)
+                if place:
+                    start = low - int(edges[own])
+                    found.append((ids[own], item_id, start + place[0], start + place[1], place[2]))
             found = sorted(set(found), key=str)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[i] for row in found], pa.int64()) for i in range(5)],
@@ -172,21 +292,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     returns a row per match: ``doc_id``, ``item_id``, ``start`` and ``end`` (in
     characters) and ``distance`` (edits, at most a fifth of the item's length).
     ASCII case and the kind of white space do not count.  Null texts match
-    nothing, nor do items under ``SHORT_WALK`` bytes, which occur by chance.
+    nothing, nor do items under ``LEAST_BYTES`` bytes, which occur by chance.
     """
     spark = ready(docs)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.trim("text").alias("text")).where(
-        F.octet_length("text") >= SHORT_WALK).distinct()
+        F.octet_length("text") >= LEAST_BYTES).distinct()
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = spark.createDataFrame([], MATCHES)
     for number in range(passes):
         block = [(r.item_id, _PLAIN[np.frombuffer(r.text.encode(), np.uint8)].tobytes().decode())
                  for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
-        long = [x for x in block if len(x[1].encode()) >= WALK]
-        short = [x for x in block if len(x[1].encode()) < WALK]
-        indexes = [PassageIndex(part, steps) for part, steps in ((long, WALK), (short, SHORT_WALK)) if part]
-        found = found.union(docs.mapInArrow(_search(indexes), MATCHES))
+        if block:
+            found = found.union(docs.mapInArrow(_search(PassageIndex(block)), MATCHES))
     return found
 
 

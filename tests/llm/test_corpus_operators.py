@@ -171,6 +171,23 @@ def test_passages_with_edits(spark):
     assert decontamination.find_passages(docs, bench.where("item_id > 9")).count() == 0
 
 
+def test_most_passages_with_many_edits_are_found(spark):
+    pick = random.Random(3)
+    stock = ["".join(pick.choices("etaoinshrdlu", k=pick.randrange(2, 9))) for _ in range(900)]
+    items = [" ".join(pick.choices(stock, k=30))[:100].strip() for _ in range(80)]
+    texts = []
+    for item in items:  # damaged on purpose: a letter in six or more is another
+        chars = list(item)
+        for at in pick.sample(range(len(chars)), len(chars) * 18 // 100):
+            chars[at] = pick.choice("etaoinshrdlu")
+        texts.append(" ".join([*pick.choices(stock, k=20), "".join(chars), *pick.choices(stock, k=20)]))
+    due = {i for i, (item, text) in enumerate(zip(items, texts))
+           if decontamination.edit_distance_within(item, text)[0] <= decontamination.MOST_EDITS * len(item)}
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r.doc_id for r in decontamination.find_passages(frame(spark, texts), bench).collect() if r.doc_id == r.item_id}
+    assert len(due) > 70 and found <= due and len(found) >= 0.93 * len(due)
+
+
 def test_passage_without_its_first_word_opens_a_document(spark):
     item = " ".join(["first", *words(40, 8, 9999)])
     docs = frame(spark, [" ".join(words(300, 9, 9999)), item.removeprefix("first "), ""]).coalesce(1).sort("doc_id")
