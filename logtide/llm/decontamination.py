@@ -7,7 +7,8 @@ distance becomes a small Hamming distance.  The bytes emitted up to some steps a
 hashed: equal hashes make a candidate.
 
 Every word of a benchmark item starts several such walks, and so does every word
-of every document.  Few steps survive more edits but also meet by chance more
+of every document.  Text after punctuation and each character of a script written
+without spaces count as words here.  Few steps survive more edits but also meet by chance more
 often, so an item is listed under only as many samples, the longest first, as
 its length needs to be found with a chance of ``RECALL`` when it has the most
 edits allowed.  Each candidate places a window in the document.  The edit
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.shared import documents_of, ready, slices
-from logtide.llm.words import LOWER, SPACE, U64, mix, owners, text_buffer, word_spans
+from logtide.llm.words import LOWER, SPACE, U64, mix, text_buffer, word_spans
 
 #: Edits allowed, as a share of the item's characters.
 MOST_EDITS = 0.2
@@ -38,7 +39,7 @@ WALKS, READS = 2, (26, 22, 19, 16)
 SAMPLES = WALKS * len(READS)
 #: Bytes that a walk may touch.
 REACH = max(READS)
-#: Shorter items are not searched.
+#: Shorter items would be found by chance if edits were allowed: only exact copies count.
 LEAST_BYTES = 16
 #: Items of about one length, and edited copies of each, on which recall is measured.
 TRIAL_ITEMS, TRIAL_COPIES = 64, 8
@@ -51,11 +52,50 @@ BITS, TOGETHER = 64, 4096
 
 _PLAIN = LOWER.copy()
 _PLAIN[SPACE] = 0x20
+#: Bytes of ASCII that belong to no word.
+_GAP = np.ones(256, bool)
+_GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _MOVES = np.random.default_rng(20).integers(0, 2, (WALKS, REACH, 256), dtype=np.uint8)
 
 MATCHES = "doc_id long, item_id long, start long, end long, distance long"
 
 
+def _unspaced(buffer: np.ndarray) -> np.ndarray:
+    """Whether a character of a script written without spaces begins at each byte:
+    Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese."""
+    after = np.append(buffer[1:], np.uint8(0))[:len(buffer)]
+    return (((buffer >= 0xE3) & (buffer <= 0xE9)) | ((buffer == 0xE0) & (after >= 0xB8))
+            | ((buffer == 0xE1) & ((after <= 0x82) | (after == 0x9E) | (after == 0x9F)))
+            | ((buffer == 0xEF) & ((after == 0xBD) | (after == 0xBE))) | ((buffer == 0xF0) & (after >= 0xA0)))
+
+
+def word_borders(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word may begin or end before each byte, and at the buffer's end."""
+    gap = _GAP[buffer]
+    # Punctuation from U+0080 to U+00BF, U+2000 to U+203F and U+3000 to U+303F.
+    two = np.flatnonzero((buffer[:-1] == 0xC2) & (buffer[1:] != 0xAA) & (buffer[1:] != 0xB5) & (buffer[1:] != 0xBA))
+    three = np.flatnonzero(((buffer[:-2] == 0xE2) | (buffer[:-2] == 0xE3)) & (buffer[1:-1] == 0x80))
+    for at, size in ((two, 2), (three, 3)):
+        for step in range(size):
+            gap[at + step] = True
+    single = _unspaced(buffer)
+    out = np.ones(len(buffer) + 1, bool)
+    out[1:-1] = gap[1:] | gap[:-1] | single[1:]
+    # The last byte of an unspaced character also ends a word.
+    ends = np.flatnonzero(single)
+    out[np.minimum(ends + np.where(buffer[ends] >= 0xF0, 4, 3), len(buffer))] = True
+    out[offsets] = True
+    out[:-1] &= (buffer & 0xC0) != 0x80
+    return out
+
+
+def walk_starts(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: those between spaces, and those that follow a border."""
+    words = word_borders(buffer, offsets)[:-1] & ~_GAP[buffer]
+    words[word_spans(buffer, offsets)[0]] = True
+    return np.flatnonzero(words)
+
+
 def walk_keys(buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the walks from each start, a row of ``SAMPLES`` hashes, the longest
     samples first, and the bytes that each of them read.  ``buffer`` has at least
@@ -82,8 +122,8 @@ def _walked(texts: list[str]) -> tuple[np.ndarray, ...]:
     """Keys of the walks in some texts, whether each stays within its text, the
     text's number and the start's place in it."""
     buffer, offsets = text_buffer(pa.array(texts, pa.string()))
-    starts, _, firsts = word_spans(buffer, offsets)
-    text = owners(firsts)
+    starts = walk_starts(buffer, offsets)
+    text = np.searchsorted(offsets, starts, side="right") - 1
     keys, read = walk_keys(np.concatenate((buffer, np.zeros(REACH, np.uint8))), starts)
     before = characters(buffer)[1]
     return keys, starts[:, None] + read <= offsets[1:][text][:, None], text, before[starts] - before[offsets[text]]
@@ -248,23 +288,66 @@ def locate(item: str, window: str) -> tuple[int, int, int] | None:
     return end - back, end, distance
 
 
-def _search(index: PassageIndex):
+class ShortIndex:
+    """Hashes of whole items that are too short for a search with edits."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items: dict[bytes, list[int]] = {}
+        for item_id, text in items:
+            self.items.setdefault(text.encode(), []).append(item_id)
+        self.keys: dict[int, np.ndarray] = {}
+        for size in sorted({len(text) for text in self.items}):
+            data = np.frombuffer(b"".join(x for x in self.items if len(x) == size), np.uint8)
+            hashes = np.zeros(len(data) // size, U64)
+            for step in range(size):
+                hashes = mix(hashes + data[step::size])
+            self.keys[size] = np.sort(hashes)
+
+    def matches(self, buffer: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, start and end in bytes of every exact copy between word borders."""
+        if not self.keys:
+            return
+        borders = word_borders(buffer, offsets)
+        at = np.flatnonzero(borders[:-1] & (buffer != 0x20))
+        end = offsets[np.searchsorted(offsets, at, side="right")]
+        hashes = np.zeros(len(at), U64)
+        for size in range(1, max(self.keys) + 1):
+            inside = at + size <= end
+            at, end, hashes = at[inside], end[inside], hashes[inside]
+            hashes = mix(hashes + buffer[at + size - 1])
+            if size in self.keys:
+                keys = self.keys[size]
+                hit = (keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes) & borders[at + size]
+                for start in at[hit].tolist():
+                    for item_id in self.items.get(buffer[start:start + size].tobytes(), ()):
+                        yield item_id, start, start + size
+
+
+def _tries(index: PassageIndex, buffer: np.ndarray, offsets: np.ndarray, codes: np.ndarray,
+           before: np.ndarray) -> list[list[int]]:
+    """Item, document and the character where the item would begin, for all
+    candidates that the lower bound leaves, in rising order."""
+    item, matched, shift = index.candidates(buffer, walk_starts(buffer[:offsets[-1]], offsets))
+    # The matched word names the document; the item may have lost what stood before it.
+    text = np.searchsorted(offsets, matched, side="right") - 1
+    begin = np.maximum(before[matched] - shift, before[offsets[text]])
+    tries = np.unique(np.stack((item, text, begin), axis=1), axis=0)
+    return tries[index.plausible(codes, tries[:, 0], tries[:, 2])].tolist()
+
+
+def _search(index: PassageIndex | None, short: ShortIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             raw, offsets = text_buffer(batch["text"])
             buffer = np.concatenate((_PLAIN[raw], np.zeros(REACH, np.uint8)))
-            starts, _, _ = word_spans(raw, offsets)
             ids, found = batch["doc_id"].to_pylist(), []
-            item, matched, shift = index.candidates(buffer, starts)
-            # The matched word names the document; the item may have lost what stood before it.
-            text = np.searchsorted(offsets, matched, side="right") - 1
+            done: dict[tuple[int, int], int] = {}
             codes, before = characters(buffer)
             edges = before[offsets]
-            begin = np.maximum(before[matched] - shift, edges[text])
-            tries = np.unique(np.stack((item, text, begin), axis=1), axis=0)
-            tries = tries[index.plausible(codes, tries[:, 0], tries[:, 2])]
-            done: dict[tuple[int, int], int] = {}
-            for which, own, where in tries.tolist():
+            for item_id, a, b in short.matches(buffer[:len(raw)], offsets):
+                own = int(np.searchsorted(offsets, a, side="right")) - 1
+                found.append((ids[own], item_id, int(before[a] - edges[own]), int(before[b] - edges[own]), 0))
+            for which, own, where in (_tries(index, buffer, offsets, codes, before) if index else ()):
                 if where <= done.get((which, own), -1):
                     continue
                 item_id, passage = index.items[which]
@@ -292,11 +375,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     returns a row per match: ``doc_id``, ``item_id``, ``start`` and ``end`` (in
     characters) and ``distance`` (edits, at most a fifth of the item's length).
     ASCII case and the kind of white space do not count.  Null texts match
-    nothing, nor do items under ``LEAST_BYTES`` bytes, which occur by chance.
+    nothing.  Items under ``LEAST_BYTES`` bytes are found where they stand unedited
+    between word borders.
     """
     spark = ready(docs)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.trim("text").alias("text")).where(
-        F.octet_length("text") >= LEAST_BYTES).distinct()
+        F.octet_length("text") > 0).distinct()
     passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = spark.createDataFrame([], MATCHES)
@@ -304,7 +388,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         block = [(r.item_id, _PLAIN[np.frombuffer(r.text.encode(), np.uint8)].tobytes().decode())
                  for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
         if block:
-            found = found.union(docs.mapInArrow(_search(PassageIndex(block)), MATCHES))
+            long = [x for x in block if len(x[1].encode()) >= LEAST_BYTES]
+            short = [x for x in block if len(x[1].encode()) < LEAST_BYTES]
+            found = found.union(docs.mapInArrow(_search(PassageIndex(long) if long else None, ShortIndex(short)), MATCHES))
     return found
 
 

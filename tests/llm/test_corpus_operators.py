@@ -188,6 +188,18 @@ def test_most_passages_with_many_edits_are_found(spark):
     assert len(due) > 70 and found <= due and len(found) >= 0.93 * len(due)
 
 
+def test_passages_without_spaces_and_short_ones(spark):
+    pick = random.Random(4)
+    chinese, thai = ("".join(chr(pick.randrange(low, high)) for _ in range(300)) for low, high in ((0x4E00, 0x9000), (0xE01, 0xE2F)))
+    quoted = " ".join(words(30, 12, 9999))
+    texts = [chinese, thai, f"x({quoted})", "see 'forty two', or not", "forty twofold", "他说四十二。", ""]
+    items = [chinese[100:160], thai[100:160], quoted, "forty two", "四十二"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.distance)
+             for r in decontamination.find_passages(frame(spark, texts), bench).collect()}
+    assert found == {(0, 0, 100, 160, 0), (1, 1, 100, 160, 0), (2, 2, 2, 2 + len(quoted), 0), (3, 3, 5, 14, 0), (5, 4, 2, 5, 0)}
+
+
 def test_passage_without_its_first_word_opens_a_document(spark):
     item = " ".join(["first", *words(40, 8, 9999)])
     docs = frame(spark, [" ".join(words(300, 9, 9999)), item.removeprefix("first "), ""]).coalesce(1).sort("doc_id")
