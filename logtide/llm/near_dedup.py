@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from logtide.llm.words import (
     LOWER, U64, distinct_per_text, mix, shingle_hashes, span_hashes, text_buffer, word_spans)
 
 SHINGLE = 5
-#: 30 bands of 8 rows miss a pair of similarity 0.85 once in 14,000 times.
-BANDS, ROWS = 30, 8
+#: Rows of a band, and how often at most a pair of the least similarity shares no band.
+ROWS, MISSES = 8, 1 / 13_000
 #: Representatives and shingles in one block of a large cluster, on average.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 20
 
@@ -45,19 +46,26 @@ def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([U64(0)], np.cumsum(values, dtype=U64)))[firsts])
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes, firsts = shingle_sets(batch["text"])
-        digest = np.stack([_sums(mix(hashes, 1), firsts), _sums(mix(hashes, 2), firsts)], axis=1)
-        signs = signatures(hashes, firsts, BANDS * ROWS).reshape(-1, BANDS, ROWS).astype(U64)
-        keys = np.zeros(signs.shape[:2], U64) + np.arange(BANDS, dtype=U64)
-        for row in range(ROWS):
-            keys = mix(keys * U64(31) + signs[:, :, row])
-        keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).reshape(-1)), BANDS)
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(firsts)),
-             pa.array([x.tobytes() for x in digest], pa.binary()), keys.cast(pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"])
+def bands_for(percent: int) -> int:
+    """Bands that a pair with a similarity of ``percent`` hundredths needs."""
+    return max(1, math.ceil(math.log(MISSES) / math.log1p(-min(percent / 100, 0.99) ** ROWS)))
+
+
+def _describe(bands: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, firsts = shingle_sets(batch["text"])
+            digest = np.stack([_sums(mix(hashes, 1), firsts), _sums(mix(hashes, 2), firsts)], axis=1)
+            signs = signatures(hashes, firsts, bands * ROWS).reshape(-1, bands, ROWS).astype(U64)
+            keys = np.zeros(signs.shape[:2], U64) + np.arange(bands, dtype=U64)
+            for row in range(ROWS):
+                keys = mix(keys * U64(31) + signs[:, :, row])
+            keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).reshape(-1)), bands)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.diff(firsts)),
+                 pa.array([x.tobytes() for x in digest], pa.binary()), keys.cast(pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands"])
+    return describe
 
 
 def linked_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -112,7 +120,7 @@ def _link(percent: int):
     return link
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` hundredths.
 
     Takes ``doc_id`` (long) and ``text`` (other columns are ignored) and returns
@@ -125,7 +133,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ready(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = work_table(docs.mapInArrow(
-        _describe, "doc_id long, n_shingles long, digest binary, bands array<long>"), "near-described")
+        _describe(bands_for(percent)), "doc_id long, n_shingles long, digest binary, bands array<long>"), "near-described")
     groups = work_table(
         described.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
@@ -158,4 +166,4 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group at a similarity of 0.85."""
-    return near_duplicates(documents_of(spark, folder))
+    return near_duplicates(documents_of(spark, folder), 85)

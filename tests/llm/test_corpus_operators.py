@@ -29,7 +29,7 @@ def words(count, seed, stock=400):
     return [f"w{pick.randrange(stock)}" for _ in range(count)]
 
 
-def brute_groups(texts):
+def brute_groups(texts, percent):
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -38,12 +38,13 @@ def brute_groups(texts):
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= 85 * len(a | b):
+                if a and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
     return group, [len(s) for s in sets]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("given, percent", [((85,), 85), ((), 80)])
+def test_near_duplicates_match_brute_force(spark, given, percent):
     texts = list(ODD)
     for family in range(6):
         base = words(120, family)
@@ -52,8 +53,8 @@ def test_near_duplicates_match_brute_force(spark):
             for _ in range(pick.choice([0, 0, 1, 2, 3, 5])):
                 changed[pick.randrange(len(changed))] = f"new{pick.random()}"
             texts.append(" ".join(changed))
-    found = {r.doc_id: r for r in near_dedup.near_duplicates(frame(spark, texts)).collect()}
-    groups, sizes = brute_groups(texts)
+    found = {r.doc_id: r for r in near_dedup.near_duplicates(frame(spark, texts), *given).collect()}
+    groups, sizes = brute_groups(texts, percent)
     assert [found[i].component_id for i in range(len(texts))] == groups
     assert [found[i].n_shingles for i in range(len(texts))] == sizes
     assert all(r.kept == (r.component_id == r.doc_id) for r in found.values())
