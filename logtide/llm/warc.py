@@ -2,7 +2,7 @@
 
 A payload longer than ``CHUNK_CHARS`` characters is written as several WARC
 segments, so neither side ever builds a record larger than one chunk: writing
-and reading both work on rows ``(record_id, chunk, ...)``.  Records are plain
+and reading both work on rows ``(archive_id, chunk, ...)``.  Records are plain
 text written and read by Spark's own text source, on any file system it reaches.
 
 A record ends with two line ends and the next begins with the version line, so
@@ -16,10 +16,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.llm.shared import documents_of, ready
+from logtide.llm.shared import documents_of, ready, work_table
 from logtide.session import work_dir
 
 CHUNK_CHARS = 1 << 18
@@ -32,17 +32,37 @@ VERSION = "WARC/1.1\r\n"
 CHUNKS = rf"(?s)(?:(?!WARC/1\.1\r\n).){{1,{CHUNK_CHARS}}}+|WA"
 
 
+def _archive_id(record_id: Column, url: Column, digest: Column) -> Column:
+    """Names a row by all its values, absent ones included."""
+    return F.md5(F.to_json(F.struct(record_id.alias("r"), url.alias("u"), digest.alias("d"))))
+
+
 def duplicate_targets(records: DataFrame) -> DataFrame:
-    """Add ``payload_digest``, ``payload_bytes`` and ``refers_to``: the smallest
-    record id with the same payload, for the others that repeat it."""
+    """Add ``payload_digest``, ``payload_bytes``, ``archive_id`` (unlike for any two
+    rows) and ``refers_to``: the smallest record id with the same payload, for the
+    others that repeat it.  ``target`` is that record's ``archive_id``."""
+    digest = F.sha2(F.col("payload").cast("binary"), 256)
     sized = records.select(
-        "record_id", "url", "payload", F.sha2(F.col("payload").cast("binary"), 256).alias("payload_digest"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"))
-    firsts = (sized.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
-              .agg(F.min("record_id").alias("first"), F.count("*").alias("copies"))
+        "record_id", "url", "payload", digest.alias("payload_digest"),
+        F.octet_length("payload").cast("long").alias("payload_bytes")).withColumn(
+        "name", _archive_id(F.col("record_id"), F.col("url"), F.col("payload_digest")))
+    keys = work_table(sized.drop("payload"), "archive-keys")
+    named = F.when(F.col("record_id").isNotNull(), F.struct("record_id", "name"))
+    firsts = (keys.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
+              .agg(F.min(named).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").select("payload_digest", "first"))
-    return sized.join(firsts, "payload_digest", "left").withColumn(
-        "refers_to", F.when(F.col("first") != F.col("record_id"), F.col("first"))).drop("first")
+    repeated = work_table(keys.groupBy("name").count().where("count > 1").select("name"), "archive-repeated")
+    copy = F.lit(0)
+    if not repeated.isEmpty():
+        again = sized.join(repeated, "name", "left_semi").withColumn(
+            "copy", F.row_number().over(Window.partitionBy("name").orderBy("name")) - 1)
+        sized = sized.join(repeated, "name", "left_anti").withColumn("copy", copy).unionByName(again)
+        copy = F.col("copy")
+    other = F.col("first.record_id") != F.col("record_id")
+    return sized.withColumn("archive_id", F.concat("name", F.lit("."), copy)).join(firsts, "payload_digest", "left").select(
+        "record_id", "url", "payload", "payload_digest", "payload_bytes", "archive_id",
+        F.when(other, F.col("first.record_id")).alias("refers_to"),
+        F.when(other, F.concat("first.name", F.lit(".0"))).alias("target"))
 
 
 def _field(name: str, value: Column) -> Column:
@@ -50,8 +70,8 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write ``record_id`` (unique, not null), ``url`` and ``payload`` as WARC
-    files in a new folder.  A null payload is written as an empty one."""
+    """Write ``record_id``, ``url`` and ``payload`` as WARC files in a new folder.
+    Rows may repeat and lack any value; a null payload is written as an empty one."""
     records = duplicate_targets(records.select("record_id", "url", F.coalesce("payload", F.lit("")).alias("payload")))
     revisit = F.col("refers_to").isNotNull()
     chunks = F.when(revisit | (F.col("payload_bytes") == 0), F.array(F.lit(""))).otherwise(
@@ -65,20 +85,22 @@ def write_archive(records: DataFrame, path: str) -> None:
     header = F.concat(
         F.lit(VERSION),
         _field("WARC-Type", F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")),
-        _field("WARC-Record-ID", F.concat(F.lit("<urn:record:"), "record_id", F.lit(":"), "chunk", F.lit(">"))),
+        _field("WARC-Record-ID", F.concat(F.lit("<urn:record:"), "archive_id", F.lit(":"), "chunk", F.lit(">"))),
+        _field("Page-ID", F.col("record_id")),
         _field("WARC-Target-URI", F.when(first, url)),
-        _field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:record:"), "refers_to", F.lit(":0>")))),
+        _field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:record:"), "target", F.lit(":0>")))),
+        _field("Refers-To-Page-ID", F.col("refers_to")),
         _field("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha256:"), "payload_digest"))),
         _field("WARC-Payload-Length", F.when(first, F.col("payload_bytes"))),
         _field("WARC-Segment-Number", F.when(F.col("chunks") > 1, F.col("chunk") + 1)),
-        _field("WARC-Segment-Origin-ID", F.when(~first, F.concat(F.lit("<urn:record:"), "record_id", F.lit(":0>")))),
+        _field("WARC-Segment-Origin-ID", F.when(~first, F.concat(F.lit("<urn:record:"), "archive_id", F.lit(":0>")))),
         _field("WARC-Segment-Total-Length", F.when((F.col("chunks") > 1) & last, F.col("payload_bytes"))),
         _field("Content-Length", F.octet_length("block")), F.lit("\r\n"))
     rows.select(F.concat(header, "block")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The archive's chunk table: ``record_id``, ``chunk`` (from 0), ``chunks``
+    """The archive's chunk table: ``archive_id``, ``record_id``, ``chunk`` (from 0), ``chunks``
     (null but in the last of several), ``record_type``, ``refers_to``,
     ``stated_digest``, ``stated_bytes`` (of the whole payload) and ``block``."""
     lines = spark.read.option("lineSep", END + VERSION).text(path)
@@ -93,12 +115,13 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     parsed = lines.withColumn("header", header).withColumn("rest", block)
     length = field("Content-Length").cast("int")
     return parsed.select(
-        field("WARC-Record-ID", r"<urn:record:(-?\d+):").cast("long").alias("record_id"),
-        field("WARC-Record-ID", r"<urn:record:-?\d+:(\d+)").cast("long").alias("chunk"),
+        field("WARC-Record-ID", r"<urn:record:([^:]+):").alias("archive_id"),
+        field("Page-ID").cast("long").alias("record_id"),
+        field("WARC-Record-ID", r"<urn:record:[^:]+:(\d+)").cast("long").alias("chunk"),
         field("WARC-Segment-Number").cast("long").alias("segment"),
         field("WARC-Type").alias("record_type"),
         field("WARC-Target-URI").alias("url"),
-        field("WARC-Refers-To", r"<urn:record:(-?\d+):").cast("long").alias("refers_to"),
+        field("Refers-To-Page-ID").cast("long").alias("refers_to"),
         field("WARC-Payload-Digest", "sha256:([0-9a-f]+)").alias("stated_digest"),
         field("WARC-Payload-Length").cast("long").alias("stated_bytes"),
         F.when(F.octet_length("rest") == length, F.col("rest"))
@@ -110,7 +133,7 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     record, state, size = None, hashlib.sha256(), 0
     for batch in batches:
         done = []
-        for own, block in zip(batch["record_id"].to_pylist(), batch["block"]):
+        for own, block in zip(batch["archive_id"].to_pylist(), batch["block"]):
             if own != record:
                 if record is not None:
                     done.append((record, state.hexdigest(), size))
@@ -126,8 +149,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _digests(rows: list[tuple]) -> pa.RecordBatch:
     ids, digests, sizes = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array(digests, pa.string()), pa.array(sizes, pa.int64())],
-        ["record_id", "payload_digest", "payload_bytes"])
+        [pa.array(ids, pa.string()), pa.array(digests, pa.string()), pa.array(sizes, pa.int64())],
+        ["archive_id", "payload_digest", "payload_bytes"])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -142,10 +165,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.octet_length("block").cast("long")).alias("payload_bytes"),
         F.when(F.col("record_type") == "revisit", F.col("stated_digest"))
         .otherwise(F.sha2(F.col("block").cast("binary"), 256)).alias("payload_digest"), "record_type", "refers_to")
-    pieces = chunks.where("segment is not null").select("record_id", "chunk", F.col("block").cast("binary").alias("block"))
-    digests = pieces.repartition("record_id").sortWithinPartitions("record_id", "chunk").mapInArrow(
-        _digest, "record_id long, payload_digest string, payload_bytes long")
-    long = heads.where("segment is not null").select("record_id", "url", "record_type", "refers_to").join(digests, "record_id")
+    pieces = chunks.where("segment is not null").select("archive_id", "chunk", F.col("block").cast("binary").alias("block"))
+    digests = pieces.repartition("archive_id").sortWithinPartitions("archive_id", "chunk").mapInArrow(
+        _digest, "archive_id string, payload_digest string, payload_bytes long")
+    long = heads.where("segment is not null").select(
+        "archive_id", "record_id", "url", "record_type", "refers_to").join(digests, "archive_id").drop("archive_id")
     return whole.unionByName(long)
 
 

@@ -50,3 +50,16 @@ def test_chunks_rebuild_the_payload(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     path = archived(spark, tmp_path, [])
     assert warc.read_records(spark, path).count() == 0
+
+
+def test_missing_ids_and_repeated_rows(spark, tmp_path):
+    long, shared = "long " * 120_000, "shared " * 30
+    rows = [(None, "u", "x"), (None, None, None), (1, "a", long), (1, "a", long), (2, "b", long), (None, "c", shared),
+            (3, "d", shared), (3, "d", shared), (4, None, shared)]
+    path = str(tmp_path / "archive")
+    warc.write_archive(spark.createDataFrame(rows, "record_id long, url string, payload string"), path)
+    found = [(r.record_id, r.url, r.payload_digest, r.payload_bytes, r.refers_to) for r in warc.read_records(spark, path).collect()]
+    due = [(i, u, hashlib.sha256((p or "").encode()).hexdigest(), len(p or ""), {2: 1, 4: 3}.get(i)) for i, u, p in rows]
+    assert sorted(found, key=str) == sorted(due, key=str)
+    heads = [r.archive_id for r in warc.read_chunks(spark, path).where("chunk = 0").collect()]
+    assert len(set(heads)) == len(rows)
