@@ -20,12 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.shared import documents_of, labelled_texts, ready, remainder, slices
+from logtide.llm.shared import documents_of, labelled_texts, ready, remainder, slices, work_table
 from logtide.llm.words import (
     LOWER, NOT_LETTER, U64, distinct_per_text, owners, span_hashes, text_buffer, word_spans)
 
-#: Expressions are counted in this many buckets: the size of every table.
-BUCKETS = 1 << 20
 #: Labelled documents to learn from; one in four of them fits the curve.
 SAMPLE, CALIBRATION = 20_000, 4
 DISCOUNT = 0.75
@@ -35,76 +33,88 @@ TOP = 3
 
 
 def expressions(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each word and, after all words' buckets, of its stem: an array
-    with two rows.  Also each text's first word."""
+    """Hashes of each word and of its stem: an array with two rows.  Also each
+    text's first word."""
     buffer, offsets = text_buffer(column)
     buffer = LOWER[buffer]
     starts, ends, firsts = word_spans(buffer, offsets, NOT_LETTER)
-    shift = U64(64 - 20)
-    words = span_hashes(buffer, starts, ends) >> shift
-    stems = span_hashes(buffer, starts, np.minimum(ends, starts + STEM_BYTES)) >> shift
-    return np.stack([words, stems + U64(BUCKETS)]).astype(np.int64), firsts
+    words = span_hashes(buffer, starts, ends)
+    return np.stack([words, span_hashes(buffer, starts, np.minimum(ends, starts + STEM_BYTES))]), firsts
 
 
-def _rows(kind: int, counts: np.ndarray) -> pa.RecordBatch:
-    at = np.flatnonzero(counts)
+def _rows(stem: int, hashes: np.ndarray, names: list[str]) -> pa.RecordBatch:
+    """How often each hash occurs, in the first of the named columns."""
+    keys, counts = np.unique(hashes, return_counts=True)
+    columns = [pa.array(counts)] + [pa.array(np.zeros(len(keys), np.int64))] * (len(names) - 1)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(at), kind, np.int32)), pa.array(at.astype(np.int32)), pa.array(counts[at].astype(np.int64))],
-        ["kind", "bucket", "n"])
+        [pa.array(np.full(len(keys), stem, np.int32)), pa.array(keys.view(np.int64)), *columns], ["stem", "key", *names])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each expression occurs."""
-    counts = np.zeros(2 * BUCKETS, np.int64)
     for batch in slices(batches):
         found, firsts = expressions(batch["text"])
-        for row in found:
-            distinct, _ = distinct_per_text(row, firsts)
-            np.add.at(counts, distinct, 1)
-    yield _rows(2, counts)
+        for stem, row in enumerate(found):
+            yield _rows(stem, distinct_per_text(row, firsts)[0], ["contexts"])
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each expression occurs in the texts of either label."""
-    counts = np.zeros((2, 2 * BUCKETS), np.int64)
     for batch in slices(batches):
         found, firsts = expressions(batch["text"])
         label = batch["label"].to_numpy()[owners(firsts)]
-        for kind in (0, 1):
-            np.add.at(counts[kind], found[:, label == kind].reshape(-1), 1)
-    for kind in (0, 1):
-        yield _rows(kind, counts[kind])
+        for stem, row in enumerate(found):
+            yield _rows(stem, row[label == 0], ["ordinary", "toxic"])
+            yield _rows(stem, row[label == 1], ["toxic", "ordinary"]).select(["stem", "key", "ordinary", "toxic"])
 
 
-def _table(counts: DataFrame) -> np.ndarray:
-    """Counts by kind and bucket: at most three rows for each bucket."""
-    out = np.zeros((3, 2 * BUCKETS))
-    rows = counts.groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    out[rows["kind"].to_numpy(), rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return out
+#: For words and for stems: rising hashes, their ratios, and the ratio of all other expressions.
+Ratios = list[tuple[np.ndarray, np.ndarray, float]]
 
 
-def likelihood_ratios(counts: np.ndarray) -> np.ndarray:
+def likelihood_ratios(docs: DataFrame, sample: DataFrame) -> Ratios:
     """The logarithm of each expression's probability in toxic texts over that in
-    ordinary ones.  ``counts`` has rows for ordinary, toxic and all texts."""
-    out = np.zeros(counts.shape[1], np.float32)
-    for half in (slice(0, BUCKETS), slice(BUCKETS, None)):  # words, then stems
-        ordinary, toxic, contexts = counts[:, half]
-        shared = (contexts + 1e-3) / (contexts + 1e-3).sum()
-        models = []
-        for own in (ordinary, toxic):
-            total = own.sum()
-            freed = DISCOUNT * np.count_nonzero(own) / total if total else 1.0
-            models.append(np.maximum(own - DISCOUNT, 0) / max(total, 1) + freed * shared)
-        out[half] = np.log(models[1] / models[0])
+    ordinary ones.
+
+    The corpus's counts stay a table that grows with its vocabulary.  Only the
+    expressions of the sample, which is bounded, have ratios of their own: the
+    backoff cancels out for all others.
+    """
+    contexts = work_table(docs.select("text").mapInArrow(_contexts, "stem int, key long, contexts long")
+                          .groupBy("stem", "key").agg(F.sum("contexts").alias("contexts")), "toxicity-contexts")
+    totals = {row.stem: row.n for row in contexts.groupBy("stem").agg(F.sum("contexts").alias("n")).collect()}
+    counts = sample.select("text", "label").mapInArrow(
+        _class_counts, "stem int, key long, ordinary long, toxic long").groupBy("stem", "key").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    table = counts.join(contexts, ["stem", "key"]).toArrow()
+    stems, keys = table["stem"].to_numpy(), table["key"].to_numpy().view(U64)
+    out = []
+    for stem in (0, 1):
+        own = np.flatnonzero(stems == stem)
+        own = own[np.argsort(keys[own])]
+        shared = table["contexts"].to_numpy()[own] / totals.get(stem, 1)
+        models, freed = [], []
+        for name in ("ordinary", "toxic"):
+            seen = table[name].to_numpy()[own]
+            total = seen.sum()
+            freed.append(DISCOUNT * np.count_nonzero(seen) / total if total else 1.0)
+            models.append(np.maximum(seen - DISCOUNT, 0) / max(total, 1) + freed[-1] * shared)
+        out.append((keys[own], np.log(models[1] / models[0]).astype(np.float32), float(np.log(freed[1] / freed[0]))))
     return out
 
 
-def evidence(column: pa.Array, ratios: np.ndarray) -> np.ndarray:
+def _ratio_of(hashes: np.ndarray, keys: np.ndarray, ratios: np.ndarray, other: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(hashes), other)
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return np.where(keys[at] == hashes, ratios[at], other)
+
+
+def evidence(column: pa.Array, ratios: Ratios) -> np.ndarray:
     """Per text: the mean ratio of its expressions, and those of its ``TOP`` most
     telling words (0 where it has fewer)."""
     found, firsts = expressions(column)
-    each = ratios[found].mean(axis=0)
+    each = np.mean([_ratio_of(row, *own) for row, own in zip(found, ratios)], axis=0)
     sizes = np.diff(firsts)
     out = np.zeros((len(sizes), TOP + 1))
     np.add.at(out[:, 0], owners(firsts), each)
@@ -141,10 +151,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ready(docs)
     sample = labelled_texts(docs, labels, "toxic", SAMPLE)
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION)) == 0
-    rows = "kind int, bucket int, n long"
-    counts = _table(docs.select("text").mapInArrow(_contexts, rows).unionByName(
-        sample.where(~apart).select("text", "label").mapInArrow(_class_counts, rows)))
-    ratios = likelihood_ratios(counts)
+    ratios = likelihood_ratios(docs, sample.where(~apart))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

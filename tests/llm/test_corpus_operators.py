@@ -6,11 +6,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from logtide.llm import (
     chat, decontamination, language, near_dedup, packing, quality, quality_rules, secrets, superminhash, toxicity)
+from logtide.llm.words import span_hashes, text_buffer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, label string"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -149,6 +151,19 @@ def test_models_learn(spark):
     assert np.mean(toxic) > 0.9 and np.mean(good) > 0.9
 
 
+def test_rare_words_do_not_share_the_weight_of_toxic_ones(spark):
+    # Two rare words made up for the test; the first one's hash begins with the same 20 bits as that of "vile".
+    names = ["vile", *(f"q{''.join(chr(97 + i // 26 ** k % 26) for k in range(5))}" for i in range(6_000_000))]
+    buffer, offsets = text_buffer(pa.array(names))
+    first = span_hashes(buffer, offsets[:-1], offsets[1:]) >> np.uint64(44)
+    alike = names[1 + int(np.flatnonzero(first[1:] == first[0])[0])]
+    texts = [" ".join(["plain", "text"] * 20 + (["vile"] if i % 3 == 0 else ["mild"])) for i in range(240)]
+    docs = frame(spark, [*texts, f"plain text {alike}", "plain text zzyzx"])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(240)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert scores[240] == pytest.approx(scores[241]) and scores[0] > 0.5 > scores[1]
+
+
 def test_mixed_languages(spark):
     one, two = "the cat and the dog were there with them ", "der hund und die katze waren nicht hier "
     docs = frame(spark, [one * 3, two * 3] * 20, ["en", "de"] * 20)
