@@ -22,11 +22,12 @@ def documents_of(spark: SparkSession, folder: str, table: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``SLICE_BYTES`` of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+           most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``most`` bytes of text."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch[text]).fill_null(0).to_numpy(zero_copy_only=False)
-        group = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+        group = (np.cumsum(sizes, dtype=np.int64) - sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
