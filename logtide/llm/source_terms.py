@@ -29,7 +29,7 @@ LEAST_DOCUMENTS, LISTED = 30, 50
 #: Occurrences added to each term's count before shares are taken.
 SMOOTHING = 5
 #: Bytes of text counted at once, and shares compared at once.
-BATCH_BYTES, CELLS = 8 << 20, 1 << 21
+BATCH_BYTES, CELLS = 8 << 20, 1 << 17
 
 COUNTS = "lang string, source string, term string, n long, docs long"
 
