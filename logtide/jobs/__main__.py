@@ -3,16 +3,18 @@
 Families: ``retail`` (fanout, store, join, affinity, json-fanout), ``trading``
 (top5, ticker-table, session-news, session-enrich, alerts, alerts-stream, cogroup,
 price-bars, holdings, wallclock), ``ingest`` (yelling, beer, beer-stream,
-db-stock-counts) and ``wire`` (decode, share-counts, audit, polls).
+db-stock-counts), ``wire`` (decode, share-counts, audit, polls) and ``live`` (cogroup,
+session-news, session-enrich, join, store, industry-totals).
 """
 
 from __future__ import annotations
 
 import sys
 
-from logtide.jobs import ingest, retail, trading, wire
+from logtide.jobs import ingest, live, retail, trading, wire
 
-FAMILIES = {"retail": retail.main, "trading": trading.main, "ingest": ingest.main, "wire": wire.main}
+FAMILIES = {"retail": retail.main, "trading": trading.main, "ingest": ingest.main, "wire": wire.main,
+            "live": live.main}
 
 
 def main() -> None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.jobs import ingest, retail, trading, wire
+from logtide.jobs import ingest, live, retail, trading, wire
 from logtide.operators import beer as beer_ops
 from logtide.operators import retail as retail_ops
 from logtide.operators import trading as trading_ops
@@ -116,6 +116,30 @@ def txn_polls_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "txn_polls_job", wire.polls)
 
 
+def cogroup_flush_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "cogroup_flush_stream", live.cogroup)
+
+
+def session_news_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "session_news_stream_job", live.session_news)
+
+
+def session_enrich_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "session_enrich_stream_job", live.session_enrich)
+
+
+def retail_join_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "retail_join_stream_job", live.purchase_join)
+
+
+def retail_rewards_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "retail_rewards_stream_job", live.store)
+
+
+def regroup_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "regroup_table_stream", live.industry_totals)
+
+
 def processing_time(spark: SparkSession, folder: str) -> DataFrame:
     """Trades with the record time replaced by the wall clock at processing."""
     use_utc(spark)

@@ -14,7 +14,8 @@ from logtide.plans import ingest as ingest_plans
 from logtide.plans.retail import CORRELATION_WINDOW_SECONDS, OUTER_WINDOW_SECONDS, department_affinity, purchases_over_floor
 from logtide.sources.tables import POSITION, distinct_records, read_table, read_table_stream
 from logtide.streaming import runner
-from logtide.streaming.queries import deduplicated, no_action
+from logtide.streaming.positions import drain_once
+from logtide.streaming.queries import no_action
 
 
 def fanout(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
@@ -22,17 +23,15 @@ def fanout(spark: SparkSession, input_folder: str, output: str, checkpoint: str)
     5.00 keyed by purchase time, patterns and rewards, and pass purchases by the
     security-check employee to the per-row action.  Outputs are written by
     batch id, so a restart from the checkpoint neither loses nor repeats rows."""
-    stream = retail.mask_cards(deduplicated(read_table_stream(spark, input_folder, "purchase_records")))
+    stream = retail.mask_cards(read_table_stream(spark, input_folder, "purchase_records"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         runner.write_batch(purchases_over_floor(batch), f"{output}/purchases", batch_id)
         runner.write_batch(retail.purchase_patterns(batch), f"{output}/patterns", batch_id)
         runner.write_batch(retail.purchase_rewards(batch), f"{output}/rewards", batch_id)
         retail.filter_employee(batch).foreachPartition(no_action)
-        batch.unpersist()
 
-    runner.drain(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint}/fanout"))
+    drain_once(stream, per_batch, f"{output}/seen", f"{checkpoint}/fanout")
     schema = purchases_over_floor(stream).schema
     return runner.read_batches(spark, f"{output}/purchases", schema)
 

@@ -101,14 +101,19 @@ def key_by_customer_masked(purchases: DataFrame) -> DataFrame:
     return masked.select(*POSITION, F.col("customerId").alias("out_key"), *PURCHASE_COLUMNS)
 
 
+def first_match(branches: Sequence[tuple[str, Column]]) -> Column:
+    """The name of the first branch whose condition holds; null when none does."""
+    return F.coalesce(*(F.when(condition, F.lit(name)) for name, condition in branches), F.lit(None).cast("string"))
+
+
+def department_conditions(department: str = "department") -> list[tuple[str, Column]]:
+    """The department branches, each with its condition (ignoring case)."""
+    return [(branch, equals_ignore_case(F.col(department), word)) for branch, word in DEPARTMENT_BRANCHES]
+
+
 def department_branch(department: str = "department") -> Column:
     """First matching branch for a department, ignoring case; null when none."""
-    dept = F.col(department)
-    expr = None
-    for branch, word in DEPARTMENT_BRANCHES:
-        cond = equals_ignore_case(dept, word)
-        expr = F.when(cond, F.lit(branch)) if expr is None else expr.when(cond, F.lit(branch))
-    return expr
+    return first_match(department_conditions(department))
 
 
 def branch_departments(purchases: DataFrame) -> DataFrame:

@@ -187,12 +187,12 @@ def asof_join_news(spark: SparkSession, folder: str) -> DataFrame:
         left_tiebreak=POSITION, right_tiebreak=POSITION, out="news")
 
 
-def session_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions with the industry's news as it stood at the session's end."""
-    sessions = session_count(spark, folder)
+def sessions_with_news(sessions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each session with its industry's news as it stood at the session's end, and a
+    message that states both."""
     keys = ["customerId", "symbol", "industry", "session_start"]
     with_news = joins.asof_latest(
-        sessions, news(spark, folder), left_key="industry", left_time="session_end",
+        sessions, feed, left_key="industry", left_time="session_end",
         right_key="record_key", right_time="record_ts", right_value="value",
         left_tiebreak=keys, right_tiebreak=POSITION, out="news")
     count = F.col("count").cast("string")
@@ -202,9 +202,14 @@ def session_news(spark: SparkSession, folder: str) -> DataFrame:
         *keys, "session_end", "count", "news", "message")
 
 
-def session_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions with current company and customer names."""
-    s = session_count(spark, folder).select(
+def session_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions with the industry's news as it stood at the session's end."""
+    return sessions_with_news(session_count(spark, folder), news(spark, folder))
+
+
+def sessions_with_names(sessions: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Each session with the company and customer names that the lookups hold now."""
+    s = sessions.select(
         "customerId", F.col("symbol").alias("stockTicker"), "industry",
         F.col("session_start").alias("window_start"), F.col("session_end").alias("window_end"),
         F.col("count").alias("summaryCount"))
@@ -213,6 +218,11 @@ def session_enrich(spark: SparkSession, folder: str) -> DataFrame:
         "customerName", "companyName")
 
 
+def session_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions with current company and customer names."""
+    return sessions_with_names(session_count(spark, folder), spark, folder)
+
+
 def price_bars(spark: SparkSession, folder: str, interval: str = market.BAR_INTERVAL) -> DataFrame:
     return market.price_bars(trades(spark, folder, "symbol", "sharePrice", "shares", "transactionTimestamp"),
                              interval)

@@ -19,6 +19,7 @@ from logtide.sources import lookups
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.streaming import runner
 from logtide.streaming.performance import stream_performance
+from logtide.streaming.positions import drain_once
 from logtide.streaming.stateful import (
     stream_alert_ticks,
     stream_asof_news,
@@ -40,9 +41,9 @@ def deduplicated(stream: DataFrame, *extra: str, time_col: str | None = None,
                  delay: str = EVENT_DELAY) -> DataFrame:
     """Drop re-delivered copies, which share the original's position.
 
-    Without a time column every position is remembered (in the state store, on
-    disk), so a record counts once however late it comes.  With one, state is
-    bounded by the watermark, for streams that do not accept later rows anyway.
+    Without a time column every position is remembered in the state store; where
+    micro-batches are handed to a function, ``drain_once`` needs less.  With one,
+    state is bounded by the watermark, for streams that do not accept later rows anyway.
     """
     if time_col is None:
         return stream.dropDuplicates([*extra, *POSITION])
@@ -153,18 +154,21 @@ def tumbling_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- stream-stream joins
 
 def _purchase_sides(spark: SparkSession, folder: str):
-    stream = deduplicated(read_table_stream(spark, folder, "purchase_records"),
-                          time_col="purchaseDate", delay=EVENT_DELAY)
-    coffee, elec = joins.branch_sides(stream)
-    return coffee, elec
+    return purchase_sides(read_table_stream(spark, folder, "purchase_records"))
 
 
-def _stream_interval_join(coffee: DataFrame, elec: DataFrame, window_seconds: int, how: str) -> DataFrame:
+def purchase_sides(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Coffee and electronics purchases of a stream, without copies."""
+    return joins.branch_sides(deduplicated(purchases, time_col="purchaseDate", delay=EVENT_DELAY))
+
+
+def stream_pairs(coffee: DataFrame, elec: DataFrame, window_seconds: int, how: str) -> DataFrame:
+    """Purchases of one customer on both sides at most the window apart."""
     window = F.expr(f"INTERVAL {int(window_seconds)} SECONDS")
     cond = ((coffee["coffee_customerId"] == elec["electronics_customerId"])
             & (elec["electronics_time"] >= coffee["coffee_time"] - window)
             & (elec["electronics_time"] <= coffee["coffee_time"] + window))
-    return joins.pair_columns(coffee.join(elec, cond, how))
+    return coffee.join(elec, cond, how)
 
 
 def interval_join_stream(spark: SparkSession, folder: str, window_seconds: int = 20 * 60) -> DataFrame:
@@ -172,7 +176,7 @@ def interval_join_stream(spark: SparkSession, folder: str, window_seconds: int =
     and join state is dropped once the watermark rules out partners."""
     _start(spark)
     coffee, elec = _purchase_sides(spark, folder)
-    return runner.stream_to_table(spark, _stream_interval_join(coffee, elec, window_seconds, "inner"),
+    return runner.stream_to_table(spark, joins.pair_columns(stream_pairs(coffee, elec, window_seconds, "inner")),
                                   "interval_join_stream")
 
 
@@ -181,7 +185,7 @@ def interval_join_outer_stream(spark: SparkSession, folder: str, window_seconds:
     watermark rules out any partner, never before."""
     _start(spark)
     coffee, elec = _purchase_sides(spark, folder)
-    return runner.stream_to_table(spark, _stream_interval_join(coffee, elec, window_seconds, "full_outer"),
+    return runner.stream_to_table(spark, joins.pair_columns(stream_pairs(coffee, elec, window_seconds, "full_outer")),
                                   "interval_join_outer_stream")
 
 
@@ -260,7 +264,7 @@ def share_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     base = work_dir(spark, "share_volume_stream")
     table = runner.VersionedTable(spark, f"{base}/table", SHARE_TOTALS)
-    stream = deduplicated(read_table_stream(spark, folder, "trade_records"))
+    stream = read_table_stream(spark, folder, "trade_records")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         totals = table.fold(batch_id, lambda previous: fold_share_totals(previous, batch))
@@ -268,7 +272,7 @@ def share_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
         changed = totals.exceptAll(table.latest_before(batch_id))
         runner.write_batch(changed, f"{base}/changes", batch_id)
 
-    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
+    drain_once(stream, fold, f"{base}/seen", f"{base}/ck")
     return table.current()
 
 
@@ -296,12 +300,12 @@ def buy_sell_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     _start(spark)
     base = work_dir(spark, "buy_sell_totals_stream")
     table = runner.VersionedTable(spark, f"{base}/table", BUY_SELL_TOTALS)
-    stream = deduplicated(read_table_stream(spark, folder, "trade_records"))
+    stream = read_table_stream(spark, folder, "trade_records")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         table.fold(batch_id, lambda prev: fold_buy_sell_totals(prev, batch))
 
-    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{base}/ck"))
+    drain_once(stream, fold, f"{base}/seen", f"{base}/ck")
     return table.current()
 
 
@@ -344,7 +348,7 @@ def top_k_stream_run(spark: SparkSession, folder: str, name: str, k: int = tradi
     state = runner.VersionedTable(spark, f"{base}/symbols", SYMBOL_STATE)
     ranks = runner.VersionedTable(spark, f"{base}/ranks", RANKED)
     boards = runner.VersionedTable(spark, f"{base}/leaderboard", LEADERBOARD)
-    stream = deduplicated(read_table_stream(spark, folder, "trade_records"))
+    stream = read_table_stream(spark, folder, "trade_records")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         symbols = state.fold(batch_id, lambda prev: fold_symbol_state(prev, batch))
@@ -354,7 +358,7 @@ def top_k_stream_run(spark: SparkSession, folder: str, name: str, k: int = tradi
         changed = board.join(before, ["industry", "leaderboard"], "left_anti")
         runner.write_batch(changed, f"{base}/changes", batch_id)
 
-    runner.drain(stream.writeStream.foreachBatch(fold).option("checkpointLocation", ck))
+    drain_once(stream, fold, f"{base}/seen", ck)
     return ranks, boards
 
 
@@ -420,13 +424,12 @@ def lookup_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     def enrich(batch: DataFrame, batch_id: int) -> None:
         companies = lookups.latest_values(read_table(spark, folder, "company_feed"))
         clients = lookups.latest_values(read_table(spark, folder, "client_feed"))
-        rows = batch.dropDuplicates(POSITION).select(*POSITION, "symbol", "customerId")
+        rows = batch.select(*POSITION, "symbol", "customerId")
         rows = lookups.lookup_left(rows, companies, "symbol", "companyName")
         rows = lookups.lookup_left(rows, clients, "customerId", "customerName")
         runner.write_batch(rows.select(*out_schema.fieldNames()), f"{base}/out", batch_id)
 
-    runner.drain(deduplicated(stream).writeStream.foreachBatch(enrich)
-                 .option("checkpointLocation", f"{base}/ck"))
+    drain_once(stream, enrich, f"{base}/seen", f"{base}/ck")
     return runner.read_batches(spark, f"{base}/out", out_schema)
 
 
@@ -435,16 +438,14 @@ def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     the purchases, patterns and rewards outputs, each idempotently by batch id."""
     _start(spark)
     base = work_dir(spark, "sink_fanout")
-    stream = retail.mask_cards(deduplicated(read_table_stream(spark, folder, "purchase_records")))
+    stream = retail.mask_cards(read_table_stream(spark, folder, "purchase_records"))
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         runner.write_batch(batch, f"{base}/purchases", batch_id)
         runner.write_batch(retail.purchase_patterns(batch), f"{base}/patterns", batch_id)
         runner.write_batch(retail.purchase_rewards(batch), f"{base}/rewards", batch_id)
-        batch.unpersist()
 
-    runner.drain(stream.writeStream.foreachBatch(fan_out).option("checkpointLocation", f"{base}/ck"))
+    drain_once(stream, fan_out, f"{base}/seen", f"{base}/ck")
     position = ddl_schema("log_partition INT, log_offset BIGINT")
     outs = [runner.read_batches(spark, f"{base}/{name}", position).select(
         F.lit(name).alias("output"), *POSITION) for name in ("purchases", "patterns", "rewards")]
@@ -462,12 +463,12 @@ def sink_foreach(spark: SparkSession, folder: str) -> DataFrame:
     the executors; the rows handed over are also written out and returned."""
     _start(spark)
     base = work_dir(spark, "sink_foreach")
-    stream = retail.filter_employee(deduplicated(read_table_stream(spark, folder, "purchase_records")))
+    stream = retail.filter_employee(read_table_stream(spark, folder, "purchase_records"))
 
     def act(batch: DataFrame, batch_id: int) -> None:
         batch.foreachPartition(no_action)
         runner.write_batch(batch, f"{base}/out", batch_id)
 
-    runner.drain(stream.writeStream.foreachBatch(act).option("checkpointLocation", f"{base}/ck"))
+    drain_once(stream, act, f"{base}/seen", f"{base}/ck")
     return runner.read_batches(spark, f"{base}/out", stream.schema)
 
