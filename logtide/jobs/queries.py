@@ -4,24 +4,23 @@ job's main output."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.jobs import ingest, live, retail, trading, wire
 from logtide.operators import beer as beer_ops
 from logtide.operators import retail as retail_ops
-from logtide.operators import trading as trading_ops
 from logtide.plans import ingest as ingest_plans
 from logtide.plans import retail as retail_plans
-from logtide.plans import trading as trading_plans
 from logtide.schemas import TRADE_COLUMNS
 from logtide.sources import incremental, json_codec
 from logtide.session import ship_package, use_stream_settings, use_utc, work_dir
 from logtide.sources.tables import read_table
 from logtide.streaming.runner import write_once
 
-# Wall-clock alert settings: (interval seconds, threshold percent).
-WALLCLOCK = (10, 0.02)
+# Interval seconds and threshold percent of the alerts that stamp trades on arrival.
 METRICS = (5, 0.05)
 
 
@@ -147,28 +146,19 @@ def processing_time(spark: SparkSession, folder: str) -> DataFrame:
     return trades.withColumn("record_ts", F.current_timestamp())
 
 
-def wall_clock_tick(spark: SparkSession, folder: str, threshold_pct: float,
-                    stamp_wall_clock: bool = False) -> DataFrame:
-    """One wall-clock check over the whole log: every symbol whose latest
-    differential reaches the threshold, stamped with the current time."""
-    snapshot = trading_ops.performance_snapshot(trading_plans.performance(spark, folder))
-    passing = (F.col("priceDifferential") >= threshold_pct) | (F.col("shareDifferential") >= threshold_pct)
-    out = snapshot.where(passing).withColumn("tick", F.current_timestamp())
-    if stamp_wall_clock:
-        out = out.withColumn("lastUpdateSent", F.col("tick"))
-    return out.select("tick", "symbol", *[c for c in snapshot.columns if c != "symbol"])
-
-
 def alerts_processing_time(spark: SparkSession, folder: str) -> DataFrame:
-    return wall_clock_tick(spark, folder, WALLCLOCK[1])
+    """Alerts of two wall-clock ticks, ten seconds apart."""
+    return _run(spark, folder, "alerts_processing_time", trading.wallclock)
 
 
 def stock_performance_wallclock_job(spark: SparkSession, folder: str) -> DataFrame:
-    return wall_clock_tick(spark, folder, WALLCLOCK[1])
+    return _run(spark, folder, "stock_performance_wallclock_job", trading.wallclock)
 
 
 def stock_performance_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return wall_clock_tick(spark, folder, METRICS[1], stamp_wall_clock=True)
+    """Alerts of two ticks five seconds apart, with trades stamped on arrival."""
+    return _run(spark, folder, "stock_performance_metrics_job", partial(
+        trading.wallclock, interval_seconds=METRICS[0], threshold_pct=METRICS[1], stamp_wall_clock=True))
 
 
 def _split_outputs(spark: SparkSession, name: str, df: DataFrame, column: str) -> str:

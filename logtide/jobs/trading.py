@@ -13,6 +13,7 @@ from logtide.plans import trading as plans
 from logtide.sources.tables import read_table_stream
 from logtide.streaming import queries as streams
 from logtide.streaming import runner
+from logtide.streaming.ticks import run_ticks
 from logtide.streaming.wallclock import stream_wallclock_alerts
 
 
@@ -83,15 +84,15 @@ def holdings(spark: SparkSession, input_folder: str, output: str, checkpoint: st
 
 def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
               interval_seconds: int = 10, threshold_pct: float = 0.02,
-              stamp_wall_clock: bool = False) -> DataFrame:
+              stamp_wall_clock: bool = False, ticks: int = 2) -> DataFrame:
     """Alerts on the wall clock: every ``interval_seconds`` each symbol whose
     latest differential reaches the threshold is emitted (10 s at 0.02 %, or
-    the metrics variant, 5 s at 0.05 % with trades stamped on arrival)."""
+    the metrics variant, 5 s at 0.05 % with trades stamped on arrival).  Ends
+    after ``ticks`` intervals; state stays in the checkpoint for the next run."""
     stream = read_table_stream(spark, input_folder, "trade_records")
     alerts_df = stream_wallclock_alerts(stream, interval_seconds, threshold_pct, stamp_wall_clock)
-    writer = (alerts_df.writeStream.format("parquet").option("path", f"{output}/wallclock_alerts")
-              .option("checkpointLocation", f"{checkpoint}/wallclock"))
-    runner.drain(writer)
+    run_ticks(alerts_df.writeStream.format("parquet").option("path", f"{output}/wallclock_alerts")
+              .option("checkpointLocation", f"{checkpoint}/wallclock"), interval_seconds, ticks)
     return runner.read_parquet_or_empty(spark, f"{output}/wallclock_alerts", alerts_df.schema)
 
 

@@ -11,18 +11,23 @@ def run_ticks(writer: DataStreamWriter, interval_seconds: float, ticks: int) ->
     """Start a micro-batch every ``interval_seconds`` and stop after ``ticks`` of them
     have followed the first one, which reads what is there at the start.
 
-    The query stops between micro-batches, so it can be started again from its
-    checkpoint.  Raises if it failed.
+    A micro-batch that has begun by then is done again when the query is next started
+    from its checkpoint.  A query started again makes no ticks before new rows come; it
+    ends after as many idle intervals.  Raises if the query failed.
     """
     query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
-    first = None
+    first, busy = None, time.monotonic()
     try:
         while query.isActive:
             progress = query.lastProgress
             if progress is not None:
                 first = progress["batchId"] if first is None else first
-                if progress["batchId"] >= first + ticks and not query.status["isTriggerActive"]:
+                if progress["batchId"] >= first + ticks:
                     break
+            if query.status["isTriggerActive"]:
+                busy = time.monotonic()
+            elif time.monotonic() - busy > (ticks + 1) * interval_seconds:
+                break
             time.sleep(min(0.2, interval_seconds / 10))
     finally:
         query.stop()
