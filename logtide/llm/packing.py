@@ -59,12 +59,25 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[int, int] = {}
+        self.uses = np.zeros(0, np.int64)
         self.pool, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given words end to end, and where each begins, with the total last."""
+        first = self.ends[entries]
+        size = self.ends[entries + 1] - first
+        total = np.concatenate(([0], np.cumsum(size)))
+        return self.pool[np.arange(total[-1]) + np.repeat(first - total[:-1], size)], total
+
+    def _keep_frequent(self) -> None:
+        """Forget the words used least, so that rare ones don't push out the others."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:self.most_words // 2])
+        keys = np.fromiter(self.known, np.uint64, len(self.known))[kept]
+        self.pool, self.ends = self._ids_of(kept)
+        self.uses = self.uses[kept] // 2
+        self.known = dict(zip(keys.tolist(), range(len(kept))))
+
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         ids: list[list[int]] = []
         for start in range(0, len(words), 4096):
@@ -74,6 +87,7 @@ class TextEncoder:
         ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self.ends = np.concatenate((self.ends, ends))
         self.pool = np.concatenate((self.pool, np.fromiter(chain.from_iterable(ids), np.uint32)))
+        self.uses = np.append(self.uses, np.zeros(len(ids), np.int64))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and each text's first."""
@@ -88,19 +102,17 @@ class TextEncoder:
         ends = np.append(starts[1:], len(buffer))
         hashes, sample, word = np.unique(span_hashes(buffer, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > self.most_words:
-            self._forget()
+            self._keep_frequent()
         keys = hashes.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if new:
             data = memoryview(buffer)
             self._learn([keys[i] for i in new], [str(data[a:b], "utf-8") for a, b in zip(
                 starts[sample[new]].tolist(), ends[sample[new]].tolist())])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[word]
-        first = self.ends[entry]
-        size = self.ends[entry + 1] - first
-        total = np.concatenate(([0], np.cumsum(size)))
-        take = np.arange(total[-1]) + np.repeat(first - total[:-1], size)
-        return self.pool[take], total[np.searchsorted(starts, offsets)]
+        own = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        self.uses[own] += 1
+        ids, total = self._ids_of(own[word])
+        return ids, total[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)

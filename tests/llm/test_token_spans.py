@@ -6,11 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from logtide.llm import token_spans
+from logtide.llm import packing, token_spans
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 SCHEMA = "doc_id long, text string, bundle string, links int, n long"
@@ -90,3 +91,12 @@ def test_rare_stretches_are_forgotten():
 def test_tables_without_tokens(spark, rows):
     found = token_spans.align_tokens(spark.createDataFrame(rows, SCHEMA), *FILES).collect()
     assert [tuple(r) for r in found] == [(1, 0, 0, 0, 0, 0, 0, "")] * len(rows)
+
+
+def test_encoder_that_forgets_rare_words_gives_the_same_ids():
+    few, plain = packing.TextEncoder(FILES[0], most_words=30), Tokenizer.from_file(FILES[0])
+    for start in range(0, 200, 20):
+        texts = [f"often n{i} é{i}, x" for i in range(start, start + 20)]
+        ids, firsts = few.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(firsts[:-1], firsts[1:])] == [
+            plain.encode(t, add_special_tokens=False).ids for t in texts]
