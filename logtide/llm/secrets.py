@@ -37,17 +37,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 KINDS = ("assign", "access", "hex", "random")
 
-#: Encodings in order of inference: name, characters, and the share of equal
-#: pairs among characters of ordinary strings written in it.
+#: Encodings in order of inference: letters and digits used, their number, and the
+#: mean shares of equal pairs and equal triples among those of ordinary strings.
 ENCODINGS = (
-    ("hexadecimal", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16, 0.14),
-    ("base32", re.compile(r"[A-Z2-7]+=*"), 32, 0.075),
-    ("lower-case", re.compile(r"[a-z0-9]+"), 36, 0.075),
-    ("base64", re.compile(r"[A-Za-z0-9+/_-]+=*"), 64, 0.07),
+    ("hexadecimal", re.compile(rb"[0-9a-f]+|[0-9A-F]+"), 16, 0.14, 0.024),
+    ("base32", re.compile(rb"[A-Z2-7]+"), 32, 0.07, 0.007),
+    ("one case", re.compile(rb"[a-z0-9]+|[A-Z0-9]+"), 36, 0.065, 0.0065),
+    ("base64", re.compile(rb"[A-Za-z0-9]+"), 62, 0.055, 0.005),
 )
-#: How often ordinary strings change character class, and how often vowels and
-#: consonants alternate in them.
-CLASS_CHANGE, ALTERNATION = 0.12, 0.62
+#: How often neighbours in ordinary strings differ in character class, and how often
+#: vowels and consonants alternate in them.
+CLASS_CHANGE, ALTERNATION = 0.08, 0.6
+#: A universally unique identifier names a thing and guards nothing.
+IDENTIFIER = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
+#: Fewer neighbouring characters than this tell nothing.
+LEAST_PAIRS = 12
 FALSE_SHARE = 0.01
 #: p-values are counted in steps of a tenth of a power of ten, up to 40 powers.
 STEPS, MOST_STEPS = 10, 400
@@ -74,19 +78,29 @@ def _score(value: float, mean: float, variance: float) -> float:
 
 def randomness(value: str) -> float:
     """Minus the decimal logarithm of the p-value that ordinary writing looks as
-    random as ``value``."""
-    codes = np.frombuffer(value.rstrip("=").encode("ascii"), np.uint8)
-    size = len(codes)
-    _, _, letters, equal = next(x for x in ENCODINGS if x[1].fullmatch(value))
+    random as ``value``.
+
+    Links, paths and names are words and numbers joined by hyphens, slashes and
+    the like, so these marks don't count and the characters beside them are no
+    neighbours.  Nor does a capital that begins a word change the class.
+    """
+    codes = np.frombuffer(IDENTIFIER.sub("-", value).encode("ascii"), np.uint8)
+    kinds = _CLASS[codes]
+    inside = codes[kinds < 3]
+    size = len(inside)
+    near = (kinds[1:] < 3) & (kinds[:-1] < 3)
+    pairs = int(near.sum())
+    if pairs < LEAST_PAIRS:
+        return 0.0
+    _, _, letters, equal, triple = next(x for x in ENCODINGS if x[1].fullmatch(inside.tobytes()))
     # Chi-squared against a uniform alphabet, and what ordinary skew makes of it.
-    chi = letters / size * sum(n * n for n in Counter(codes.tolist()).values()) - size
+    chi = letters / size * sum(n * n for n in Counter(inside.tolist()).values()) - size
     usual = letters * (1 + (size - 1) * equal) - size
-    spread = 2 * letters * letters * equal * (1 - equal) * (size - 1) / size
+    spread = letters * letters * (size - 1) / size * (2 * equal * (1 - equal) + 4 * (size - 2) * (triple - equal * equal))
     uniform = _score(-chi, -usual, spread)
-    kinds = _CLASS[codes]
-    runs = _score(np.count_nonzero(kinds[1:] != kinds[:-1]), (size - 1) * CLASS_CHANGE,
-                  (size - 1) * CLASS_CHANGE * (1 - CLASS_CHANGE))
-    both = (kinds[1:] % 3 > 0) & (kinds[:-1] % 3 > 0)
+    changes = near & (kinds[1:] != kinds[:-1]) & ~((kinds[:-1] == 1) & (kinds[1:] == 2))
+    runs = _score(np.count_nonzero(changes), pairs * CLASS_CHANGE, pairs * CLASS_CHANGE * (1 - CLASS_CHANGE))
+    both = near & (kinds[1:] > 0) & (kinds[:-1] > 0)
     pairs = int(both.sum())
     vowel = _VOWEL[codes]
     serial = 0.0 if not pairs else _score(-np.count_nonzero((vowel[1:] != vowel[:-1]) & both), -pairs * ALTERNATION,
