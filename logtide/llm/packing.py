@@ -1,24 +1,29 @@
 """Pack tokenised documents into fixed windows at a steady mixture of sources.
 
-Documents are dealt by hash into lanes of bounded size.  Within a lane, each
-source is a queue that earns credit in every round in proportion to its share of
-the corpus and sends its next chunk once its credit covers it (deficit
-round-robin).  Credit that is not spent carries over to later windows, and a lane
-opens with what the lanes before it still owed each source.  The chunks form one
-gapless stream, cut into windows; the last, partial window is cut into powers of
-two, so no token of padding is needed.
+Every text becomes chunks of token ids, each with its source's running token
+position over the whole corpus.  The positions of a source are cut into as many
+equal lanes as there are, so each lane holds every source at its share of the
+corpus.  What a lane has too much or too little of a source, less than a chunk,
+the next one makes up.
+
+Within a lane, deficit round-robin fills each window: a source earns credit in
+proportion to its share and sends as many tokens as it has credit for; what is left
+over carries to the next window.  All sources last until the lane's end, whose
+partial window is cut into powers of two, so no token of padding is needed.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,10 +32,14 @@ from logtide.llm.shared import documents_of, ready, slices, work_table
 from logtide.llm.words import span_hashes, text_buffer
 
 WINDOW = 2048
-#: Tokens a source sends at once; a document is cut into such chunks.
-CHUNK = 256
-#: Text in one lane, on average: what one task holds at a time.
-LANE_BYTES = 8 << 20
+#: Tokens of a document that move together from the tokenizer to a lane.
+CHUNK = 2048
+#: Tokens in one lane, on average: what one task holds at a time.
+LANE_TOKENS = 1 << 21
+#: A source with less credit than this waits, so that small ones aren't cut to crumbs.
+LEAST_PIECE = 32
+#: Positions (one a source and task) that are handed to every task; more are joined.
+MOST_BROADCAST = 100_000
 END_OF_DOCUMENT = 1
 
 #: Bytes after a space before which the tokenizer always starts a new piece:
@@ -43,6 +52,7 @@ _LETTER, _PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _PUNCTUATION[list(b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~")] = True  # none that special tokens hold
 
+CHUNKS = "doc_id long, source string, start long, length long, doc_tokens long, ids binary, task long, place long"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, source string")
 
@@ -58,6 +68,7 @@ class TextEncoder:
     def __init__(self, path: str, most_words: int = 1 << 19):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.stored = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.most_words = most_words
         self.known: dict[int, int] = {}
         self.uses = np.zeros(0, np.int64)
@@ -121,85 +132,113 @@ def encoder_for(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def round_robin(queue: np.ndarray, length: np.ndarray, quantum: np.ndarray, opening: np.ndarray) -> np.ndarray:
-    """The order in which deficit round-robin sends chunks.
-
-    ``queue[i]`` and ``length[i]`` describe chunk i; chunks of one queue are sent
-    in the given order.  Queue q starts with credit ``opening[q]`` and earns
-    ``quantum[q]`` a round, so its chunk leaves in the first round in which all
-    it earned covers all it has sent, that chunk included.
+def _tokenizer(path: str):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, task = encoder_for(path), TaskContext.get().partitionId()
+        sent: Counter = Counter()
+        for batch in slices(batches):
+            tokens, firsts = encoder.encode(batch["text"])
+            tokens = np.insert(tokens, firsts[1:], END_OF_DOCUMENT).astype(encoder.stored)
+            firsts = firsts + np.arange(len(firsts))
+            sizes = np.diff(firsts)
+            chunks = -(-sizes // CHUNK)
+            doc = np.repeat(np.arange(len(sizes)), chunks)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(chunks) - chunks, chunks)) * CHUNK
+            length = np.minimum(CHUNK, sizes[doc] - start)
+            source, places = batch["source"].take(pa.array(doc)), []
+            for name, size in zip(source.to_pylist(), length.tolist()):
+                places.append(sent[name])
+                sent[name] += size
+            width, edges = tokens.itemsize, np.append(firsts[doc] + start, len(tokens))
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [
+                None, pa.py_buffer((edges * width).astype(np.int64)), pa.py_buffer(tokens)])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(doc)), source, pa.array(start), pa.array(length), pa.array(sizes[doc]),
+                 ids.cast(pa.binary()), pa.array(np.full(len(doc), task)), pa.array(places, pa.int64())],
+                [field.split()[0] for field in CHUNKS.split(", ")])
+    return tokenize
+
+
+def fill_windows(supply: np.ndarray, windows: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deficit round-robin: which window takes how many tokens from which source.
+
+    ``supply`` holds each source's tokens; ``windows`` are sizes that use them up.
+    Returns the window, source and number of tokens of every contribution, in order.
     """
-    by_queue = np.argsort(queue, kind="stable")
-    sent = np.cumsum(length[by_queue])
-    sizes = np.bincount(queue, length, minlength=len(quantum))
-    sent = sent - np.repeat(np.cumsum(sizes) - sizes, np.bincount(queue, minlength=len(quantum)))
-    q = queue[by_queue]
-    rounds = np.maximum(np.ceil((sent - opening[q]) / quantum[q]), 1)
-    return by_queue[np.lexsort((np.arange(len(q)), q, rounds))]
-
-
-def _pack(lane: int, docs: list, ids: list[np.ndarray], queues: dict) -> pa.RecordBatch:
-    sizes = np.array([len(x) for x in ids])
-    flat = np.concatenate(ids)
-    names = sorted({source for _, source in docs})
-    number = {name: i for i, name in enumerate(names)}
-    share = np.array([queues[name][0] for name in names])
-    opening = np.clip([queues[name][1] for name in names], -CHUNK, CHUNK)
-    chunks = -(-sizes // CHUNK)
-    doc = np.repeat(np.arange(len(docs)), chunks)
-    start = (np.arange(len(doc)) - np.repeat(np.cumsum(chunks) - chunks, chunks)) * CHUNK
-    length = np.minimum(CHUNK, sizes[doc] - start)
-    queue = np.array([number[source] for _, source in docs])[doc]
-    order = round_robin(queue, length, share * WINDOW, opening)
-    doc, start, length = doc[order], start[order], length[order]
-
-    at = np.cumsum(length) - length
-    total = int(length.sum())
-    full = total // WINDOW * WINDOW
-    edges = list(range(0, full, WINDOW)) + [full]
-    edges += [edges[-1] + step for step in np.cumsum([1 << b for b in range(11, -1, -1) if (total - full) >> b & 1]).tolist()]
-    edges = np.array(edges)
-    cuts = np.union1d(at, edges[:-1])
-    chunk = np.searchsorted(at, cuts, side="right") - 1
-    sequence = np.searchsorted(edges, cuts, side="right") - 1
-    piece = np.diff(np.append(cuts, total))
-    doc, start = doc[chunk], start[chunk] + cuts - at[chunk]
-    joined = np.ones(len(cuts), bool)  # pieces that continue the one before are one piece
-    joined[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + piece[:-1]) | (sequence[1:] != sequence[:-1])
-    keep = np.flatnonzero(joined)
+    share, left, credit = supply / supply.sum(), supply.astype(np.int64), np.zeros(len(supply))
+    taken = np.zeros((len(windows), len(supply)), np.int64)
+    for sent, size in zip(taken, windows):
+        credit += share * size
+        order = np.argsort(-credit, kind="stable")
+        due = np.minimum(np.where(credit >= LEAST_PIECE, credit, 0).astype(np.int64), left)[order]
+        due = np.clip(size - (np.cumsum(due) - due), 0, due)
+        # Room that whole tokens or waiting sources leave goes to those owed most.
+        spare = left[order] - due
+        first = np.argsort(due - credit[order], kind="stable")
+        due[first] += np.clip(size - due.sum() - (np.cumsum(spare[first]) - spare[first]), 0, spare[first])
+        sent[order] = due
+        left -= sent
+        credit -= sent
+    window, source = np.nonzero(taken)
+    return window, source, taken[window, source]
+
+
+def _pack(lane: int, chunks: pa.Table) -> pa.Table:
+    """The pieces of one lane; ``chunks`` are sorted by source and position."""
+    length, start = chunks["length"].to_numpy(), chunks["start"].to_numpy()
+    names = chunks["source"].combine_chunks().dictionary_encode()
+    supply = np.bincount(names.indices.to_numpy(), length).astype(np.int64)
+    total = int(supply.sum())
+    windows = [WINDOW] * (total // WINDOW) + [1 << bit for bit in range(10, -1, -1) if total % WINDOW >> bit & 1]
+    sequence, source, size = fill_windows(supply, windows)
+
+    # Each contribution is a range of its source's tokens, which lie end to end.
+    by_source = np.argsort(source, kind="stable")
+    begin = np.empty(len(size), np.int64)
+    begin[by_source] = np.cumsum(size[by_source]) - size[by_source]
+    edges = np.concatenate(([0], np.cumsum(length)))
+    low = np.searchsorted(edges, begin, side="right") - 1
+    count = np.searchsorted(edges, begin + size, side="left") - low
+    own = np.repeat(np.arange(len(size)), count)
+    chunk = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count) + low[own]
+    first = np.maximum(begin[own], edges[chunk])
+    piece = np.minimum((begin + size)[own], edges[chunk + 1]) - first
+    place, sequence = start[chunk] + first - edges[chunk], sequence[own]
+    # A chunk that continues the one before, in the same window, makes one piece with it.
+    fresh = np.ones(len(own), bool)
+    fresh[1:] = (sequence[1:] != sequence[:-1]) | (first[1:] != first[:-1] + piece[:-1]) | (place[1:] == 0) | (
+        place[1:] != place[:-1] + piece[:-1])
+    keep = np.flatnonzero(fresh)
     piece = np.add.reduceat(piece, keep)
-    doc, start, sequence, cuts = doc[keep], start[keep], sequence[keep], cuts[keep]
-    first = (np.cumsum(sizes) - sizes)[doc] + start
-    raw = memoryview(flat.astype("<u4").tobytes())
+    chunk, first, place, sequence = chunk[keep], first[keep], place[keep], sequence[keep]
+
+    raw = memoryview(b"".join(
+        np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
+        for ids, n in zip(chunks["ids"].to_pylist(), length.tolist())))
     crc = [zlib.crc32(raw[4 * a:4 * (a + n)]) for a, n in zip(first.tolist(), piece.tolist())]
-    owner = [docs[i] for i in doc.tolist()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([x[0] for x in owner], pa.int64()), pa.array(start), pa.array(piece), pa.array(crc, pa.int64()),
-         pa.array(sizes[doc]), pa.array((lane << 32) + sequence), pa.array(cuts - edges[sequence]),
-         pa.array([x[1] for x in owner], pa.string())],
-        ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
-
-
-def _packer(path: str):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lane = encoder_for(path), None
-        docs, ids, queues = [], [], {}
-        for batch in slices(batches):
-            tokens, firsts = encoder.encode(batch["text"])
-            columns = [batch[name].to_pylist() for name in ("lane", "doc_id", "source", "share", "opening")]
-            for i, (own, doc_id, source, share, opening) in enumerate(zip(*columns)):
-                if own != lane:
-                    if docs:
-                        yield _pack(lane, docs, ids, queues)
-                    lane, docs, ids, queues = own, [], [], {}
-                if share is not None:
-                    queues[source] = (share, opening)
-                else:
-                    docs.append((doc_id, source))
-                    ids.append(np.append(tokens[firsts[i]:firsts[i + 1]], np.uint32(END_OF_DOCUMENT)))
-        if docs:
-            yield _pack(lane, docs, ids, queues)
-    return pack
+    offset = np.cumsum(piece) - piece - (np.cumsum(windows) - windows)[sequence]
+    owner = chunks.select(["doc_id", "doc_tokens", "source"]).take(pa.array(chunk))
+    return pa.table({
+        "doc_id": owner["doc_id"], "start": place, "length": piece, "ids_crc32": pa.array(crc, pa.int64()),
+        "doc_tokens": owner["doc_tokens"], "sequence_id": (lane << 32) + sequence, "offset": offset,
+        "source": owner["source"]})
+
+
+def _pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lane, held = None, []
+    for batch in batches:
+        lanes = batch["lane"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(lanes)) + 1).tolist(), len(lanes)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a == b:
+                continue
+            if held and lanes[a] != lane:
+                yield from _pack(lane, pa.Table.from_batches(held)).to_batches()
+                held = []
+            lane = int(lanes[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield from _pack(lane, pa.Table.from_batches(held)).to_batches()
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -211,35 +250,29 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``sequence_id``, ``offset`` (in the sequence, gapless from 0) and ``source``.
     Each document ends with token 1; a null or empty text is that token alone.
     A null source is a source of its own, named by the empty text.  Repeated rows
-    are packed as often as they occur.  All sequences are full but for the last
-    ones of a lane, whose lengths are powers of two.  ``tokenizer_path`` must be
-    readable on every executor.
+    and rows without an id are packed as often as they occur.  All sequences are
+    full but for the last ones of a lane, whose lengths are powers of two.
+    ``tokenizer_path`` must be readable on every executor.
     """
     ready(docs)
-    source = F.coalesce("source", F.lit(""))
-    sizes = work_table(docs.select("doc_id", source.alias("source"), F.coalesce(
-        F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")), "packing-sizes")
-    total, rows = sizes.agg(F.sum("bytes"), F.count("*")).first()
-    total = (total or 0) + rows  # a document has its end, whatever its text
-    lanes = -(-total // LANE_BYTES) or 1
-    lane = F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).alias("lane")
-
-    supply = sizes.groupBy("source", lane).agg((F.sum("bytes") + F.count("*")).alias("bytes"))
-    so_far = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = work_table(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("source")).mapInArrow(
+            _tokenizer(tokenizer_path), CHUNKS), "packing-chunks")
+    supply = work_table(chunks.groupBy("source", "task").agg(F.sum("length").alias("tokens")), "packing-supply")
+    tokens, parts = supply.agg(F.sum("tokens"), F.count("*")).first()
+    lanes = -(-(tokens or 0) // LANE_TOKENS) or 1
+
     whole = Window.partitionBy("source")
-    share = F.sum("bytes").over(whole) / F.lit(float(max(total, 1)))
-    # A token is about four bytes; lanes are even, so their order gives what was due.
-    queues = supply.select(
-        "lane", "source", share.alias("share"),
-        ((F.sum("bytes").over(whole) * F.col("lane") / F.lit(lanes)
-          - F.coalesce(F.sum("bytes").over(so_far), F.lit(0))) / 4).alias("opening"))
-    rows = queues.select("lane", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"),
-                         "source", "share", "opening").unionByName(
-        docs.select(lane, F.col("doc_id").cast("long").alias("doc_id"), "text", source.alias("source"),
-                    F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("opening")))
-    dealt = rows.repartition("lane").sortWithinPartitions(
-        "lane", F.col("share").isNull(), F.xxhash64("doc_id"), "doc_id")
-    return dealt.mapInArrow(_packer(tokenizer_path), PIECES)
+    before = whole.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    positions = supply.select("source", "task", F.sum("tokens").over(whole).alias("of"),
+                              F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
+    # A key of the join is one source in one task's output, so none is hot.
+    placed = chunks.join(F.broadcast(positions) if parts <= MOST_BROADCAST else positions, ["source", "task"])
+    position = F.col("before") + F.col("place")
+    lane = F.least(F.floor(position / F.col("of") * lanes), F.lit(lanes - 1)).cast("long")
+    return placed.select(
+        lane.alias("lane"), position.alias("position"), "doc_id", "source", "start", "length", "doc_tokens", "ids"
+    ).repartition("lane").sortWithinPartitions("lane", "source", "position").mapInArrow(_pack_lanes, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

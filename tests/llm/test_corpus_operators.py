@@ -95,10 +95,29 @@ def test_packing_is_whole_and_gapless(spark):
     assert packing.pack_documents(frame(spark, ["x"]).where("doc_id < 0"), TOKENIZER).count() == 0
 
 
-def test_round_robin_keeps_the_mixture():
-    queue, length = np.repeat([0, 1], [300, 100]), np.full(400, 256)
-    order = packing.round_robin(queue, length, np.array([1536.0, 512.0]), np.zeros(2))
-    assert all(abs(queue[order][:n].sum() - n / 4) <= 3 for n in range(1, 401))
+def test_every_window_holds_the_target_mixture():
+    pick = np.random.default_rng(2)
+    supply = np.append(pick.integers(50_000, 90_000, 19), 700_000)
+    total = int(supply.sum())
+    windows = [packing.WINDOW] * (total // packing.WINDOW) + [total % packing.WINDOW]
+    window, source, size = packing.fill_windows(supply, windows)
+    taken = np.zeros((len(windows), 20), int)
+    taken[window, source] = size
+    assert (taken.sum(axis=0) == supply).all() and (taken.sum(axis=1) == windows).all()
+    assert abs(taken[:-1] - supply / total * packing.WINDOW).max() <= 20
+
+
+def test_lanes_hold_every_source_at_its_share(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_TOKENS", 1 << 15)
+    # One source has a third of all text, another a single very long document; many rows have no id.
+    rows = [(i if i % 3 else None, " ".join(words(200, i)), "hot" if i % 3 == 0 else f"s{i % 7}") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (999, " ".join(words(20_000, 1)), "long")], "doc_id long, text string, source string")
+    found = packing.pack_documents(docs.repartition(4), TOKENIZER).toPandas()
+    full = found[found.groupby("sequence_id").length.transform("sum") == packing.WINDOW]
+    share = found.groupby("source").length.sum() / found.length.sum()
+    mixed = full.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    assert found.sequence_id.floordiv(1 << 32).nunique() > 4
+    assert (mixed / packing.WINDOW - share).abs().max().max() < 0.08
 
 
 def test_secrets(spark):
