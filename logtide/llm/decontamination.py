@@ -41,6 +41,8 @@ SAMPLES = WALKS * len(READS)
 REACH = max(READS)
 #: Shorter items would be found by chance if edits were allowed: only exact copies count.
 LEAST_BYTES = 16
+#: Shorter items say nothing about where a document comes from.
+TELLING_BYTES = 40
 #: Items of about one length, and edited copies of each, on which recall is measured.
 TRIAL_ITEMS, TRIAL_COPIES = 64, 8
 #: Benchmark text searched for in one pass over the documents; more takes more passes.
@@ -335,39 +337,67 @@ def _tries(index: PassageIndex, buffer: np.ndarray, offsets: np.ndarray, codes:
     return tries[index.plausible(codes, tries[:, 0], tries[:, 2])].tolist()
 
 
+def passages_in(texts: pa.Array, index: PassageIndex | None, short: ShortIndex) -> list[tuple[int, ...]]:
+    """Text's number, item, start, end and distance of every match, in order."""
+    raw, offsets = text_buffer(texts)
+    buffer = np.concatenate((_PLAIN[raw], np.zeros(REACH, np.uint8)))
+    found = set()
+    done: dict[tuple[int, int], int] = {}
+    codes, before = characters(buffer)
+    edges = before[offsets]
+    for item_id, a, b in short.matches(buffer[:len(raw)], offsets):
+        own = int(np.searchsorted(offsets, a, side="right")) - 1
+        found.add((own, item_id, int(before[a] - edges[own]), int(before[b] - edges[own]), 0))
+    for which, own, where in (_tries(index, buffer, offsets, codes, before) if index else ()):
+        if where <= done.get((which, own), -1):
+            continue
+        item_id, passage = index.items[which]
+        # Twice the slack, so that the window also serves the candidates close to this one.
+        size, slack = len(passage), int(index.most[which]) + 1
+        low = max(int(edges[own]), where - 2 * slack)
+        high = min(int(edges[own + 1]), where + size + 2 * slack)
+        a, b = np.searchsorted(before, (low + 1, high + 1)) - 1
+        place = locate(passage, buffer[a:b].tobytes().decode())
+        done[which, own] = where + (size if place else slack)
+        if place:
+            start = low - int(edges[own])
+            found.add((own, item_id, start + place[0], start + place[1], place[2]))
+    return sorted(found, key=str)
+
+
 def _search(index: PassageIndex | None, short: ShortIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            raw, offsets = text_buffer(batch["text"])
-            buffer = np.concatenate((_PLAIN[raw], np.zeros(REACH, np.uint8)))
-            ids, found = batch["doc_id"].to_pylist(), []
-            done: dict[tuple[int, int], int] = {}
-            codes, before = characters(buffer)
-            edges = before[offsets]
-            for item_id, a, b in short.matches(buffer[:len(raw)], offsets):
-                own = int(np.searchsorted(offsets, a, side="right")) - 1
-                found.append((ids[own], item_id, int(before[a] - edges[own]), int(before[b] - edges[own]), 0))
-            for which, own, where in (_tries(index, buffer, offsets, codes, before) if index else ()):
-                if where <= done.get((which, own), -1):
-                    continue
-                item_id, passage = index.items[which]
-                # Twice the slack, so that the window also serves the candidates close to this one.
-                size, slack = len(passage), int(index.most[which]) + 1
-                low = max(int(edges[own]), where - 2 * slack)
-                high = min(int(edges[own + 1]), where + size + 2 * slack)
-                a, b = np.searchsorted(before, (low + 1, high + 1)) - 1
-                place = locate(passage, buffer[a:b].tobytes().decode())
-                done[which, own] = where + (size if place else slack)
-                if place:
-                    start = low - int(edges[own])
-                    found.append((ids[own], item_id, start + place[0], start + place[1], place[2]))
-            found = sorted(set(found), key=str)
+            found = passages_in(batch["text"], index, short)
+            own = batch["doc_id"].take(pa.array([row[0] for row in found], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[i] for row in found], pa.int64()) for i in range(5)],
+                [own, *(pa.array([row[i] for row in found], pa.int64()) for i in range(1, 5))],
                 ["doc_id", "item_id", "start", "end", "distance"])
     return search
 
 
+def _drop(index: PassageIndex | None, short: ShortIndex):
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[row[0] for row in passages_in(batch["text"], index, short)]] = False
+            yield batch.filter(pa.array(clean))
+    return drop
+
+
+def _indexes(benchmark: DataFrame, least: int = 1) -> Iterator[tuple[PassageIndex | None, ShortIndex]]:
+    """The benchmark's items of at least ``least`` bytes, in blocks of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.trim("text").alias("text")).where(
+        F.octet_length("text") >= least).distinct()
+    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
+    for number in range(passes):
+        block = [(r.item_id, _PLAIN[np.frombuffer(r.text.encode(), np.uint8)].tobytes().decode())
+                 for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
+        if block:
+            long = [x for x in block if len(x[1].encode()) >= LEAST_BYTES]
+            yield PassageIndex(long) if long else None, ShortIndex([x for x in block if len(x[1].encode()) < LEAST_BYTES])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the benchmark's items in the documents' whole texts.
 
@@ -378,22 +408,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing.  Items under ``LEAST_BYTES`` bytes are found where they stand unedited
     between word borders.
     """
-    spark = ready(docs)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.trim("text").alias("text")).where(
-        F.octet_length("text") > 0).distinct()
-    passes = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
+    found = ready(docs).createDataFrame([], MATCHES)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = spark.createDataFrame([], MATCHES)
-    for number in range(passes):
-        block = [(r.item_id, _PLAIN[np.frombuffer(r.text.encode(), np.uint8)].tobytes().decode())
-                 for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
-        if block:
-            long = [x for x in block if len(x[1].encode()) >= LEAST_BYTES]
-            short = [x for x in block if len(x[1].encode()) < LEAST_BYTES]
-            found = found.union(docs.mapInArrow(_search(PassageIndex(long) if long else None, ShortIndex(short)), MATCHES))
+    for index in _indexes(benchmark):
+        found = found.union(docs.mapInArrow(_search(*index), MATCHES))
     return found
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no item of the benchmark, unchanged.
+
+    Each row is judged by its own text, so missing and repeated ids don't matter.
+    Items under ``TELLING_BYTES`` bytes are answers and names that documents hold for
+    reasons of their own, and remove nothing.
+    """
+    ready(docs)
+    schema = docs.schema
+    for index in _indexes(benchmark, TELLING_BYTES):
+        docs = docs.mapInArrow(_drop(*index), schema)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage that occurs in a document."""
     return find_passages(documents_of(spark, folder), documents_of(spark, folder, "benchmark"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.shared import components, documents_of, ready, slices, work_table
+from logtide.llm.shared import components, documents_of, free_name, ready, slices, work_table
 from logtide.llm.superminhash import signatures
 from logtide.llm.words import (
     LOWER, U64, distinct_per_text, mix, shingle_hashes, span_hashes, text_buffer, word_spans)
@@ -164,6 +164,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns.
+
+    Rows are told apart by themselves and not by ``doc_id``: of rows that repeat, and
+    of copies without an id, one stays as well, and different texts under one id are
+    judged each on its own.  Texts without words all stay.
+    """
+    row = free_name(docs, "row_number")
+    # Written once, so that every later step sees the same numbers.
+    rows = work_table(docs.withColumn(row, F.monotonically_increasing_id()), "near-rows")
+    repeats = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), percent).where(~F.col("kept"))
+    return rows.join(repeats.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate group at a similarity of 0.85."""
     return near_duplicates(documents_of(spark, folder), 85)

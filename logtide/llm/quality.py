@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from logtide.llm.quality_rules import measures
-from logtide.llm.shared import documents_of, labelled_texts, ready, remainder, slices, work_table
+from logtide.llm.shared import documents_of, free_name, labelled_texts, ready, remainder, slices, work_table
 from logtide.llm.words import owners, span_hashes, text_buffer, word_spans
 
 #: Labelled documents to learn from.
@@ -52,22 +52,22 @@ def statistics(column: pa.Array) -> list[np.ndarray]:
             repeats / np.maximum(words, 1), share(echo, firsts, words)]
 
 
-def _describe(keep: list[str]):
+def _describe(keep: list[str], found: str):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [*(batch[name] for name in keep), pa.StructArray.from_arrays(
-                    list(map(pa.array, statistics(batch["text"]))), list(STATISTICS))], [*keep, "found"])
+                    list(map(pa.array, statistics(batch["text"]))), list(STATISTICS))], [*keep, found])
     return describe
 
 
-def with_statistics(docs: DataFrame, *keep: str) -> DataFrame:
-    """Columns ``keep`` and, in the struct ``found``, the statistics of ``text``;
-    one row per row."""
+def with_statistics(docs: DataFrame, *keep: str, found: str = "found") -> DataFrame:
+    """Columns ``keep`` and, in the struct named ``found``, the statistics of
+    ``text``; one row per row."""
     columns = list(dict.fromkeys((*keep, "text")))
-    schema = StructType([docs.schema[name] for name in keep] + [StructField("found", StructType(
+    schema = StructType([docs.schema[name] for name in keep] + [StructField(found, StructType(
         [StructField(name, DoubleType()) for name in STATISTICS]))])
-    return docs.select(*columns).mapInArrow(_describe(list(keep)), schema)
+    return docs.select(*columns).mapInArrow(_describe(list(keep), found), schema)
 
 
 def tree_rules(node, path: Rule = ()) -> Iterator[Rule]:
@@ -81,9 +81,9 @@ def tree_rules(node, path: Rule = ()) -> Iterator[Rule]:
         yield from tree_rules(node.rightChild(), (*path, (name, False, limit)))
 
 
-def rule_column(rule: Rule) -> Column:
-    """1 where all of the rule's conditions on ``found`` hold, else 0."""
-    return reduce(Column.__and__, [F.col("found")[name] <= limit if below else F.col("found")[name] > limit
+def rule_column(rule: Rule, found: str = "found") -> Column:
+    """1 where all of the rule's conditions on the struct ``found`` hold, else 0."""
+    return reduce(Column.__and__, [F.col(found)[name] <= limit if below else F.col(found)[name] > limit
                                    for name, below, limit in rule]).cast("double")
 
 
@@ -104,16 +104,16 @@ def fit_rules(sample: DataFrame) -> tuple[float, dict[Rule, float]]:
     return lasso.intercept, {rule: float(w) for rule, w in zip(rules, lasso.coefficients) if w}
 
 
-def score_column(intercept: float, weights: dict[Rule, float]) -> Column:
-    total = reduce(Column.__add__, [rule_column(rule) * weight for rule, weight in weights.items()], F.lit(intercept))
+def score_column(intercept: float, weights: dict[Rule, float], found: str = "found") -> Column:
+    total = reduce(Column.__add__, [rule_column(rule, found) * weight for rule, weight in weights.items()], F.lit(intercept))
     return 1 / (1 + F.exp(-total))
 
 
-def fitted_score(docs: DataFrame, labels: DataFrame) -> Column:
-    """The score as an expression on ``found``, learned from ``labels`` alone."""
+def fitted_score(docs: DataFrame, labels: DataFrame, found: str = "found") -> Column:
+    """The score as an expression on the struct ``found``, learned from ``labels`` alone."""
     ready(docs)
     sample = with_statistics(labelled_texts(docs, labels, "quality", SAMPLE), "label")
-    return score_column(*fit_rules(work_table(sample, "quality-sample")))
+    return score_column(*fit_rules(work_table(sample, "quality-sample")), found)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -129,9 +129,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def filter_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``ACCEPTED`` or more, unchanged."""
-    score = fitted_score(docs, labels)
-    return with_statistics(docs, *docs.columns).where(score >= ACCEPTED).select(docs.columns)
+    """The rows of ``docs`` whose text scores ``ACCEPTED`` or more, unchanged.
+    Repeated rows and rows without an id are judged like any other."""
+    found = free_name(docs, "found")
+    score = fitted_score(docs, labels, found)
+    return with_statistics(docs, *docs.columns, found=found).where(score >= ACCEPTED).select(docs.columns)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

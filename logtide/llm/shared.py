@@ -44,6 +44,14 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def rows_at_once(spark: SparkSession, most: int) -> Iterator[None]:
     """Read and hand over at most ``most`` rows at a time in the jobs run inside, for
