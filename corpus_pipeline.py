@@ -4,6 +4,9 @@ Every stage is a function of ``(spark, docs, folder)``.  ``folder`` holds the
 ``labels`` and ``benchmark`` tables.  All stages but the last return the columns
 of ``documents``; each one's rows are written as Parquet before the next reads
 them, so a stage can be run again on its own.
+
+Stages judge each row by its own text: rows may repeat, lack any value or carry
+further columns.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.decontamination import find_passages
-from logtide.llm.near_dedup import near_duplicates
+from logtide.llm.decontamination import without_passages
+from logtide.llm.near_dedup import without_near_duplicates
 from logtide.llm.packing import pack_documents
 from logtide.llm.quality import filter_quality
 from logtide.llm.secrets import redact_secrets
@@ -22,20 +25,18 @@ from logtide.llm.shared import documents_of, work_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept; a null text is judged as an empty one."""
     return filter_quality(docs, documents_of(spark, folder, "labels"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    repeats = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group; of repeated rows one stays too."""
+    return without_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    leaks = find_passages(docs, documents_of(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark passage; very short items don't count."""
+    return without_passages(docs, documents_of(spark, folder, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of full length, mixed from all sources."""
+    """Token sequences of full length, mixed from all sources; a null text is its end token."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
