@@ -5,11 +5,16 @@ if any, whether a blank line precedes it, whether it asks a question and how lon
 it is.  A hidden Markov model has a state for the first and for the further lines
 of each role's turns.  Its most likely path (Viterbi) gives every line a role,
 also where markers are missing, unusual or part of what somebody says.
+
+A word before a colon is a speaker only if it is a known one, or a name that the chat
+repeats and that takes a role nobody known has.  Any other such word ("Warning:") is
+part of what is said, and stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,32 +68,49 @@ def _model() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _START, _MOVES, _MARKS = _model()
 
 
-def _marker(line: str) -> tuple[int, int]:
-    """The kind of marker at the start of a line, and where the words after it begin."""
+def _marker(line: str) -> tuple[str | None, int]:
+    """The lower-case word that marks the start of a line, and where the words after it begin."""
     found = MARKER.match(line)
-    if not found:
-        return NO_MARKER, 0
-    return _ROLE_OF.get(next(filter(None, found.groups())).lower(), NAMED), found.end()
+    return (next(filter(None, found.groups())).lower(), found.end()) if found else (None, 0)
+
 
+def speakers(marks: list[str | None]) -> dict[str, int]:
+    """The role of every word that names a speaker, given the marks of a chat's lines.
+
+    The user's and the assistant's roles, where no known word takes them, go to the
+    names repeated most, in the order in which they first speak.  With fewer such
+    names than free roles none is a speaker.
+    """
+    counts = Counter(mark for mark in marks if mark)
+    known = {mark: _ROLE_OF[mark] for mark in counts if mark in _ROLE_OF}
+    free = [role for role in (1, 2) if role not in known.values()]
+    repeated = [name for name, count in counts.most_common() if count > 1 and name not in known][:len(free)]
+    if len(repeated) == len(free):
+        known |= zip(sorted(repeated, key=marks.index), free)
+    return known
 
-def line_states(lines: list[str], blank_before: list[bool]) -> np.ndarray:
-    """The most likely state of every line."""
-    kinds = np.array([_marker(line)[0] for line in lines])
+
+def line_scores(kinds: np.ndarray, lines: list[str], blank_before: list[bool]) -> np.ndarray:
+    """The logarithm of each line's probability in every state."""
     asks = np.array([line.rstrip().endswith("?") for line in lines])[:, None]
     sizes = np.array([len(line) for line in lines], float)[:, None]
     blank = np.array(blank_before)[:, None]
     typical, question = np.tile(LENGTH, 2), np.tile(ASKS, 2)
     gap = np.repeat(AFTER_BLANK, 3)
-    seen = (_MARKS[:, kinds].T - np.minimum(sizes, 2000) / typical - np.log(typical)
+    return (_MARKS[:, kinds].T - np.minimum(sizes, 2000) / typical - np.log(typical)
             + np.log(np.where(asks, question, 1 - question)) + np.log(np.where(blank, gap, 1 - gap)))
-    best, back = _START + seen[0], np.zeros((len(lines), 6), np.int8)
-    for i in range(1, len(lines)):
+
+
+def likeliest_path(seen: np.ndarray) -> np.ndarray:
+    """The most likely state of every line (Viterbi)."""
+    best, back = _START + seen[0], np.zeros((len(seen), 6), np.int8)
+    for i in range(1, len(seen)):
         ways = best[:, None] + _MOVES
         back[i] = ways.argmax(axis=0)
         best = ways.max(axis=0) + seen[i]
-    states = np.empty(len(lines), np.int8)
+    states = np.empty(len(seen), np.int8)
     states[-1] = best.argmax()
-    for i in range(len(lines) - 1, 0, -1):
+    for i in range(len(seen) - 1, 0, -1):
         states[i - 1] = back[i, states[i]]
     return states
 
@@ -105,11 +127,14 @@ def parse_transcript(text: str) -> list[tuple[str, str]]:
             gap.append(line)
     if not lines:
         return []
+    marks, after = zip(*map(_marker, lines))
+    roles = speakers(list(marks))
+    kinds = np.array([roles.get(mark, NAMED) if mark else NO_MARKER for mark in marks])
+    states = likeliest_path(line_scores(kinds, lines, blank_before)).tolist()
     turns: list[tuple[str, list[str]]] = []
-    for line, state, blank in zip(lines, line_states(lines, blank_before).tolist(), blank_before):
+    for line, state, kind, at, blank in zip(lines, states, kinds.tolist(), after, blank_before):
         if state < 3:
-            kind, at = _marker(line)
-            turns.append((ROLES[state], [line[at:] if kind != NO_MARKER else line]))
+            turns.append((ROLES[state], [line[at:] if kind == state else line]))
         else:
             turns[-1][1].extend(["", line] if blank else [line])
     return [(role, "\n".join(words).strip()) for role, words in turns]
@@ -135,6 +160,8 @@ def format_chats(transcripts: DataFrame) -> DataFrame:
     Returns a row per turn: ``conv_id``, ``turn`` (from 0), ``role``, ``text``
     (without its marker) and ``rendered`` (the turn in canonical form; a chat is
     its turns' forms in order).  A null, empty or blank transcript has no turns.
+    Repeated rows are parsed each on their own.  A transcript is parsed whole, in
+    memory that grows with its lines.
     """
     ready(transcripts)
     return transcripts.select(F.col("conv_id").cast("long").alias("conv_id"), "transcript").mapInArrow(
