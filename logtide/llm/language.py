@@ -3,8 +3,8 @@
 Each language is a distribution over four-byte grams, learned from labelled
 texts.  A document's words each have a likelihood under every language;
 expectation-maximisation finds the proportions in which the languages make the
-document most likely.  The set of languages is the one, among the most prominent
-one, two and three, with the best likelihood after a penalty for each language.
+document most likely.  The set of languages starts with the most prominent one and
+takes in the next as long as the likelihood, after a penalty for each, still rises.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ BUCKETS = 1 << 16
 #: Labelled documents to learn from, and the most languages told apart.
 SAMPLE, MOST_LANGUAGES = 20_000, 200
 STEPS = 6
-MOST_MIXED = 3
 #: Added to every count, so that an unseen gram is unlikely but possible.
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -97,12 +96,14 @@ def proportions(column: pa.Array, table: np.ndarray) -> np.ndarray:
     sizes = np.diff(firsts)
     shares, _ = mixtures(likely, firsts, np.ones((len(sizes), table.shape[1]), np.float32), STEPS)
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1, kind="stable")
-    best = np.full(len(sizes), -np.inf)
-    for count in range(1, min(MOST_MIXED, table.shape[1]) + 1):
+    best, better = np.full(len(sizes), -np.inf), np.ones(len(sizes), bool)
+    for count in range(1, table.shape[1] + 1):
         found, reached = mixtures(likely, firsts, (rank < count).astype(np.float32), STEPS // 2 if count > 1 else 0)
         # Half the logarithm of the number of words for each further language.
         reached = reached - (count - 1) * np.log(sizes + 1) / 2
-        better = reached > best
+        better &= reached > best
+        if not better.any():
+            break
         best[better] = reached[better]
         out[with_words[better]] = found[better]
     return out

@@ -193,6 +193,15 @@ def test_mixed_languages(spark):
     assert found[2].languages == ["en", "de"] and found[0].languages == ["en"]
 
 
+def test_a_text_may_hold_any_number_of_languages(spark):
+    # Five languages made up for the test, each with letters of its own.
+    texts = [" ".join("".join(random.Random(f"{i}{k}").choices("abcdefghijklmnopqrstuvwxy"[5 * i:5 * i + 5], k=6))
+                      for k in range(40)) for i in range(5)]
+    names, table = language.learn_languages(frame(spark, texts * 8, [f"l{i}" for i in range(5)] * 8))
+    found = language.predict_languages(frame(spark, [" ".join(texts)]), names, table).first()
+    assert sorted(found.languages) == names
+
+
 def test_passages_with_edits(spark):
     item = " ".join(words(40, 5, 9999))
     edited = item.replace(item[50:53], "Q", 1).upper()
