@@ -115,6 +115,14 @@ def txn_polls_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "txn_polls_job", wire.polls)
 
 
+def txn_catchup_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "txn_catchup_job", wire.catch_up)
+
+
+def session_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "session_corrections_job", trading.session_corrections)
+
+
 def cogroup_flush_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "cogroup_flush_stream", live.cogroup)
 

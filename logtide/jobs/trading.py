@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.jobs.common import job_arguments, job_session, print_labelled, write_table
+from logtide.operators import trading as operators
 from logtide.plans import trading as plans
 from logtide.sources.tables import read_table_stream
 from logtide.streaming import queries as streams
@@ -82,6 +83,19 @@ def holdings(spark: SparkSession, input_folder: str, output: str, checkpoint: st
     return _batch_job(plans.client_holdings(spark, input_folder), spark, output, "holdings", False)
 
 
+def session_corrections(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Count sessions of the trades that came in time, set late trades aside, and
+    correct the stored sessions by them.  Returns the corrections."""
+    raw = plans.raw_trades(spark, input_folder)
+    flagged = write_table(operators.late_flags(raw, keep=raw.columns), f"{output}/flagged")
+    late = write_table(flagged.where("late").drop("late"), f"{output}/late")
+    on_time = flagged.where(~F.col("late")).drop("late")
+    live = write_table(operators.session_counts(on_time), f"{output}/sessions")
+    corrections = write_table(operators.session_corrections(live, on_time, late), f"{output}/corrections")
+    write_table(operators.corrected_sessions(live, corrections), f"{output}/sessions")
+    return corrections
+
+
 def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
               interval_seconds: int = 10, threshold_pct: float = 0.02,
               stamp_wall_clock: bool = False, ticks: int = 2) -> DataFrame:
@@ -99,7 +113,7 @@ def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: s
 JOBS = {"top5": top5, "ticker-table": ticker_table, "session-news": session_news,
         "session-enrich": session_enrich, "alerts": alerts, "alerts-stream": alerts_stream,
         "cogroup": cogroup, "price-bars": price_bars, "holdings": holdings,
-        "wallclock": wallclock}
+        "session-corrections": session_corrections, "wallclock": wallclock}
 
 
 def main(argv: list[str] | None = None) -> None:

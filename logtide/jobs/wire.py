@@ -12,7 +12,7 @@ from logtide import storage
 from logtide.jobs.common import job_arguments, job_session, write_table
 from logtide.operators.ingest import rename_db_rows
 from logtide.schemas import ddl_schema
-from logtide.sources.incremental import new_mark, rows_above
+from logtide.sources.incremental import CatchUp, new_mark, rows_above
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.sources.wire import decode_messages, json_text, number_bytes, whole_number
 from logtide.streaming import runner
@@ -120,7 +120,38 @@ def polls(spark: SparkSession, input_folder: str, output: str, checkpoint: str)
         (F.col("mark").isNull() | (F.col("TXN_ID") > F.col("mark"))).alias("ingested"))
 
 
-JOBS = {"decode": decode, "share-counts": share_counts, "audit": audit, "polls": polls}
+def catch_up(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
+             give_up_after: int | None = None) -> DataFrame:
+    """Poll a growing table once per poll number and take in every row exactly once,
+    those committed late below the saved id too.
+
+    Tells for each later row whether it was ``known`` already, ``new``, or ``late`` and
+    after how many polls (``given up`` beyond ``give_up_after``).
+    """
+    first = read_table(spark, input_folder, "txn_rows")
+    later = read_table(spark, input_folder, "txn_later")
+    numbers = [r[0] for r in later.select("poll_no").distinct().orderBy("poll_no").collect()]
+    reader = CatchUp(spark, f"{checkpoint}/catch-up", give_up_after)
+    for number in [min(numbers, default=2) - 1, *numbers]:
+        arrived = later.where(F.col("poll_no") <= number).drop("poll_no")
+        reader.poll(first.unionByName(arrived), number, f"{output}/ingested")
+    marks = [(poll, mark) for poll, mark in sorted(reader.marks().items()) if mark is not None]
+    earlier = spark.createDataFrame([(n, sum(poll < n for poll, _ in marks)) for n in numbers], "poll_no INT, polls INT")
+    # Marks only rise, so those at or below an id come first.
+    tops = F.lit([mark for _, mark in marks]) if marks else F.array().cast("array<bigint>")
+    above = F.greatest(F.col("polls") - F.size(F.filter(tops, lambda mark: mark <= F.col("TXN_ID"))), F.lit(0))
+    known = first.select("TXN_ID", F.lit(True).alias("known"))
+    status = F.when(F.col("known"), "known").when(F.col("above") == 0, "new")
+    if give_up_after is not None:
+        status = status.when(F.col("above") > give_up_after, "given up")
+    rows = (later.join(earlier, "poll_no").join(known, "TXN_ID", "left").withColumn("above", above)
+            .withColumn("status", status.otherwise("late")))
+    return write_table(rows.select(
+        "TXN_ID", "poll_no", F.col("SMBL").alias("symbol"), F.col("SHRS").alias("shares"), "status",
+        F.when(F.col("known"), 0).otherwise(F.col("above")).cast("bigint").alias("polls_missed")), f"{output}/arrivals")
+
+
+JOBS = {"decode": decode, "share-counts": share_counts, "audit": audit, "polls": polls, "catch-up": catch_up}
 
 
 def main(argv: list[str] | None = None) -> None:

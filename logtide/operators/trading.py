@@ -275,11 +275,13 @@ def window_counts(trades: DataFrame, size_seconds: int = WINDOW_SIZE_SECONDS,
 # ------------------------------------------------------- late data
 
 def late_flags(trades: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+               chunk_rows: int = DEFAULT_CHUNK_ROWS, keep: Sequence[str] = ()) -> DataFrame:
     """Flag records whose event time is more than ``delay`` behind the highest
     event time of the records that arrived before them (arrival order:
-    record_ts, then position).  Null event times are late."""
-    rows = trades.select(*POSITION, "record_ts", "transactionTimestamp").withColumn("_all", F.lit(0))
+    record_ts, then position).  Null event times are late.  ``keep`` names
+    further columns to return."""
+    needed = [*POSITION, "record_ts", "transactionTimestamp"]
+    rows = trades.select(*needed, *[c for c in keep if c not in needed]).withColumn("_all", F.lit(0))
     scanned = ordered_scan(
         rows, ["_all"], [F.col("record_ts"), F.col("log_partition"), F.col("log_offset")],
         F.unix_micros(F.col("record_ts")),
@@ -288,7 +290,36 @@ def late_flags(trades: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS,
     ts = F.unix_micros(F.col("transactionTimestamp"))
     late = F.when(ts.isNull(), F.lit(True)).otherwise(
         F.coalesce(ts < F.col("_seen") - F.lit(delay_seconds * MICROS), F.lit(False)))
-    return scanned.select(*POSITION, "transactionTimestamp", late.alias("late"))
+    kept = [c for c in keep if c not in (*POSITION, "transactionTimestamp")]
+    return scanned.select(*POSITION, "transactionTimestamp", *kept, late.alias("late"))
+
+
+def session_corrections(live: DataFrame, on_time: DataFrame, late: DataFrame,
+                        gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions that late trades add, change or withdraw.
+
+    ``live`` holds the sessions of the trades that came ``on_time``.  Only sessions
+    of a (customer, symbol, industry) with a late trade can differ, so only those
+    are counted again.
+    """
+    touched = _countable(late).select(*SESSION_KEY).distinct()
+    trades = on_time.join(touched, SESSION_KEY, "left_semi").unionByName(late)
+    key = [*SESSION_KEY, "session_start"]
+    true = session_counts(trades, gap_seconds).withColumn("_true", F.lit(True))
+    before = live.join(touched, SESSION_KEY, "left_semi").select(
+        *key, F.col("session_end").alias("live_session_end"), F.col("count").alias("live_count"))
+    change = (F.when(F.col("live_count").isNull(), "added").when(F.col("_true").isNull(), "withdrawn")
+              .when((F.col("session_end") != F.col("live_session_end")) | (F.col("count") != F.col("live_count")),
+                    "changed"))
+    return (true.join(before, key, "full_outer").withColumn("change", change).where(F.col("change").isNotNull())
+            .select(*key, "change", "session_end", "count", "live_session_end", "live_count"))
+
+
+def corrected_sessions(live: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The live sessions with the corrections applied."""
+    key = [*SESSION_KEY, "session_start"]
+    right = corrections.where(F.col("change") != "withdrawn").select(*live.columns)
+    return live.join(corrections, key, "left_anti").unionByName(right)
 
 
 # ------------------------------------------------------- cogroup

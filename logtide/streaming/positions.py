@@ -30,6 +30,14 @@ def merged(ranges: DataFrame) -> DataFrame:
             .drop("_run"))
 
 
+def longest_runs(ranges: DataFrame, most: int = 32) -> list[tuple[int, int]]:
+    """The longest runs of offsets of a log with one partition, at most ``most``: what
+    a reader can skip by a few predicates.  Runs join across blocks."""
+    length = F.col("stop") - F.col("start")
+    longest = ranges.orderBy(length.desc(), "start").limit(100 * most).withColumn("block", F.lit(0))
+    return [(r["start"], r["stop"]) for r in merged(longest).orderBy(length.desc(), "start").limit(most).collect()]
+
+
 class SeenPositions:
     """Lets each log record through once, across micro-batches and restarts,
     however late a copy comes."""
