@@ -123,6 +123,30 @@ def session_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "session_corrections_job", trading.session_corrections)
 
 
+def card_misuse_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "card_misuse_job", retail.card_misuse)
+
+
+def purchase_offers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "purchase_offers_job", retail.offers)
+
+
+def realised_gains_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "realised_gains_job", trading.gains)
+
+
+def news_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "news_impact_job", trading.news_impact)
+
+
+def click_trade_lead_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "click_trade_lead_job", trading.click_lead)
+
+
+def payload_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder, "payload_schema_job", wire.payload_schema)
+
+
 def cogroup_flush_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "cogroup_flush_stream", live.cogroup)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logtide.jobs.common import job_arguments, job_session, print_labelled, write_table
 from logtide.operators import joins, retail
 from logtide.plans import ingest as ingest_plans
+from logtide.plans import retail as plans
 from logtide.plans.retail import CORRELATION_WINDOW_SECONDS, OUTER_WINDOW_SECONDS, department_affinity, purchases_over_floor
 from logtide.sources.tables import POSITION, distinct_records, read_table, read_table_stream
 from logtide.streaming import runner
@@ -91,8 +92,18 @@ def affinity(spark: SparkSession, input_folder: str, output: str, checkpoint: st
     return write_table(department_affinity(spark, input_folder), f"{output}/affinity")
 
 
+def card_misuse(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Purchases whose card was used in another store shortly before, cards masked."""
+    return write_table(plans.card_misuse(spark, input_folder), f"{output}/card-misuse")
+
+
+def offers(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Items to offer each customer."""
+    return write_table(plans.purchase_offers(spark, input_folder), f"{output}/offers")
+
+
 JOBS = {"fanout": fanout, "store": store, "join": join, "affinity": affinity,
-        "json-fanout": json_fanout}
+        "json-fanout": json_fanout, "card-misuse": card_misuse, "offers": offers}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -83,6 +83,21 @@ def holdings(spark: SparkSession, input_folder: str, output: str, checkpoint: st
     return _batch_job(plans.client_holdings(spark, input_folder), spark, output, "holdings", False)
 
 
+def gains(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Each sale's realised profit, oldest shares sold first."""
+    return _batch_job(plans.realised_gains(spark, input_folder), spark, output, "gains", False)
+
+
+def news_impact(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """Shares and prices of an industry before and after each headline."""
+    return _batch_job(plans.news_impact(spark, input_folder), spark, output, "news_impact", False)
+
+
+def click_lead(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """How clicks on a symbol go with its trades up to a minute later."""
+    return _batch_job(plans.click_trade_lead(spark, input_folder), spark, output, "click_lead", False)
+
+
 def session_corrections(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
     """Count sessions of the trades that came in time, set late trades aside, and
     correct the stored sessions by them.  Returns the corrections."""
@@ -113,6 +128,7 @@ def wallclock(spark: SparkSession, input_folder: str, output: str, checkpoint: s
 JOBS = {"top5": top5, "ticker-table": ticker_table, "session-news": session_news,
         "session-enrich": session_enrich, "alerts": alerts, "alerts-stream": alerts_stream,
         "cogroup": cogroup, "price-bars": price_bars, "holdings": holdings,
+        "gains": gains, "news-impact": news_impact, "click-lead": click_lead,
         "session-corrections": session_corrections, "wallclock": wallclock}
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from logtide import storage
 from logtide.jobs.common import job_arguments, job_session, write_table
 from logtide.operators.ingest import rename_db_rows
-from logtide.schemas import ddl_schema
+from logtide.schemas import PURCHASE_COLUMNS, TRADE_COLUMNS, ddl_schema
 from logtide.sources.incremental import CatchUp, new_mark, rows_above
+from logtide.sources.json_fields import field_types, json_fields
 from logtide.sources.tables import POSITION, read_table, read_table_stream
 from logtide.sources.wire import decode_messages, json_text, number_bytes, whole_number
 from logtide.streaming import runner
@@ -20,6 +21,7 @@ from logtide.streaming.queries import deduplicated
 
 DB_TOPIC = "db-txn"
 COUNTS = ddl_schema("key BINARY, shares BIGINT")
+DECLARED = {"retail-purchases": PURCHASE_COLUMNS, "db-trades": TRADE_COLUMNS}
 INT_RANGE = (-2**31, 2**31 - 1)
 
 
@@ -151,7 +153,19 @@ def catch_up(spark: SparkSession, input_folder: str, output: str, checkpoint: st
         F.when(F.col("known"), 0).otherwise(F.col("above")).cast("bigint").alias("polls_missed")), f"{output}/arrivals")
 
 
-JOBS = {"decode": decode, "share-counts": share_counts, "audit": audit, "polls": polls, "catch-up": catch_up}
+def payload_schema(spark: SparkSession, input_folder: str, output: str, checkpoint: str) -> DataFrame:
+    """The fields and types that the JSON topics carry, beside the declared ones.  Values
+    that are no JSON objects go to a rejects output; records without a value don't."""
+    records = read_table(spark, input_folder, "payload_records").distinct().where(F.col("value").isNotNull())
+    read = records.withColumn("fields", json_fields("value")).persist()
+    write_table(read.where(F.col("fields").isNull()).drop("fields"), f"{output}/rejects")
+    found = write_table(field_types(read, DECLARED), f"{output}/fields")
+    read.unpersist()
+    return found
+
+
+JOBS = {"decode": decode, "share-counts": share_counts, "audit": audit, "polls": polls, "catch-up": catch_up,
+        "payload-schema": payload_schema}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import (
@@ -14,7 +14,7 @@ from logtide.functions import (
     text_or_null,
     truncate_to_long,
 )
-from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Running, ordered_scan
+from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Lookback, Running, ordered_scan
 from logtide.schemas import PURCHASE_COLUMNS
 
 POSITION = ["log_partition", "log_offset"]
@@ -22,6 +22,9 @@ POSITION = ["log_partition", "log_offset"]
 PRICE_FLOOR = 5.00
 # Employee id whose purchases are passed to the security check.
 SECURITY_EMPLOYEE = "000000"
+# Seconds within which a card used in two stores is suspicious, and offers a customer gets.
+CARD_WINDOW_SECONDS = 20 * 60
+OFFERS = 5
 # Department branches in match order: (branch name, department word).
 DEPARTMENT_BRANCHES = (("coffee", "coffee"), ("electronics", "electronics"))
 
@@ -125,3 +128,56 @@ def repartition_by_customer(purchases: DataFrame, n: int) -> DataFrame:
     """Lay rows out so one customer's rows share an output partition, and say
     which partition each row is in."""
     return purchases.repartition(n, "customerId").withColumn("partition_id", F.spark_partition_id())
+
+
+def cards_used_elsewhere(purchases: DataFrame, window_seconds: int = CARD_WINDOW_SECONDS,
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Purchases whose card was used in another store at most the window before.
+
+    Cards are compared by their digits and returned masked.  The latest use in another
+    store is the one before the card's current run of purchases in one store, so two
+    ordered scans find it, also for a card that is used very often.  Purchases without
+    a store, a time or a digit in the card number are ignored.
+    """
+    digits = F.regexp_replace("creditCardNumber", "[^0-9]", "")
+    known = mask_cards(purchases.withColumn("_card", digits)).where(
+        F.col("storeId").isNotNull() & F.col("purchaseDate").isNotNull() & (F.col("_card") != ""))
+    order = [F.col("purchaseDate"), *[F.col(c) for c in POSITION]]
+    time = F.unix_micros("purchaseDate")
+    steps = ordered_scan(known, ["_card"], order, time, distinct_on=POSITION, chunk_rows=chunk_rows, lookback=Lookback(
+        2, {"_stores": F.col("storeId"), "_dates": F.col("purchaseDate")}, index="_n"))
+    store, date = F.get("_stores", F.lit(0)), F.get("_dates", F.lit(0))
+    moved = (F.col("_n") > 1) & (store != F.col("storeId"))
+    found = ordered_scan(steps, ["_card"], order, time, chunk_rows=chunk_rows, running=[
+        Running("_previous", "last", F.struct(store.alias("store"), date.alias("date")), when=moved)])
+    near = time - F.unix_micros("_previous.date") <= window_seconds * 1_000_000
+    return found.where(near).select(
+        *POSITION, "creditCardNumber", "employeeId", "storeId", "purchaseDate",
+        F.col("_previous.store").alias("previousStoreId"), F.col("_previous.date").alias("previousPurchaseDate"))
+
+
+def purchase_offers(purchases: DataFrame, offers: int = OFFERS) -> DataFrame:
+    """For each customer the items that best go with what they have bought.
+
+    Two items are as alike as their buyers overlap: common buyers over the root of the
+    product of both numbers of buyers.  An item scores the sum of its likeness to each
+    item bought; bought items are never offered.  A customer's pairs of items are bounded
+    by the range of items sold, however much they buy.
+    """
+    bought = purchases.where(F.col("customerId").isNotNull() & F.col("itemPurchased").isNotNull()).select(
+        "customerId", F.col("itemPurchased").alias("item")).distinct()
+    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
+    other = bought.select("customerId", F.col("item").alias("other"))
+    common = (bought.join(other, "customerId").where(F.col("item") < F.col("other"))
+              .groupBy("item", "other").agg(F.count(F.lit(1)).alias("common")))
+    alike = (common.join(buyers, "item")
+             .join(buyers.select(F.col("item").alias("other"), F.col("buyers").alias("other_buyers")), "other")
+             .withColumn("likeness", F.col("common") / F.sqrt(F.col("buyers") * F.col("other_buyers"))))
+    both_ways = F.explode(F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))))
+    alike = alike.select(both_ways.alias("p"), "likeness").select("p.*", "likeness")
+    scores = (bought.join(alike, "item").groupBy("customerId", "other").agg(F.sum("likeness").alias("score"))
+              .join(other, ["customerId", "other"], "left_anti"))
+    # Sums in another order differ in their last digits, which must not decide a tie.
+    best = Window.partitionBy("customerId").orderBy(F.round("score", 9).desc(), "other")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers).select(
+        "customerId", "rank", F.col("other").alias("item"), "score")

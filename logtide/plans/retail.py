@@ -114,3 +114,14 @@ def purchases_over_floor(masked: DataFrame) -> DataFrame:
 def department_affinity(spark: SparkSession, folder: str,
                         window_seconds: float = CORRELATION_WINDOW_SECONDS) -> DataFrame:
     return joins.department_affinity(purchases(spark, folder), window_seconds)
+
+
+def card_misuse(spark: SparkSession, folder: str, window_seconds: int = retail.CARD_WINDOW_SECONDS) -> DataFrame:
+    use_utc(spark)
+    rows = read_table(spark, folder, "purchase_records").select(
+        *POSITION, "creditCardNumber", "employeeId", "storeId", "purchaseDate")
+    return retail.cards_used_elsewhere(rows, window_seconds)
+
+
+def purchase_offers(spark: SparkSession, folder: str, offers: int = retail.OFFERS) -> DataFrame:
+    return retail.purchase_offers(read_table(spark, folder, "purchase_records"), offers)

@@ -231,3 +231,18 @@ def price_bars(spark: SparkSession, folder: str, interval: str = market.BAR_INTE
 def client_holdings(spark: SparkSession, folder: str) -> DataFrame:
     rows = trades(spark, folder, "customerId", "symbol", "shares", "sharePrice", "purchase")
     return market.client_holdings(rows, table_latest(spark, folder), client_lookup(spark, folder))
+
+
+def realised_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return market.realised_gains(raw_trades(spark, folder).select(
+        *POSITION, "customerId", "symbol", "shares", "sharePrice", "purchase", "transactionTimestamp"))
+
+
+def news_impact(spark: SparkSession, folder: str, span_seconds: int = market.NEWS_SPAN_SECONDS) -> DataFrame:
+    rows = trades(spark, folder, "symbol", "industry", "shares", "sharePrice", "transactionTimestamp")
+    return market.news_impact(distinct_columns(read_table(spark, folder, "news_feed")), rows, span_seconds)
+
+
+def click_trade_lead(spark: SparkSession, folder: str) -> DataFrame:
+    clicks = distinct_columns(read_table(spark, folder, "click_records"), ["record_key", "timestamp"])
+    return market.click_trade_lead(clicks, trades(spark, folder, "record_key", "transactionTimestamp"))
