@@ -164,20 +164,24 @@ def purchase_offers(purchases: DataFrame, offers: int = OFFERS) -> DataFrame:
     item bought; bought items are never offered.  A customer's pairs of items are bounded
     by the range of items sold, however much they buy.
     """
-    bought = purchases.where(F.col("customerId").isNotNull() & F.col("itemPurchased").isNotNull()).select(
-        "customerId", F.col("itemPurchased").alias("item")).distinct()
-    buyers = bought.groupBy("item").agg(F.count(F.lit(1)).alias("buyers"))
-    other = bought.select("customerId", F.col("item").alias("other"))
+    known = purchases.where(F.col("customerId").isNotNull() & F.col("itemPurchased").isNotNull()).select(
+        "customerId", F.col("itemPurchased").alias("name")).distinct()
+    # Items are numbered in the order of their names: pairs stay small, and ties keep that order.
+    items = known.groupBy("name").agg(F.count(F.lit(1)).alias("buyers")).withColumn(
+        "item", F.row_number().over(Window.orderBy("name")))
+    bought = known.join(items, "name").select("customerId", "item", "buyers")
+    other = bought.select("customerId", F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))
     common = (bought.join(other, "customerId").where(F.col("item") < F.col("other"))
-              .groupBy("item", "other").agg(F.count(F.lit(1)).alias("common")))
-    alike = (common.join(buyers, "item")
-             .join(buyers.select(F.col("item").alias("other"), F.col("buyers").alias("other_buyers")), "other")
-             .withColumn("likeness", F.col("common") / F.sqrt(F.col("buyers") * F.col("other_buyers"))))
+              .groupBy("item", "other", "buyers", "other_buyers").agg(F.count(F.lit(1)).alias("common")))
+    likeness = F.col("common") / F.sqrt(F.col("buyers") * F.col("other_buyers"))
     both_ways = F.explode(F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))))
-    alike = alike.select(both_ways.alias("p"), "likeness").select("p.*", "likeness")
-    scores = (bought.join(alike, "item").groupBy("customerId", "other").agg(F.sum("likeness").alias("score"))
-              .join(other, ["customerId", "other"], "left_anti"))
+    alike = common.select(both_ways.alias("p"), likeness.alias("likeness")).select("p.*", "likeness")
+    # An item bought already can't reach a score above 0.
+    itself = items.select("item", F.col("item").alias("other"), F.lit(float("-inf")).alias("likeness"))
+    scores = (bought.join(alike.unionByName(itself), "item").groupBy("customerId", "other")
+              .agg(F.sum("likeness").alias("score")).where(F.col("score") > 0))
     # Sums in another order differ in their last digits, which must not decide a tie.
     best = Window.partitionBy("customerId").orderBy(F.round("score", 9).desc(), "other")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers).select(
-        "customerId", "rank", F.col("other").alias("item"), "score")
+    top = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= offers)
+    return top.join(items.select(F.col("item").alias("other"), F.col("name").alias("item")), "other").select(
+        "customerId", "rank", "item", "score")

@@ -47,8 +47,10 @@ def use_stream_settings(spark: SparkSession) -> SparkSession:
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Log times are UTC; date formatting and parsing must not shift them."""
+    """Log times are UTC; date formatting and parsing must not shift them.  JSON objects
+    may repeat a name, which Spark refuses unless told; the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

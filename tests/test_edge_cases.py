@@ -222,6 +222,12 @@ def test_json_trade_rejects(spark):
     assert (got[7].sharePrice, got[7].purchase, got[7].shares) == (1.5, True, 0)
 
 
+def test_json_objects_may_repeat_a_name(spark):
+    df = spark.createDataFrame([('{"symbol":"AB","symbol":"CD","shares":3}',)], "value string")
+    rows, rejects = json_codec.decode_trades(df)
+    assert [(r.symbol, r.shares) for r in rows.collect()] == [("CD", 3)] and rejects.isEmpty()
+
+
 def test_json_encode_round_trip(spark):
     rows = [(0, 1, "Zoë \"Q\"", None, "c1", "1-2-3-4", "tea", "coffee", "7", 2, 3.5,
              dt.datetime(2026, 3, 4, 16, 26, 52, 123456), "000", "s1")]
