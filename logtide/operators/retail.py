@@ -25,6 +25,8 @@ SECURITY_EMPLOYEE = "000000"
 # Seconds within which a card used in two stores is suspicious, and offers a customer gets.
 CARD_WINDOW_SECONDS = 20 * 60
 OFFERS = 5
+# Ranges of up to this many items have their likeness (a million rows of 16 bytes) broadcast.
+BROADCAST_ITEMS = 1000
 # Department branches in match order: (branch name, department word).
 DEPARTMENT_BRANCHES = (("coffee", "coffee"), ("electronics", "electronics"))
 
@@ -156,7 +158,8 @@ def cards_used_elsewhere(purchases: DataFrame, window_seconds: int = CARD_WINDOW
         F.col("_previous.store").alias("previousStoreId"), F.col("_previous.date").alias("previousPurchaseDate"))
 
 
-def purchase_offers(purchases: DataFrame, offers: int = OFFERS) -> DataFrame:
+def purchase_offers(purchases: DataFrame, offers: int = OFFERS,
+                    broadcast_items: int = BROADCAST_ITEMS) -> DataFrame:
     """For each customer the items that best go with what they have bought.
 
     Two items are as alike as their buyers overlap: common buyers over the root of the
@@ -178,7 +181,14 @@ def purchase_offers(purchases: DataFrame, offers: int = OFFERS) -> DataFrame:
     alike = common.select(both_ways.alias("p"), likeness.alias("likeness")).select("p.*", "likeness")
     # An item bought already can't reach a score above 0.
     itself = items.select("item", F.col("item").alias("other"), F.lit(float("-inf")).alias("likeness"))
-    scores = (bought.join(alike.unionByName(itself), "item").groupBy("customerId", "other")
+    alike = alike.unionByName(itself)
+    if items.count() <= broadcast_items:  # at most the square of this many small rows
+        alike = F.broadcast(alike)
+    # Each purchase meets hundreds of items, so few rows here are much work: spread them.
+    spark = purchases.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    scores = (bought.select("customerId", "item").repartition(tasks, "customerId")
+              .join(alike, "item").groupBy("customerId", "other")
               .agg(F.sum("likeness").alias("score")).where(F.col("score") > 0))
     # Sums in another order differ in their last digits, which must not decide a tie.
     best = Window.partitionBy("customerId").orderBy(F.round("score", 9).desc(), "other")

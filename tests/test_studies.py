@@ -110,8 +110,9 @@ def test_clicks_ahead_of_trades(spark):
 
 def test_offers_and_headline_examples(spark):
     bought = _rows(spark, "purchase_records", *[{"customerId": c, "itemPurchased": i} for c, i in ("Ax", "Ay", "Bx")])
-    assert [(r.customerId, r["rank"], r.item, round(r.score, 4)) for r in retail.purchase_offers(bought).collect()] == [
-        ("B", 1, "y", 0.7071)]
+    for broadcast_items in (0, 1000):
+        got = retail.purchase_offers(bought, broadcast_items=broadcast_items).collect()
+        assert [(r.customerId, r["rank"], r.item, round(r.score, 4)) for r in got] == [("B", 1, "y", 0.7071)]
     news = _rows(spark, "news_feed", {"record_key": "I", "value": "up", "record_ts": _minute(20)},
                  {"record_key": "J", "value": "quiet", "record_ts": _minute(20)})
     trades = _rows(spark, "trade_records", *[
