@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from logtide.operators.trading import AVERAGE_WINDOW
 from logtide.schemas import ddl_schema
 from logtide.streaming.ordered import to_tuples
 from logtide.streaming.performance import HISTORY, TRADE_INPUT, performance_step
@@ -18,6 +19,18 @@ from logtide.streaming.stateful import ALERT_OUTPUT, ALERT_STATE_DDL, POSITION
 STATE_SCHEMA = ddl_schema(ALERT_STATE_DDL)
 
 
+def latest_trades(frames: Iterator[pd.DataFrame], most: int = AVERAGE_WINDOW + 1) -> pd.DataFrame | None:
+    """The last ``most`` trades in event order, copies removed: all that the state after
+    them depends on.  Holds one frame at a time, however many trades a symbol has."""
+    latest = None
+    for frame in frames:
+        if len(frame):
+            latest = frame if latest is None else pd.concat([latest, frame], ignore_index=True)
+            latest = latest.drop_duplicates(subset=POSITION).sort_values(
+                ["transactionTimestamp", *POSITION], kind="stable", na_position="first").tail(most)
+    return latest
+
+
 class WallClockAlerts(StatefulProcessor):
     """Fold arriving trades into the symbol's state; every ``interval`` of
     processing time, emit the state when a differential reaches the threshold."""
@@ -34,11 +47,9 @@ class WallClockAlerts(StatefulProcessor):
         self.state = handle.getValueState("state", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [r for r in rows if len(r)]
-        if not frames:
+        batch = latest_trades(rows)
+        if batch is None:
             return
-        batch = pd.concat(frames, ignore_index=True).drop_duplicates(subset=POSITION)
-        batch = batch.sort_values(["transactionTimestamp", *POSITION], kind="stable", na_position="first")
         history = self.history.get() if self.history.exists() else None
         history, perf = self.fold(key, history, batch[TRADE_INPUT.fieldNames()].reset_index(drop=True))
         self.history.update(history)
