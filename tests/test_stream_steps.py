@@ -6,8 +6,11 @@ import random
 
 import pandas as pd
 
+from logtide.schemas import ddl_schema
+from logtide.streaming import ordered
 from logtide.streaming.performance import performance_step
 from logtide.streaming.stateful import share_total_step
+from logtide.streaming.wallclock import latest_trades
 
 
 def _loop(prices, volumes, window=20):
@@ -62,3 +65,38 @@ def test_running_share_total_for_any_split():
         total += v or 0
         want.append(total)
     assert got == want and state[0] == total
+
+
+class _Stored:
+    """State of one key, kept in memory for the test."""
+
+    def __init__(self, rows=()):
+        self.rows = list(rows)
+
+    def get(self):
+        return iter(self.rows)
+
+    def clear(self):
+        self.rows = []
+
+    def appendList(self, rows):
+        self.rows += rows
+
+
+def test_stored_rows_are_handed_on_in_slices(monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 7)
+    rows = pd.DataFrame({"symbol": "S", "shares": range(20)})
+    schema, state = ddl_schema("symbol STRING, shares BIGINT"), _Stored([("old", 1)])
+    ordered.store_rows(state, rows, schema)
+    parts = list(ordered.stored_rows(state, schema))
+    assert [len(p) for p in parts] == [7, 7, 6]
+    assert ordered.gathered(parts, ["symbol", "shares"]).equals(rows.astype({"symbol": object}))
+
+
+def test_only_the_latest_trades_are_held():
+    times = pd.date_range("2026-03-02", periods=500, freq="s")
+    trades = pd.DataFrame({"log_partition": 0, "log_offset": range(500), "transactionTimestamp": times})
+    mixed = pd.concat([trades, trades.tail(30)]).sample(frac=1, random_state=1)
+    kept = latest_trades(mixed.iloc[i:i + 50] for i in range(0, len(mixed), 50))
+    assert kept["log_offset"].tolist() == list(range(479, 500))
+    assert latest_trades(iter([])) is None
