@@ -17,8 +17,9 @@ Plan shape, with one wide shuffle of the rows:
 2. one small row per ``(key, chunk)`` carries the chunk's totals and its last
    rows; a window over those small rows (per key, by chunk) gives what every
    chunk inherits from earlier chunks;
-3. the inherited values are joined back on ``(key, chunk)`` and combined with
-   a window inside the chunk.
+3. windows run inside each chunk, and the inherited values are joined to their
+   results on ``(key, chunk)``.  The rows stay sorted from the windows on, so the
+   join sorts none of the wider rows again.
 
 Keys must be non-null; callers drop or set aside rows with null keys.
 """
@@ -105,20 +106,22 @@ def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column,
                  running: Sequence[Running] = (), lookback: Lookback | None = None,
                  distinct_on: Sequence[str] | None = None,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, ends: Column | None = None) -> DataFrame:
     """Add running aggregates and look-back arrays to every row.
 
     ``order`` is a total order within a key (ascending, nulls first) and
     ``position`` a long that never decreases along it; rows with a null
     position come first.  ``distinct_on`` names the columns that identify
     re-delivered copies, which are collapsed before anything is counted.
+    With ``ends``, only rows that end a run of equal values of it are returned (or
+    a chunk), for callers that need the last row of each run.
     """
     keys = list(keys)
     ord_names = [f"_o{i}" for i in range(len(order))]
     width = chunk_width(df, keys, position, chunk_rows)
     rows = df.withColumns({n: o for n, o in zip(ord_names, order)})
     if width is None:
-        return _single_chunk(rows, keys, ord_names, running, lookback, distinct_on)
+        return _single_chunk(rows, keys, ord_names, running, lookback, distinct_on, ends)
     rows = rows.withColumn(
         CHUNK, F.when(position.isNull(), F.lit(MIN_LONG))
         .otherwise(F.floor(position / F.lit(width))).cast("long"))
@@ -186,34 +189,37 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], po
                                  halo).alias("_halo"))
     prefix = summary.select(*keys, CHUNK, *inherited)
 
-    joined = rows.join(prefix, [*keys, CHUNK], "left")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     strictly_before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    local = {}
+    for spec in running:
+        value = last_struct(spec) if spec.kind == "last" else F.col(f"_v_{spec.name}")
+        combine = {"sum": F.sum, "count": F.count}.get(spec.kind, F.max)
+        local[f"_l_{spec.name}"] = combine(value).over(upto if spec.inclusive else strictly_before)
+    if lookback:
+        local["_l_n"] = F.row_number().over(in_chunk)
+        local["_l_lookback"] = F.collect_list(F.struct(*[F.col(n) for n in lb_names])).over(
+            in_chunk.rowsBetween(-(lookback.size - 1), 0))
+    joined = _run_ends(rows, local, in_chunk, ends).join(prefix, [*keys, CHUNK], "left")
     out = {}
     for spec in running:
-        frame = upto if spec.inclusive else strictly_before
-        v = F.col(f"_v_{spec.name}")
-        p = F.col(f"_p_{spec.name}")
-        if spec.kind == "sum":
-            out[spec.name] = F.coalesce(F.sum(v).over(frame), F.lit(0)) + F.coalesce(p, F.lit(0))
-        elif spec.kind == "count":
-            out[spec.name] = F.count(v).over(frame) + F.coalesce(p, F.lit(0))
+        here, p = F.col(f"_l_{spec.name}"), F.col(f"_p_{spec.name}")
+        if spec.kind in ("sum", "count"):
+            out[spec.name] = F.coalesce(here, F.lit(0)) + F.coalesce(p, F.lit(0))
         elif spec.kind == "max":
-            out[spec.name] = F.greatest(F.max(v).over(frame), p)
+            out[spec.name] = F.greatest(here, p)
         else:
-            out[spec.name] = F.greatest(F.max(last_struct(spec)).over(frame), p)["v"]
+            out[spec.name] = F.greatest(here, p)["v"]
     if lookback:
-        out[lookback.index] = F.row_number().over(in_chunk) + F.coalesce(F.col("_p_n"), F.lit(0))
-        local = F.collect_list(F.struct(*[F.col(n) for n in lb_names])).over(
-            in_chunk.rowsBetween(-(lookback.size - 1), 0))
-        full = F.concat(F.col("_halo"), local) if halo > 0 else local
+        out[lookback.index] = F.col("_l_n") + F.coalesce(F.col("_p_n"), F.lit(0))
+        full = F.concat(F.col("_halo"), F.col("_l_lookback")) if halo > 0 else F.col("_l_lookback")
         last_n = F.slice(full, F.greatest(F.size(full) - F.lit(lookback.size - 1), F.lit(1)), lookback.size)
         out["_lookback"] = last_n
     result = joined.withColumns(out)
     if lookback:
         result = result.withColumns(
             {n: F.transform(F.col("_lookback"), _field_getter(f"_lb_{n}")) for n in lookback.values})
-    drop = [CHUNK, *ord_names, *value_cols, "_p_n", "_halo", "_lookback",
+    drop = [CHUNK, *ord_names, *value_cols, *local, "_p_n", "_halo", "_lookback",
             *[f"_p_{s.name}" for s in running]]
     return result.drop(*[c for c in drop if c in result.columns])
 
@@ -223,8 +229,18 @@ def _field_getter(name: str):
     return lambda x: x[name]
 
 
+def _run_ends(rows: DataFrame, values: dict[str, Column], order: Window, ends: Column | None) -> DataFrame:
+    """Add window columns, then keep the rows that end a run of ``ends``, if given."""
+    if ends is None:
+        return rows.withColumns(values)
+    following = F.lead(F.struct(ends.alias("v"))).over(order)
+    marked = rows.withColumns({**values, "_ends": following.isNull() | ~following["v"].eqNullSafe(ends)})
+    return marked.where("_ends").drop("_ends")
+
+
 def _single_chunk(rows: DataFrame, keys: list[str], ord_names: list[str], running: Sequence[Running],
-                  lookback: Lookback | None, distinct_on: Sequence[str] | None) -> DataFrame:
+                  lookback: Lookback | None, distinct_on: Sequence[str] | None,
+                  ends: Column | None) -> DataFrame:
     """Every key fits in one chunk: one shuffle by key and plain windows."""
     rows = rows.repartition(*keys)
     if distinct_on:
@@ -253,4 +269,4 @@ def _single_chunk(rows: DataFrame, keys: list[str], ord_names: list[str], runnin
         for name, value in lookback.values.items():
             kept = F.collect_list(F.struct(value.alias("v"))).over(frame)
             out[name] = F.transform(kept, _field_getter("v"))
-    return rows.withColumns(out).drop(*ord_names)
+    return _run_ends(rows, out, w, ends).drop(*ord_names)

@@ -153,7 +153,7 @@ def _mean(values: Column, n: int) -> Column:
 
 
 def trade_performance(trades: DataFrame, window: int = AVERAGE_WINDOW,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS, ends: Column | None = None) -> DataFrame:
     """Per trade: the symbol's mean price and volume over its last ``window``
     trades (null before trade ``window``), look-back lists, and the percent
     differentials against the averages before this trade (0.0 while those are
@@ -161,6 +161,8 @@ def trade_performance(trades: DataFrame, window: int = AVERAGE_WINDOW,
 
     Trades with null symbol, price or shares are ignored; copies count once.
     The look-back is a chunked scan, so a hot symbol is spread over many tasks.
+    ``ends`` limits the result to trades that may be the last with its value (see
+    ``ordered_scan``), so that a search for these moves few of the wide rows.
     """
     rows = trades.where(F.col("symbol").isNotNull() & F.col("sharePrice").isNotNull()
                         & F.col("shares").isNotNull())
@@ -168,7 +170,7 @@ def trade_performance(trades: DataFrame, window: int = AVERAGE_WINDOW,
         rows, ["symbol"], trade_order(), F.unix_micros(F.col("transactionTimestamp")),
         lookback=Lookback(window + 1, {"_p": F.col("sharePrice").cast("double"),
                                        "_v": F.col("shares").cast("double")}, index="_idx"),
-        distinct_on=POSITION, chunk_rows=chunk_rows)
+        distinct_on=POSITION, chunk_rows=chunk_rows, ends=ends)
     idx = F.col("_idx")
 
     def last_n(arr: str) -> Column:
@@ -211,6 +213,12 @@ def performance_snapshot(performance: DataFrame) -> DataFrame:
                        *[F.col(f"_s.{c}").alias(c) for c in STATE_FIELDS])
 
 
+def tick_after(interval_seconds: int = ALERT_INTERVAL_SECONDS) -> Column:
+    """The first tick after a trade, in microseconds."""
+    step = F.lit(interval_seconds * MICROS)
+    return ((F.floor(F.unix_micros("transactionTimestamp") / step) + F.lit(1)) * step).cast("long")
+
+
 def event_time_alerts(performance: DataFrame, interval_seconds: int = ALERT_INTERVAL_SECONDS,
                       threshold_pct: float = ALERT_THRESHOLD_PCT, repeat: bool = True) -> DataFrame:
     """At every tick (a multiple of the interval since the epoch), each symbol
@@ -225,10 +233,9 @@ def event_time_alerts(performance: DataFrame, interval_seconds: int = ALERT_INTE
     step = interval_seconds * MICROS
     timed = performance.where(F.col("transactionTimestamp").isNotNull())
     micros = F.unix_micros(F.col("transactionTimestamp"))
-    tick = (F.floor(micros / F.lit(step)) + F.lit(1)) * F.lit(step)
     last_tick = timed.select(
         ((F.floor(F.max(micros) / F.lit(step)) + F.lit(1)) * F.lit(step)).cast("long")).scalar()
-    per_tick = (timed.withColumn("_tick", tick.cast("long")).groupBy("symbol", "_tick")
+    per_tick = (timed.withColumn("_tick", tick_after(interval_seconds)).groupBy("symbol", "_tick")
                 .agg(F.max(F.struct(*trade_order(), *[F.col(c) for c in STATE_FIELDS])).alias("_s")))
     nxt = F.lead("_tick").over(Window.partitionBy("symbol").orderBy("_tick"))
     until = F.coalesce(nxt - F.lit(step), last_tick) if repeat else F.col("_tick")

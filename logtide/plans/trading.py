@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import joins, market, trading
@@ -72,8 +72,8 @@ def leaderboard(spark: SparkSession, folder: str, k: int = trading.TOP_K) -> Dat
     return trading.leaderboard(top_k_by_industry(spark, folder, k))
 
 
-def performance(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.trade_performance(raw_trades(spark, folder))
+def performance(spark: SparkSession, folder: str, ends: Column | None = None) -> DataFrame:
+    return trading.trade_performance(raw_trades(spark, folder), ends=ends)
 
 
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,17 +88,17 @@ def differential(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def performance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.performance_snapshot(performance(spark, folder))
+    return trading.performance_snapshot(performance(spark, folder, F.lit(0)))
 
 
 def alerts_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.event_time_alerts(performance(spark, folder)).select(
+    return trading.event_time_alerts(performance(spark, folder, trading.tick_after())).select(
         "tick", "symbol", "priceDifferential", "shareDifferential")
 
 
 def stock_performance_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts carrying the symbol's full performance state at each tick."""
-    return trading.event_time_alerts(performance(spark, folder))
+    return trading.event_time_alerts(performance(spark, folder, trading.tick_after()))
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,24 @@ def test_burst_inside_a_key_range_is_split(spark):
     out = ordered_scan(df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
                        running=[Running("total", "sum", F.col("v"))], chunk_rows=10)
     assert {r.seq: r.total for r in out.collect()} == {i: i + 1 for i in range(100)}
+
+
+@pytest.mark.parametrize("chunk_rows", [7, 1_000_000])
+def test_scan_returns_the_last_row_of_each_run(spark, chunk_rows):
+    rows = [("k", i, i, i) for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, pos long, seq long, v long")
+    out = ordered_scan(df, ["k"], [F.col("pos")], F.col("pos"), lookback=Lookback(4, {"hist": F.col("v")}),
+                       chunk_rows=chunk_rows, ends=F.floor(F.col("pos") / 10)).collect()
+    found = {r.seq: list(r.hist) for r in out}
+    assert {9, 19, 29} <= set(found) and len(found) <= 9
+    assert all(hist == list(range(max(0, i - 3), i + 1)) for i, hist in found.items())
+
+
+def test_no_sort_after_the_look_back(spark):
+    """Rows grow wide by their look-back lists, so they are sorted before."""
+    df = spark.createDataFrame(_rows(), "k string, pos long, seq long, v long")
+    out = ordered_scan(df, ["k"], [F.col("pos"), F.col("seq")], F.col("pos"),
+                       lookback=Lookback(4, {"hist": F.col("v")}), chunk_rows=7)
+    plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join" in line)
+    assert not any("Window" in line for line in plan[:join])
