@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 MIN_LONG = -(2 ** 63)
 DEFAULT_CHUNK_ROWS = 200_000
+# Rows that one task sorts, on average.
+TASK_ROWS = 250_000
 # Narrowing passes allowed when a burst overfills a chunk.
 REFINE_STEPS = 6
 CHUNK = "_chunk"
@@ -65,8 +67,24 @@ class Lookback:
     index: str = "_index"
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` so that a task gets about ``TASK_ROWS`` of the ``rows``.
+
+    Adaptive execution sizes tasks by compressed bytes and never makes more of them than
+    the session's number of partitions, so what a task sorts would grow with the input.
+    A stated number of partitions is kept.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > 1 else df.repartition(*keys)
+
+
 def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows: int) -> int | None:
-    """Chunk width giving every key with more than ``chunk_rows`` rows about
+    """The width of ``measure``."""
+    return measure(df, keys, position, chunk_rows)[0]
+
+
+def measure(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows: int) -> tuple[int | None, int]:
+    """The number of rows, and before it the chunk width giving every key with more than ``chunk_rows`` rows about
     ``chunk_rows`` rows per chunk, assuming its rows spread over its own
     position range; ``None`` when every key fits in one chunk.
 
@@ -80,14 +98,15 @@ def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows
     counts per key, then one row), the way adaptive execution measures a stage
     before planning the next.
     """
-    per_key = (df.where(position.isNotNull())
-               .groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("lo"), F.max(position).alias("hi")))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count(position).alias("n"),
+                                    F.min(position).alias("lo"), F.max(position).alias("hi"))
     chunks = F.ceil(F.col("n") / F.lit(chunk_rows))
     own = F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / chunks)
-    stats = per_key.where(F.col("n") > F.lit(chunk_rows)).agg(F.min(own).alias("width")).first()
-    if stats is None or stats["width"] is None:
-        return None
+    stats = per_key.agg(F.min(F.when(F.col("n") > F.lit(chunk_rows), own)).alias("width"),
+                        F.sum("rows").alias("rows")).first()
+    rows = stats["rows"] or 0
+    if stats["width"] is None:
+        return None, rows
     width = max(1, int(stats["width"]))
     # A burst inside a key's range overfills its chunk: measure the busiest
     # chunk and narrow the width in proportion, a bounded number of times.
@@ -100,7 +119,7 @@ def chunk_width(df: DataFrame, keys: Sequence[str], position: Column, chunk_rows
         if busiest is None or busiest <= 2 * chunk_rows:
             break
         width = max(1, min(width // 2, width * chunk_rows // busiest))
-    return width
+    return width, rows
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], position: Column,
@@ -118,14 +137,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column], po
     """
     keys = list(keys)
     ord_names = [f"_o{i}" for i in range(len(order))]
-    width = chunk_width(df, keys, position, chunk_rows)
+    width, total = measure(df, keys, position, chunk_rows)
     rows = df.withColumns({n: o for n, o in zip(ord_names, order)})
     if width is None:
-        return _single_chunk(rows, keys, ord_names, running, lookback, distinct_on, ends)
+        return _single_chunk(spread(rows, total, *keys), keys, ord_names, running, lookback, distinct_on, ends)
     rows = rows.withColumn(
         CHUNK, F.when(position.isNull(), F.lit(MIN_LONG))
         .otherwise(F.floor(position / F.lit(width))).cast("long"))
-    rows = rows.repartition(*keys, CHUNK)
+    rows = spread(rows, total, *keys, CHUNK)
     if distinct_on:
         rows = rows.dropDuplicates([*keys, CHUNK, *distinct_on])
 
@@ -242,7 +261,6 @@ def _single_chunk(rows: DataFrame, keys: list[str], ord_names: list[str], runnin
                   lookback: Lookback | None, distinct_on: Sequence[str] | None,
                   ends: Column | None) -> DataFrame:
     """Every key fits in one chunk: one shuffle by key and plain windows."""
-    rows = rows.repartition(*keys)
     if distinct_on:
         rows = rows.dropDuplicates([*keys, *distinct_on])
     w = Window.partitionBy(*keys).orderBy(*[F.col(n).asc_nulls_first() for n in ord_names])

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from logtide.operators import scan
 from logtide.operators.scan import CHUNK, Lookback, Running, chunk_width, ordered_scan
 
 
@@ -124,3 +125,11 @@ def test_no_sort_after_the_look_back(spark):
     plan = out._jdf.queryExecution().optimizedPlan().toString().splitlines()
     join = next(i for i, line in enumerate(plan) if "Join" in line)
     assert not any("Window" in line for line in plan[:join])
+
+
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    df = spark.range(400).selectExpr("id % 100 AS k", "id AS pos")
+    out = ordered_scan(df, ["k"], [F.col("pos")], F.col("pos"), running=[Running("n", "count", F.col("pos"))])
+    tasks = out.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 10 and max(r["count"] for r in tasks) < 100
