@@ -17,13 +17,12 @@ from logtide.plans.retail import CORRELATION_WINDOW_SECONDS, OUTER_WINDOW_SECOND
 from logtide.plans.trading import sessions_with_names, sessions_with_news
 from logtide.schemas import ddl_schema
 from logtide.sources.tables import POSITION, read_table_stream
-from logtide.streaming import runner
+from logtide.streaming import in_order, runner
 from logtide.streaming.cogroup_flush import stream_cogroup_flush
 from logtide.streaming.industry_totals import IndustryTotals
 from logtide.streaming.live_sessions import NEWS, SESSIONS, SessionNews
 from logtide.streaming.positions import drain_once
-from logtide.streaming.queries import EVENT_DELAY, deduplicated, no_action, purchase_sides, stream_pairs
-from logtide.streaming.stateful import stream_running_rewards
+from logtide.streaming.queries import deduplicated, no_action, purchase_sides, stream_pairs
 from logtide.streaming.store import StoreRules, write_routes
 
 ROUTED = ddl_schema("output STRING, log_partition INT, log_offset BIGINT, out_key STRING, totalRewardPoints BIGINT")
@@ -101,8 +100,10 @@ def store(spark: SparkSession, input_folder: str, output: str, checkpoint: str,
     drain_once(masked, write_routes(
         rules, lambda rows, name, batch_id: _write(rows, f"{output}/{name}", batch_id, name if name in printed else None),
         lambda rows: rows.foreachPartition(no_action)), f"{output}/seen", f"{checkpoint}/routes")
-    rewards = _deliver(stream_running_rewards(masked, EVENT_DELAY, rules.reward_key), f"{output}/rewards",
-                       f"{checkpoint}/rewards", "rewards" if echo else None)
+    in_order.running_rewards(
+        spark, masked, lambda rows, batch_id: _write(rows, f"{output}/rewards", batch_id, "rewards" if echo else None),
+        f"{output}/reward_totals", f"{checkpoint}/rewards", rules.reward_key)
+    rewards = runner.read_batches(spark, f"{output}/rewards", in_order.REWARDS)
     pairs = stream_pairs(*purchase_sides(masked), int(CORRELATION_WINDOW_SECONDS), "inner")
     _deliver(joins.correlate(pairs), f"{output}/pairs", f"{checkpoint}/pairs", "pairs" if echo else None)
 
