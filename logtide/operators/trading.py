@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import format_grouped
-from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Lookback, Running, ordered_scan
+from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Lookback, Running, ordered_scan, spread
 from logtide.schemas import CLICK_COLUMNS, TRADE_COLUMNS
 
 POSITION = ["log_partition", "log_offset"]
@@ -220,7 +220,8 @@ def tick_after(interval_seconds: int = ALERT_INTERVAL_SECONDS) -> Column:
 
 
 def event_time_alerts(performance: DataFrame, interval_seconds: int = ALERT_INTERVAL_SECONDS,
-                      threshold_pct: float = ALERT_THRESHOLD_PCT, repeat: bool = True) -> DataFrame:
+                      threshold_pct: float = ALERT_THRESHOLD_PCT, repeat: bool = True,
+                      fields: Sequence[str] = STATE_FIELDS, rows: int = 0) -> DataFrame:
     """At every tick (a multiple of the interval since the epoch), each symbol
     judged on its last trade before the tick: emitted when its price or volume
     differential is at least the threshold.  State is kept, so an idle passing
@@ -229,14 +230,21 @@ def event_time_alerts(performance: DataFrame, interval_seconds: int = ALERT_INTE
 
     One row per (symbol, tick interval with trades) is aggregated first; ticks
     of idle intervals are then generated from the small per-symbol sequence.
+
+    ``fields`` names what to return of the state.  ``rows`` is the most trades there can
+    be; with it, tasks grow in number with the input, not in size.
     """
     step = interval_seconds * MICROS
     timed = performance.where(F.col("transactionTimestamp").isNotNull())
     micros = F.unix_micros(F.col("transactionTimestamp"))
     last_tick = timed.select(
         ((F.floor(F.max(micros) / F.lit(step)) + F.lit(1)) * F.lit(step)).cast("long")).scalar()
+    judged = [*fields, *[c for c in ("priceDifferential", "shareDifferential") if c not in fields]]
+    state = F.struct(*trade_order(), *[F.col(c) for c in judged])
+    if rows:
+        timed = spread(timed, rows, "symbol")
     per_tick = (timed.withColumn("_tick", tick_after(interval_seconds)).groupBy("symbol", "_tick")
-                .agg(F.max(F.struct(*trade_order(), *[F.col(c) for c in STATE_FIELDS])).alias("_s")))
+                .agg(F.max(state).alias("_s")))
     nxt = F.lead("_tick").over(Window.partitionBy("symbol").orderBy("_tick"))
     until = F.coalesce(nxt - F.lit(step), last_tick) if repeat else F.col("_tick")
     passing = ((F.col("_s.priceDifferential") >= F.lit(threshold_pct))
@@ -245,7 +253,7 @@ def event_time_alerts(performance: DataFrame, interval_seconds: int = ALERT_INTE
               .withColumn("_t", F.explode(F.sequence("_tick", "_until", F.lit(step)))))
     return alerts.select(F.timestamp_micros("_t").alias("tick"), "symbol",
                          F.col("_s.transactionTimestamp").alias("lastUpdateSent"),
-                         *[F.col(f"_s.{c}").alias(c) for c in STATE_FIELDS])
+                         *[F.col(f"_s.{c}").alias(c) for c in fields])
 
 
 # ------------------------------------------------------- windowed counts

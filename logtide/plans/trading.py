@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,13 +94,15 @@ def performance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.event_time_alerts(performance(spark, folder, trading.tick_after())).select(
-        "tick", "symbol", "priceDifferential", "shareDifferential")
+    fields = ["priceDifferential", "shareDifferential"]
+    return stock_performance_alerts(spark, folder, fields).select("tick", "symbol", *fields)
 
 
-def stock_performance_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts carrying the symbol's full performance state at each tick."""
-    return trading.event_time_alerts(performance(spark, folder, trading.tick_after()))
+def stock_performance_alerts(spark: SparkSession, folder: str,
+                             fields: Sequence[str] = trading.STATE_FIELDS) -> DataFrame:
+    """Alerts carrying the symbol's performance state at each tick."""
+    return trading.event_time_alerts(performance(spark, folder, trading.tick_after()), fields=fields,
+                                     rows=raw_trades(spark, folder).count())
 
 
 def session_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtide.functions import mask_card
-from logtide.operators import beer, joins, retail, trading
+from logtide.operators import beer, joins, retail, scan, trading
+from logtide.plans import trading as trading_plans
 from logtide.sources import json_codec, lookups
 
 T0 = dt.datetime(2026, 3, 2)
@@ -240,3 +243,11 @@ def test_json_encode_round_trip(spark):
     back = json_codec.decode_purchases(encoded).collect()[0]
     assert back.firstName == "Zoë \"Q\"" and back.purchaseDate == dt.datetime(2026, 3, 4, 16, 26, 52)
     assert back.quantity == 2 and back.price == 3.5 and back.lastName is None
+
+
+@pytest.mark.parametrize("name", ["alerts_event_time"])
+def test_large_groupings_get_more_tasks(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    plan = getattr(trading_plans, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"RepartitionByExpression \[[^\]]*\], (\d+)", plan)]
+    assert tasks and min(tasks) > 4
