@@ -278,10 +278,17 @@ def window_counts(trades: DataFrame, size_seconds: int = WINDOW_SIZE_SECONDS,
                   advance_seconds: int | None = None) -> DataFrame:
     """Trades per key in epoch-aligned half-open windows; tumbling unless an
     advance is given (hopping)."""
-    size = f"{size_seconds} seconds"
-    win = (F.window("transactionTimestamp", size) if advance_seconds is None
-           else F.window("transactionTimestamp", size, f"{advance_seconds} seconds"))
-    return (_countable(trades).groupBy(*SESSION_KEY, win.alias("w"))
+    rows = _countable(trades)
+    if advance_seconds is None:
+        win = F.window("transactionTimestamp", f"{size_seconds} seconds")
+    else:
+        # Rows laid out by key stay so when exploded, unlike by ``F.window``.
+        at, step, size = F.unix_micros("transactionTimestamp"), advance_seconds * MICROS, size_seconds * MICROS
+        last = F.floor(at / F.lit(step)) * F.lit(step)
+        starts = F.sequence(last - F.lit((size - 1) // step * step), last, F.lit(step).cast("bigint"))
+        rows = rows.withColumn("_start", F.explode(F.filter(starts, lambda start: start > at - F.lit(size))))
+        win = F.struct(F.timestamp_micros("_start").alias("start"), F.timestamp_micros(F.col("_start") + F.lit(size)).alias("end"))
+    return (rows.groupBy(*SESSION_KEY, win.alias("w"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select(*SESSION_KEY, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "count"))

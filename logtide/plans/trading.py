@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import joins, market, trading
+from logtide.operators.scan import spread
 from logtide.session import use_utc
 from logtide.sources import lookups
 from logtide.schemas import TRADE_COLUMNS
@@ -114,8 +115,10 @@ def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hopping_count(spark: SparkSession, folder: str) -> DataFrame:
-    return trading.window_counts(trades(spark, folder, *COUNT_COLUMNS),
-                                 advance_seconds=trading.WINDOW_ADVANCE_SECONDS)
+    """Each trade counts in several windows, so a task gets whole keys and few rows."""
+    raw = raw_trades(spark, folder)
+    rows = spread(raw.select(*POSITION, *COUNT_COLUMNS), raw.count(), *trading.SESSION_KEY).distinct()
+    return trading.window_counts(rows, advance_seconds=trading.WINDOW_ADVANCE_SECONDS)
 
 
 def late_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -245,7 +245,7 @@ def test_json_encode_round_trip(spark):
     assert back.quantity == 2 and back.price == 3.5 and back.lastName is None
 
 
-@pytest.mark.parametrize("name", ["alerts_event_time"])
+@pytest.mark.parametrize("name", ["hopping_count", "alerts_event_time"])
 def test_large_groupings_get_more_tasks(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(scan, "TASK_ROWS", 100)
     plan = getattr(trading_plans, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
