@@ -6,14 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Running, ordered_scan
+from logtide.operators.moments import around_moments
+from logtide.operators.scan import DEFAULT_CHUNK_ROWS, Running, ordered_scan, spread
 from logtide.sources.lookups import lookup_left
 
 POSITION = ["log_partition", "log_offset"]
 BAR_INTERVAL = "1 minute"
 MICROS = 1_000_000
-CELL = 60 * MICROS
 NEWS_SPAN_SECONDS = 15 * 60
+# Length of time, in spans, whose headlines are worked out together.
+STRETCH_SPANS = 8
+# Trades in all for which an industry's symbols are split once more.
+PART_ROWS = 10_000_000
+IMPACT = "industry string, at bigint, before bigint, after bigint, symbols bigint, ratios double"
 LEAD_INTERVAL_SECONDS = 15
 LEAD_LAGS = 4
 SALE = "struct<log_partition:int,log_offset:bigint>"
@@ -117,55 +122,42 @@ def realised_gains(trades: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
         proceeds.alias("proceeds"), (proceeds - cost).alias("profit"))
 
 
-def news_impact(news: DataFrame, trades: DataFrame, span_seconds: int = NEWS_SPAN_SECONDS) -> DataFrame:
+def news_impact(news: DataFrame, trades: DataFrame, span_seconds: int = NEWS_SPAN_SECONDS,
+                rows: int = 0) -> DataFrame:
     """Shares traded and the change of prices in an industry before and after each headline.
 
-    Trades are summed per symbol and minute first.  A headline reads those sums for the
-    minutes wholly before or after it, and single trades only in the three minutes that
-    hold its time and the ends of its spans.
+    Trades and headlines meet in groups of an industry, some of its symbols and a stretch
+    of several spans; trades near a border go to both stretches.  In a group the work grows
+    with trades plus headlines, not with their pairs.  ``rows`` is the most trades there
+    can be; with it, groups and tasks grow in number with the input, not in size.
     """
     span = span_seconds * MICROS
-    time = F.unix_micros("transactionTimestamp")
+    stretch = F.lit(STRETCH_SPANS * span)
     known = trades.where(
         F.col("symbol").isNotNull() & F.col("industry").isNotNull() & F.col("shares").isNotNull()
         & (F.col("sharePrice") > 0) & _finite(F.col("sharePrice")) & F.col("transactionTimestamp").isNotNull())
-    single = known.select(
-        "industry", "symbol", _cell(time).alias("cell"), F.lit(True).alias("edge"), time.alias("time"),
-        F.col("shares").cast("bigint").alias("shares"), F.col("sharePrice").alias("prices"), F.lit(1).alias("n"))
-    minutes = single.groupBy("industry", "symbol", "cell").agg(
-        F.sum("shares").alias("shares"), F.sum("prices").alias("prices"), F.count(F.lit(1)).alias("n")).select(
-        "industry", "symbol", "cell", F.lit(False).alias("edge"), (F.col("cell") * CELL).alias("time"),
-        "shares", "prices", "n")
-    at = F.unix_micros("record_ts")
+    parts = 1 + rows // PART_ROWS
+    time = F.col("time")
+    placed = known.select(
+        "industry", "symbol", F.unix_micros("transactionTimestamp").alias("time"),
+        F.col("shares").cast("bigint").alias("shares"), F.col("sharePrice").alias("price"),
+        F.pmod(F.xxhash64("symbol"), F.lit(parts)).cast("int").alias("part")).withColumn(
+        "stretch", F.explode(F.sequence(F.floor((time - span) / stretch), F.floor((time + span) / stretch))))
     heads = news.where(F.col("record_key").isNotNull() & F.col("value").isNotNull()).select(
-        *POSITION, F.col("record_key").alias("industry"), F.col("value").alias("news"), at.alias("at"))
-    at = F.col("at")
-    read = heads.select(*POSITION, "industry", "at", F.explode(
-        F.sequence(_cell(at - span), _cell(at + span))).alias("cell")).withColumn(
-        "edge", F.col("cell").isin(_cell(at - span), _cell(at), _cell(at + span)))
-    after = F.col("time") >= at
-    found = read.join(single.unionByName(minutes), ["industry", "cell", "edge"]).where(
-        (F.col("time") >= at - span) & (F.col("time") < at + span))
-
-    def total(name: str, side: Column) -> Column:
-        return F.coalesce(F.sum(F.when(side, F.col(name))), F.lit(0))
-
-    per_symbol = found.groupBy(*POSITION, "symbol").agg(
-        total("shares", ~after).alias("before"), total("shares", after).alias("after"),
-        F.try_divide(F.sum(F.when(after, F.col("prices"))), total("n", after)).alias("price_after"),
-        F.try_divide(F.sum(F.when(~after, F.col("prices"))), total("n", ~after)).alias("price_before"))
-    ratio = F.col("price_after") / F.col("price_before")
-    moved = per_symbol.groupBy(*POSITION).agg(
-        F.sum("before").alias("before"), F.sum("after").alias("after"), F.count(ratio).alias("symbols"),
-        F.avg(ratio).alias("priceRatio"))
-    return heads.join(moved, POSITION, "left").select(
-        *POSITION, "industry", "news", F.coalesce("before", F.lit(0)).alias("sharesBefore"),
-        F.coalesce("after", F.lit(0)).alias("sharesAfter"), F.coalesce("symbols", F.lit(0)).alias("symbols"),
-        "priceRatio")
-
-
-def _cell(micros: Column) -> Column:
-    return F.floor(micros / F.lit(CELL))
+        *POSITION, F.col("record_key").alias("industry"), F.col("value").alias("news"),
+        F.unix_micros("record_ts").alias("at"))
+    moments = heads.where(F.col("at").isNotNull()).select("industry", "at").distinct().select(
+        "industry", "at", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        F.floor(F.col("at") / stretch).alias("stretch"))
+    group = ["industry", "stretch", "part"]
+    sums = (spread(placed, rows, *group).groupBy(*group).cogroup(spread(moments, rows, *group).groupBy(*group))
+            .applyInArrow(around_moments(span), IMPACT)
+            .groupBy("industry", "at").agg(*[F.sum(c).alias(c) for c in ("before", "after", "symbols", "ratios")]))
+    none = F.lit(0).cast("bigint")
+    return heads.join(sums, ["industry", "at"], "left").select(
+        *POSITION, "industry", "news", F.coalesce("before", none).alias("sharesBefore"),
+        F.coalesce("after", none).alias("sharesAfter"), F.coalesce("symbols", none).alias("symbols"),
+        F.try_divide("ratios", "symbols").alias("priceRatio"))
 
 
 def click_trade_lead(clicks: DataFrame, trades: DataFrame, interval_seconds: int = LEAD_INTERVAL_SECONDS,

@@ -247,7 +247,8 @@ def realised_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_impact(spark: SparkSession, folder: str, span_seconds: int = market.NEWS_SPAN_SECONDS) -> DataFrame:
     rows = trades(spark, folder, "symbol", "industry", "shares", "sharePrice", "transactionTimestamp")
-    return market.news_impact(distinct_columns(read_table(spark, folder, "news_feed")), rows, span_seconds)
+    return market.news_impact(distinct_columns(read_table(spark, folder, "news_feed")), rows, span_seconds,
+                              raw_trades(spark, folder).count())
 
 
 def click_trade_lead(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,14 @@ import tempfile
 from collections import defaultdict, deque
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from logtide.jobs import queries, wire
 from logtide.operators import market, retail
+from logtide.operators.moments import around_moments
 from logtide.plans import trading as plans
 from logtide.plans.sql import reference_sql
 from logtide.schemas import schema_of
@@ -122,6 +125,34 @@ def test_offers_and_headline_examples(spark):
     assert [(r.sharesBefore, r.sharesAfter, r.symbols, r.priceRatio) for r in got] == [(1, 2, 1, 1.2), (0, 0, 0, None)]
 
 
+def test_headline_sums_equal_one_by_one_sums():
+    rng, span = np.random.default_rng(7), 100
+    at = np.sort(rng.choice(2_000, 60, replace=False)) + 10_000
+    times, shares = rng.integers(9_800, 12_300, 900), rng.integers(1, 50, 900)
+    # One symbol's huge price leaves the others' sums exact.
+    symbols, prices = rng.integers(0, 12, 900), np.where(np.arange(900) == 5, 1e18, rng.uniform(0.5, 2, 900))
+    got = around_moments(span)(
+        pa.table({"symbol": symbols.astype(str), "time": times, "shares": shares, "price": prices}),
+        pa.table({"industry": ["I"] * 60, "at": at})).to_pylist()
+    for row, moment in zip(got, at, strict=True):
+        before, after = (times >= moment - span) & (times < moment), (times >= moment) & (times < moment + span)
+        ratios = [prices[after & mine].mean() / prices[before & mine].mean()
+                  for mine in (symbols == s for s in range(12)) if (after & mine).any() and (before & mine).any()]
+        assert (row["before"], row["after"], row["symbols"]) == (shares[before].sum(), shares[after].sum(), len(ratios))
+        assert math.isclose(row["ratios"], sum(ratios), rel_tol=1e-12)
+
+
+def test_headlines_are_not_paired_with_trades(spark):
+    news = _rows(spark, "news_feed", *[{"record_key": "I", "value": "n", "record_ts": _minute(i / 100)} for i in range(200)])
+    trades = _rows(spark, "trade_records", *[
+        {"symbol": f"S{i}", "industry": "I", "shares": 1, "sharePrice": 1.0, "transactionTimestamp": _minute(1)}
+        for i in range(300)])
+    impact = market.news_impact(news, trades)
+    assert impact.where("sharesBefore + sharesAfter = 300").count() == 200
+    # The one join gives headlines their sums.
+    assert impact._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_fields_of_json_text():
     assert fields_of('{"a":1,"a":"1","b":{"c":1,"c":2},"\\u0064":[],"e":null,"f":true}') == [
         ("a", "number"), ("a", "string"), ("b", "object"), ("d", "array"), ("e", "null"), ("f", "boolean")]
