@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logtide.jobs import queries, wire
 from logtide.operators import market, retail
 from logtide.operators.moments import around_moments
+from logtide.operators.offers import best_offers
 from logtide.plans import trading as plans
 from logtide.plans.sql import reference_sql
 from logtide.schemas import schema_of
@@ -125,6 +126,21 @@ def test_offers_and_headline_examples(spark):
     assert [(r.sharesBefore, r.sharesAfter, r.symbols, r.priceRatio) for r in got] == [(1, 2, 1, 1.2), (0, 0, 0, None)]
 
 
+def test_offers_of_many_customers_at_once():
+    rng = np.random.default_rng(3)
+    likeness = np.triu(rng.integers(0, 3, (8, 8)) / 4, 1)
+    likeness += likeness.T
+    baskets = [sorted(rng.choice(8, rng.integers(1, 9), replace=False) + 1) for _ in range(2_500)]
+    batch = pa.RecordBatch.from_pydict({"customerId": [str(i) for i in range(2_500)], "items": pa.array(baskets, pa.list_(pa.int32()))})
+    got = defaultdict(list)
+    for offer in pa.Table.from_batches(best_offers(likeness, 3)(iter([batch]))).to_pylist():
+        got[int(offer["customerId"])].append((offer["rank"], offer["other"], offer["score"]))
+    for i, basket in enumerate(baskets):
+        scores = [(-sum(likeness[b - 1, o - 1] for b in basket), o) for o in range(1, 9) if o not in basket]
+        best = sorted(s for s in scores if s[0] < 0)[:3]
+        assert got[i] == [(rank, o, -s) for rank, (s, o) in enumerate(best, 1)]
+
+
 def test_headline_sums_equal_one_by_one_sums():
     rng, span = np.random.default_rng(7), 100
     at = np.sort(rng.choice(2_000, 60, replace=False)) + 10_000
