@@ -47,12 +47,14 @@ class SeenPositions:
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's records that no earlier batch held, each once."""
+        return self._unseen(batch.dropDuplicates(POSITION), batch_id)
+
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         seen = self.table.latest_before(batch_id).alias("seen")
-        rows = batch.dropDuplicates(POSITION).alias("new")
         at = F.col("new.log_offset")
         known = ((F.col("new.log_partition") == F.col("seen.log_partition"))
                  & (F.floor(at / BLOCK_OFFSETS) == F.col("seen.block")) & at.between(F.col("seen.start"), F.col("seen.stop")))
-        return rows.join(seen, known, "left_anti")
+        return rows.alias("new").join(seen, known, "left_anti")
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select("log_partition", F.floor(F.col("log_offset") / BLOCK_OFFSETS).alias("block"),
@@ -61,9 +63,12 @@ class SeenPositions:
 
     def each_once(self, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function that hands ``work`` only new records.  They are
-        remembered after the work, so a batch that fails is done again in full."""
+        remembered after the work, so a batch that fails is done again in full.
+
+        Copies of a log record are identical in every column, so whole rows are hashed
+        to drop them; telling them by position alone would sort the wide rows."""
         def run(batch: DataFrame, batch_id: int) -> None:
-            rows = self.fresh(batch, batch_id).persist()
+            rows = self._unseen(batch.distinct(), batch_id).persist()
             work(rows, batch_id)
             self.remember(rows, batch_id)
             rows.unpersist()

@@ -47,12 +47,12 @@ def rows_of(routed: DataFrame, output: str) -> DataFrame:
 
 def write_routes(rules: StoreRules, write: Callable[[DataFrame, str, int], None],
                  act: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
-    """A batch function that routes purchases in one pass, hands each output's rows to
-    ``write`` and those of the security check to ``act``."""
+    """A batch function that routes purchases, hands each output's rows to ``write`` and
+    those of the security check to ``act``.  It reads the batch once for each, so the
+    caller keeps the batch at hand (``drain_once`` does)."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        routed = rules.routed(batch).persist()
+        routed = rules.routed(batch)
         for output in rules.outputs():
             write(rows_of(routed, output), output, batch_id)
         act(retail.filter_employee(batch))
-        routed.unpersist()
     return run

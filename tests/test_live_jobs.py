@@ -185,3 +185,18 @@ def test_positions_are_kept_as_ranges(spark, parts):
     # Both partitions hold one unbroken run, cut at a block's border if it crosses one.
     first, last = min(o for _, o in known), max(o for _, o in known)
     assert seen.table.current().count() == 2 * (1 + (first < 1 << 20 <= last))
+
+
+def test_copies_of_records_are_dropped_without_a_sort(spark, capsys):
+    batch = spark.createDataFrame([(0, 1, "a"), (0, 1, "a"), (0, 2, "b"), (1, 1, None), (1, 1, None)],
+                                  "log_partition int, log_offset long, value string")
+    found = []
+
+    def work(rows, _):
+        rows.explain()
+        found.extend(tuple(r) for r in rows.collect())
+
+    SeenPositions(spark, f"{_scratch()}/seen").each_once(work)(batch, 0)
+    assert sorted(found, key=str) == [(0, 1, "a"), (0, 2, "b"), (1, 1, None)]
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
